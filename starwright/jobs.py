@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .plans import checks as K
 from .plans import dimensions as D
 from .plans import facts as R
 from .plans import marts as M
@@ -188,3 +189,54 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def vendor_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     star, fact = _star_and_fact(spark, source_dir)
     return P.vendor_revenue(fact, star)
+
+
+# ------------------------------------------------------------ checks
+
+def check_line_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line keys held by several rows, telling exact repeats from conflicting rows."""
+    return K.check_line_keys(_source(spark, source_dir))
+
+
+def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Referencing values of the source that match no referenced row."""
+    return K.orphan_references(_source(spark, source_dir))
+
+
+def column_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Nulls in required columns and text wider than the warehouse allows."""
+    return K.column_rule_violations(_source(spark, source_dir))
+
+
+def check_headers_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headers without lines and lines without a header."""
+    return K.check_headers_lines(_source(spark, source_dir))
+
+
+def late_line_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distribution of days between business date and line recording."""
+    return K.late_line_profile(_source(spark, source_dir))
+
+
+def customer_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose names match once case, accents and blanks are ignored."""
+    return K.customer_name_collisions(_source(spark, source_dir))
+
+
+def missing_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale and rental headers with no fact row."""
+    source = _source(spark, source_dir)
+    return K.missing_transactions(source, R.revenue_fact(source, R.build_star(source)))
+
+
+def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines that cannot enter the fact, with the first reason."""
+    source = _source(spark, source_dir)
+    return K.quarantine_lines(source, R.build_star(source))
+
+
+def revenue_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue totals of lines, fact, category aggregate and snapshot."""
+    source = _source(spark, source_dir)
+    star = R.build_star(source)
+    return K.revenue_balance(source, star, R.revenue_fact(source, star))

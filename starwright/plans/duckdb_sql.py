@@ -298,3 +298,180 @@ SELECT p.vendor_id, p.vendor_name, cal.calendar_year, sum(f.rev_amount)::DECIMAL
 FROM revenue_fact f JOIN dim_product p ON f.product_key = p.product_key
 JOIN dim_calendar cal ON f.calendar_key = cal.calendar_key
 GROUP BY ALL"""
+
+# ------------------------------------------------------------ source checks
+
+CHECK_LINE_KEYS_SQL = """
+SELECT 'sold_lines' AS source, tid, productid AS product_id, NULL::VARCHAR AS rental_type,
+       count(*) AS row_count, count(DISTINCT {'q': noofitems, 'e': entered_at}) AS distinct_rows
+FROM sold_lines GROUP BY tid, productid HAVING count(*) > 1
+UNION ALL
+SELECT 'rented_lines', tid, productid, rentaltype, count(*),
+       count(DISTINCT {'d': duration, 'e': entered_at})
+FROM rented_lines GROUP BY tid, productid, rentaltype HAVING count(*) > 1"""
+
+
+def _orphans(table: str, column: str, ref_table: str, ref_column: str) -> str:
+    return (f"SELECT '{table}.{column}' AS relation, c.{column} AS value, count(*) AS row_count "
+            f"FROM {table} c WHERE c.{column} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {ref_table} r WHERE r.{ref_column} = c.{column}) "
+            f"GROUP BY c.{column}")
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join([
+    _orphans("sold_lines", "tid", "sales_transactions", "tid"),
+    _orphans("sold_lines", "productid", "products", "productid"),
+    _orphans("rented_lines", "tid", "rental_transactions", "tid"),
+    _orphans("rented_lines", "productid", "rental_products", "productid"),
+    _orphans("sales_transactions", "customerid", "customers", "customerid"),
+    _orphans("sales_transactions", "storeid", "stores", "storeid"),
+    _orphans("rental_transactions", "customerid", "customers", "customerid"),
+    _orphans("rental_transactions", "storeid", "stores", "storeid"),
+    _orphans("stores", "regionid", "regions", "regionid"),
+    _orphans("products", "vendorid", "product_vendors", "vendorid"),
+    _orphans("products", "categoryid", "product_categories", "categoryid"),
+    _orphans("rental_products", "vendorid", "product_vendors", "vendorid"),
+    _orphans("rental_products", "categoryid", "product_categories", "categoryid"),
+])
+
+#: Source columns per table, in declared order.
+_COLUMNS = {
+    "regions": ["regionid", "regionname"],
+    "stores": ["storeid", "storezip", "regionid", "created_at"],
+    "product_vendors": ["vendorid", "vendorname"],
+    "product_categories": ["categoryid", "categoryname"],
+    "customers": ["customerid", "customername", "customerzip", "created_at"],
+    "products": ["productid", "productname", "productprice", "vendorid", "categoryid",
+                 "created_at"],
+    "rental_products": ["productid", "productname", "vendorid", "categoryid", "productpricedaily",
+                        "productpriceweekly", "created_at"],
+    "sales_transactions": ["tid", "customerid", "storeid", "tdate", "entered_at"],
+    "sold_lines": ["productid", "tid", "noofitems", "entered_at"],
+    "rental_transactions": ["tid", "customerid", "storeid", "tdate", "entered_at"],
+    "rented_lines": ["productid", "tid", "rentaltype", "duration", "entered_at"],
+}
+
+
+def _rule_checks() -> str:
+    parts = []
+    widths = {"customername": 15, "productname": 25, "vendorname": 25, "categoryname": 25,
+              "regionname": 25}
+    for table, cols in _COLUMNS.items():
+        for col in cols:
+            if col not in ("productprice", "productpricedaily", "productpriceweekly"):
+                parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+                             f"'not_null' AS rule, count(*) AS violations FROM {table} "
+                             f"WHERE {col} IS NULL")
+            if col in widths:
+                parts.append(f"SELECT '{table}', '{col}', 'max_length', count(*) FROM {table} "
+                             f"WHERE length({col}) > {widths[col]}")
+            if col in ("customerzip", "storezip"):
+                parts.append(f"SELECT '{table}', '{col}', 'length', count(*) FROM {table} "
+                             f"WHERE length({col}) <> 5")
+    return ("SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") WHERE violations > 0")
+
+
+COLUMN_RULE_VIOLATIONS_SQL = _rule_checks()
+
+CHECK_HEADERS_LINES_SQL = """
+SELECT 'sales' AS kind, h.tid, 'header_without_lines' AS problem, 0::BIGINT AS line_rows
+FROM sales_transactions h WHERE NOT EXISTS (SELECT 1 FROM sold_lines l WHERE l.tid = h.tid)
+UNION ALL
+SELECT 'sales', l.tid, 'lines_without_header', count(*) FROM sold_lines l
+WHERE NOT EXISTS (SELECT 1 FROM sales_transactions h WHERE h.tid = l.tid) GROUP BY l.tid
+UNION ALL
+SELECT 'rental', h.tid, 'header_without_lines', 0 FROM rental_transactions h
+WHERE NOT EXISTS (SELECT 1 FROM rented_lines l WHERE l.tid = h.tid)
+UNION ALL
+SELECT 'rental', l.tid, 'lines_without_header', count(*) FROM rented_lines l
+WHERE NOT EXISTS (SELECT 1 FROM rental_transactions h WHERE h.tid = l.tid) GROUP BY l.tid"""
+
+LATE_LINE_PROFILE_SQL = """
+WITH rows AS (
+  SELECT 'sold_lines' AS source, datediff('day', h.tdate, l.entered_at::DATE) AS lag_days,
+         h.entered_at::DATE > h.tdate AS header_late
+  FROM (SELECT DISTINCT * FROM sold_lines) l JOIN sales_transactions h ON l.tid = h.tid
+  WHERE h.tdate IS NOT NULL
+  UNION ALL
+  SELECT 'rented_lines', datediff('day', h.tdate, l.entered_at::DATE), h.entered_at::DATE > h.tdate
+  FROM (SELECT DISTINCT * FROM rented_lines) l JOIN rental_transactions h ON l.tid = h.tid
+  WHERE h.tdate IS NOT NULL)
+SELECT source, lag_days::INTEGER AS lag_days, count(*) AS line_rows,
+       count(*) FILTER (WHERE header_late) AS header_late_rows
+FROM rows GROUP BY source, lag_days"""
+
+CUSTOMER_NAME_COLLISIONS_SQL = """
+SELECT name_key, count(*) AS customers, list_sort(list(customerid)) AS customer_ids
+FROM (SELECT strip_accents(lower(trim(customername))) AS name_key, customerid FROM customers
+      WHERE customername IS NOT NULL)
+GROUP BY name_key HAVING count(*) >= 2"""
+
+MISSING_TRANSACTIONS_SQL = STAR_CTES + """
+SELECT 'sales' AS kind, h.tid, h.customerid AS customer_id, h.storeid AS store_id, h.tdate
+FROM sales_transactions h WHERE NOT EXISTS (
+  SELECT 1 FROM revenue_fact f WHERE f.transaction_id = h.tid AND f.revenue_type = 'sales')
+UNION ALL
+SELECT 'rental', h.tid, h.customerid, h.storeid, h.tdate
+FROM rental_transactions h WHERE NOT EXISTS (
+  SELECT 1 FROM revenue_fact f WHERE f.transaction_id = h.tid AND f.revenue_type <> 'sales')"""
+
+QUARANTINE_LINES_SQL = STAR_CTES + f""",
+all_lines AS (
+  SELECT 'sold_lines' AS source, 'sales' AS kind, tid, productid AS product_id,
+         NULL::VARCHAR AS rental_type, noofitems AS quantity, entered_at,
+         'SalesProduct' AS product_type, 'sales' AS revenue_type
+  FROM (SELECT DISTINCT * FROM sold_lines) s
+  UNION ALL
+  SELECT 'rented_lines', 'rental', tid, productid, rentaltype, duration, entered_at,
+         'RentalProduct',
+         CASE rentaltype WHEN 'D' THEN 'rentals, daily' WHEN 'W' THEN 'rentals, weekly' END
+  FROM (SELECT DISTINCT * FROM rented_lines) r),
+checked AS (
+  SELECT l.*, h.tid IS NOT NULL AS has_header, p.product_key, c.cust_key, s.store_key,
+         h.tdate,
+         l.quantity * CASE l.revenue_type WHEN 'sales' THEN p.sales_product_price
+                                          WHEN 'rentals, daily' THEN p.rental_product_price_daily
+                                          ELSE p.rental_product_price_weekly END AS amount
+  FROM all_lines l
+  LEFT JOIN fact_heads h ON l.kind = h.kind AND l.tid = h.tid
+  LEFT JOIN dim_product p ON l.product_id = p.product_id AND l.product_type = p.product_type
+  LEFT JOIN dim_customer c ON h.customerid = c.customer_id
+  LEFT JOIN dim_store s ON h.storeid = s.store_id),
+reasoned AS (
+  SELECT *, CASE WHEN NOT has_header THEN 'no_header'
+                 WHEN revenue_type IS NULL THEN 'bad_rental_type'
+                 WHEN product_key IS NULL THEN 'no_product'
+                 WHEN amount IS NULL THEN 'null_amount'
+                 WHEN cust_key IS NULL THEN 'no_customer'
+                 WHEN store_key IS NULL THEN 'no_store'
+                 WHEN tdate IS NULL OR tdate < {_START} OR tdate >= {_START} + {CALENDAR_DAYS}
+                   THEN 'no_date' END AS reason
+  FROM checked),
+sums AS (
+  SELECT tid, revenue_type, product_key, sum(amount) AS s FROM reasoned WHERE reason IS NULL
+  GROUP BY ALL)
+SELECT source, tid, product_id, rental_type, quantity, entered_at, reason FROM reasoned
+WHERE reason IS NOT NULL
+UNION ALL
+SELECT r.source, r.tid, r.product_id, r.rental_type, r.quantity, r.entered_at, 'overflow'
+FROM reasoned r JOIN sums g ON r.tid = g.tid AND r.revenue_type = g.revenue_type
+  AND r.product_key = g.product_key
+WHERE r.reason IS NULL AND abs(g.s) >= 10000000"""
+
+REVENUE_BALANCE_SQL = STAR_CTES + f""",
+entering AS (
+  SELECT k.amount FROM fact_keyed k JOIN fact_grouped g
+    ON k.tid = g.transaction_id AND k.revenue_type = g.revenue_type
+   AND k.product_key = g.product_key
+  WHERE k.amount IS NOT NULL AND abs(g.rev_amount) < 10000000),
+snap AS (
+  SELECT store_key, calendar_key, sum(rev_amount) AS total_amount FROM revenue_fact
+  GROUP BY ALL),
+agg AS (
+  SELECT f.cust_key, f.calendar_key, f.store_key, c.category_key, sum(f.rev_amount) AS total_amount
+  FROM revenue_fact f JOIN dim_product p ON f.product_key = p.product_key
+  JOIN dim_category c ON p.category_id = c.category_id GROUP BY ALL)
+SELECT 'lines' AS layer, sum(amount)::DECIMAL(38,2) AS total, count(*) AS row_count FROM entering
+UNION ALL SELECT 'fact', sum(rev_amount)::DECIMAL(38,2), count(*) FROM revenue_fact
+UNION ALL SELECT 'category_aggregate', sum(total_amount)::DECIMAL(38,2), count(*) FROM agg
+UNION ALL SELECT 'snapshot', sum(total_amount)::DECIMAL(38,2), count(*) FROM snap"""

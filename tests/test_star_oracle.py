@@ -47,3 +47,22 @@ CASES = {
 def test_matches_duckdb(spark, duck_small, name):
     df = getattr(jobs, name)(spark, SMALL)
     assert_same_rows(df, duck_small, CASES[name])
+
+
+CHECK_CASES = {
+    "check_line_keys": Q.CHECK_LINE_KEYS_SQL,
+    "orphan_references": Q.ORPHAN_REFERENCES_SQL,
+    "column_rule_violations": Q.COLUMN_RULE_VIOLATIONS_SQL,
+    "check_headers_lines": Q.CHECK_HEADERS_LINES_SQL,
+    "late_line_profile": Q.LATE_LINE_PROFILE_SQL,
+    "customer_name_collisions": Q.CUSTOMER_NAME_COLLISIONS_SQL,
+    "missing_transactions": Q.MISSING_TRANSACTIONS_SQL,
+    "quarantine_lines": Q.QUARANTINE_LINES_SQL,
+    "revenue_balance": Q.REVENUE_BALANCE_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(CHECK_CASES))
+def test_checks_match_duckdb(spark, duck_small, name):
+    df = getattr(jobs, name)(spark, SMALL)
+    assert_same_rows(df, duck_small, CHECK_CASES[name])
