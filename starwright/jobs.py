@@ -9,13 +9,19 @@ folder of the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .functions import columns as C
 from .plans import checks as K
 from .plans import dimensions as D
 from .plans import facts as R
+from .plans import history as H
 from .plans import marts as M
 from .plans import reports as P
+from .session import scratch_path
 from .sources import Source, read_source
 
 
@@ -240,3 +246,101 @@ def revenue_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     source = _source(spark, source_dir)
     star = R.build_star(source)
     return K.revenue_balance(source, star, R.revenue_fact(source, star))
+
+
+# ------------------------------------------------------------ change feed and history
+
+#: Date at which ``products_as_of`` shows the product dimension by default.
+DEFAULT_AS_OF_DATE = dt.date(2024, 1, 1)
+
+
+def latest_change_day_end(source: Source) -> dt.datetime:
+    """End of the UTC day of the latest change in the feed: the default single-run time."""
+    latest = source.member_changes.agg(F.max(C.utc_date("changed_at"))).first()[0]
+    return C.day_end_of(latest or DEFAULT_AS_OF_DATE)
+
+
+def apply_member_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validated change feed: the value in effect per member and attribute.
+
+    Invalid changes are written, with their reason, to a quarantine table
+    under the session's checkpoint folder.
+    """
+    source = _source(spark, source_dir)
+    H.member_change_quarantine(source).write.parquet(scratch_path(spark, "change_quarantine"))
+    return H.apply_member_changes(source)
+
+
+def scd2_detect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales products whose dimension version differs from the changed source."""
+    source = _source(spark, source_dir)
+    return H.scd2_detect(source, D.dim_product(source))
+
+
+def scd2_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full Type 2 history of the product dimension."""
+    source = _source(spark, source_dir)
+    return H.scd2_products_history(source, D.dim_product(source))
+
+
+def scd2_customers_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full Type 2 history of the customer dimension."""
+    source = _source(spark, source_dir)
+    return H.scd2_customers_history(source, D.dim_customer(source))
+
+
+def products_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension as it stood on 2024-01-01."""
+    return H.as_of_version(scd2_products_history(spark, source_dir), DEFAULT_AS_OF_DATE)
+
+
+def scd2_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One Type 2 run on sales products at the end of the latest change day."""
+    source = _source(spark, source_dir)
+    return H.scd2_products(source, D.dim_product(source), latest_change_day_end(source))
+
+
+def scd2_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One Type 2 run on customers at the end of the latest change day."""
+    source = _source(spark, source_dir)
+    return H.scd2_customers(source, D.dim_customer(source), latest_change_day_end(source))
+
+
+def history_star(source: Source) -> R.Star:
+    """The star with versioned customer and product dimensions."""
+    star = R.build_star(source)
+    return R.Star(customer=H.scd2_customers_history(source, star.customer), store=star.store,
+                  product=H.scd2_products_history(source, star.product), category=star.category,
+                  calendar=star.calendar)
+
+
+def fact_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue fact resolved to the customer and product versions valid on each date."""
+    source = _source(spark, source_dir)
+    return R.revenue_fact(source, history_star(source), point_in_time=True)
+
+
+def check_join_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue lines matching no dimension row, or several, against versioned dimensions."""
+    source = _source(spark, source_dir)
+    return K.check_join_cardinality(source, history_star(source))
+
+
+def check_fact_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact amounts that differ from those recomputed with the valid product version."""
+    source = _source(spark, source_dir)
+    star = R.build_star(source)
+    versioned = R.Star(customer=H.scd2_customers_history(source, star.customer), store=star.store,
+                       product=H.scd2_products_history(source, star.product),
+                       category=star.category, calendar=star.calendar)
+    return K.check_fact_amounts(R.revenue_fact(source, star), star.product,
+                                R.revenue_fact(source, versioned, point_in_time=True),
+                                versioned.product)
+
+
+def reconcile_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current dimension members against source rows, for products and customers."""
+    source = _source(spark, source_dir)
+    star = R.build_star(source)
+    return K.reconcile_current(source, H.scd2_products_history(source, star.product),
+                               H.scd2_customers_history(source, star.customer))

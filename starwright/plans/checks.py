@@ -277,3 +277,81 @@ def revenue_balance(source: Source, star: R.Star, fact: DataFrame) -> DataFrame:
             .unionByName(layer("category_aggregate", category_aggregate(fact, star),
                                "total_amount"))
             .unionByName(layer("snapshot", daily_store_snapshot(fact, star), "total_amount")))
+
+
+# ------------------------------------------------------------ versioned dimensions
+
+def check_join_cardinality(source: Source, star: R.Star) -> DataFrame:
+    """Revenue lines that match no dimension row, or several, by natural key.
+
+    Match counts are computed per distinct key (and per distinct product and
+    date for the date-valid count) and joined back, so no line is ever
+    compared with all versions of its member.
+    """
+    deduped = source.with_tables(sold_lines=source.sold_lines.dropDuplicates(),
+                                 rented_lines=source.rented_lines.dropDuplicates())
+    lines = R.revenue_lines(deduped).withColumn(
+        "product_type", F.when(F.col("revenue_type") == C.SALES, C.SALES_PRODUCT)
+        .otherwise(C.RENTAL_PRODUCT))
+    customer_n = star.customer.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("customer_matches"))
+    product_n = star.product.groupBy("product_id", "product_type").agg(
+        F.count(F.lit(1)).alias("product_matches"))
+    store_n = star.store.groupBy("store_id").agg(F.count(F.lit(1)).alias("store_matches"))
+    pairs = lines.select("product_id", "product_type", "calendar_date").distinct()
+    versions = star.product.select("product_id", "product_type", "dv_from", "dv_until")
+    on_date = (pairs.join(versions, ["product_id", "product_type"], "inner")
+               .filter(F.col("calendar_date").between(F.col("dv_from"), F.col("dv_until")))
+               .groupBy("product_id", "product_type", "calendar_date")
+               .agg(F.count(F.lit(1)).alias("product_matches_on_date")))
+    zero = F.lit(0).cast("long")
+    out = (lines.join(broadcast_if_bounded(customer_n), "customer_id", "left")
+           .join(broadcast_if_bounded(product_n), ["product_id", "product_type"], "left")
+           .join(on_date, ["product_id", "product_type", "calendar_date"], "left")
+           .join(broadcast_if_bounded(store_n), "store_id", "left")
+           .select("tid", "revenue_type", "product_id",
+                   F.coalesce("customer_matches", zero).alias("customer_matches"),
+                   F.coalesce("product_matches", zero).alias("product_matches"),
+                   F.coalesce("product_matches_on_date", zero).alias("product_matches_on_date"),
+                   F.coalesce("store_matches", zero).alias("store_matches"),
+                   F.when(C.calendar_key("calendar_date").isNotNull(), 1).otherwise(0)
+                   .cast("long").alias("calendar_matches")))
+    return out.filter((F.col("customer_matches") != 1) | (F.col("product_matches") != 1)
+                      | (F.col("store_matches") != 1) | (F.col("calendar_matches") != 1))
+
+
+def check_fact_amounts(fact: DataFrame, products: DataFrame, expected: DataFrame,
+                       expected_products: DataFrame) -> DataFrame:
+    """Fact rows whose amount differs from the expected fact, or that only one side has.
+
+    Both sides are compared on (transaction, revenue type, product_id), the
+    product ID being mapped back through each side's own product dimension.
+    """
+    def by_product(df: DataFrame, dim: DataFrame, amount: str) -> DataFrame:
+        ids = broadcast_if_bounded(dim.select("product_key", "product_id"))
+        return df.join(ids, "product_key", "inner").select(
+            "transaction_id", "revenue_type", "product_id", F.col("rev_amount").alias(amount))
+
+    joined = by_product(fact, products, "fact_amount").join(
+        by_product(expected, expected_products, "expected_amount"),
+        ["transaction_id", "revenue_type", "product_id"], "full_outer")
+    return (joined.filter(~F.col("fact_amount").eqNullSafe(F.col("expected_amount")))
+            .withColumn("difference",
+                        (F.col("fact_amount") - F.col("expected_amount")).cast("decimal(10,2)")))
+
+
+def reconcile_current(source: Source, product_history: DataFrame,
+                      customer_history: DataFrame) -> DataFrame:
+    """Current members against source rows; a non-zero difference flags lost or extra members."""
+    def current(df: DataFrame) -> DataFrame:
+        return df.agg(F.count_if(F.col("current_status") == C.CURRENT).alias("current_members"))
+
+    def rows(*tables: DataFrame) -> DataFrame:
+        counts = [t.agg(F.count(F.lit(1)).alias("n")) for t in tables]
+        return reduce(DataFrame.unionByName, counts).agg(F.sum("n").alias("source_rows"))
+
+    product = current(product_history).crossJoin(rows(source.products, source.rental_products))
+    customer = current(customer_history).crossJoin(rows(source.customers))
+    return (product.select(F.lit("product").alias("dimension"), "*")
+            .unionByName(customer.select(F.lit("customer").alias("dimension"), "*"))
+            .withColumn("difference", F.col("current_members") - F.col("source_rows")))

@@ -85,18 +85,21 @@ def _named(products: DataFrame, vendors: DataFrame, categories: DataFrame) -> Da
 
 
 def sales_product_members(products: DataFrame, vendors: DataFrame,
-                          categories: DataFrame) -> DataFrame:
-    """Sales products with vendor and category names; unknown vendor or category drops the row."""
+                          categories: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sales products with vendor and category names; unknown vendor or category drops the row.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     base = products.select(F.col("productid").alias("product_id"),
                            F.col("productname").alias("product_name"),
                            F.col("vendorid").alias("vendor_id"),
                            F.col("categoryid").alias("category_id"),
-                           F.col("productprice").alias("sales_product_price"))
+                           F.col("productprice").alias("sales_product_price"), *keep)
     return (_named(base, vendors, categories)
             .withColumns({"product_type": F.lit(C.SALES_PRODUCT),
                           "rental_product_price_daily": F.lit(None).cast("decimal(7,2)"),
                           "rental_product_price_weekly": F.lit(None).cast("decimal(7,2)")})
-            .select(*PRODUCT_MEMBER_COLUMNS))
+            .select(*PRODUCT_MEMBER_COLUMNS, *keep))
 
 
 def rental_product_members(rental_products: DataFrame, vendors: DataFrame,
