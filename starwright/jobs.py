@@ -19,6 +19,8 @@ from .plans import checks as K
 from .plans import dimensions as D
 from .plans import facts as R
 from .plans import history as H
+from .plans import incremental as I
+from .plans import warehouse as W
 from .plans import marts as M
 from .plans import reports as P
 from .session import scratch_path
@@ -344,3 +346,143 @@ def reconcile_current(spark: SparkSession, source_dir: str) -> DataFrame:
     star = R.build_star(source)
     return K.reconcile_current(source, H.scd2_products_history(source, star.product),
                                H.scd2_customers_history(source, star.customer))
+
+
+# ------------------------------------------------------------ loads
+
+#: Business days the incremental jobs' default schedule leaves for the nightly load.
+DEFAULT_LOAD_GAP_DAYS = 14
+
+
+def default_times(source: Source) -> tuple[dt.datetime, dt.datetime]:
+    """Default (previous load P, run time E) of the incremental jobs.
+
+    P is the end of the day two weeks before the latest business date, so the
+    nightly load has two weeks of transactions to add; E is later than every
+    recorded row, so late lines of earlier days have all arrived.
+    """
+    heads = source.sales_transactions.select("tdate").unionByName(
+        source.rental_transactions.select("tdate"))
+    latest_business_day = heads.agg(F.max("tdate")).first()[0]
+    previous = C.day_end_of(latest_business_day - dt.timedelta(days=DEFAULT_LOAD_GAP_DAYS))
+    return previous, I.latest_row_time(source)
+
+
+def _loaded(spark: SparkSession, source_dir: str):
+    source = _source(spark, source_dir)
+    previous, run_at = default_times(source)
+    wh = W.Warehouse.create(spark)
+    I.initial_load(source, wh, previous)
+    return source, wh, previous, run_at
+
+
+def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and publish the whole warehouse from the full source; return the staged fact."""
+    return I.initial_load(_source(spark, source_dir), W.Warehouse.create(spark))
+
+
+def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Initial load four weeks before the last row, then one nightly load: the rows added."""
+    source, wh, _, run_at = _loaded(spark, source_dir)
+    return I.daily_refresh(source, wh, run_at)
+
+
+def late_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Initial load, nightly load, then the late-arriving load: the rows it added."""
+    source, wh, _, run_at = _loaded(spark, source_dir)
+    I.daily_refresh(source, wh, run_at)
+    return I.late_refresh(source, wh, run_at)
+
+
+def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Snapshot recomputed after the nightly and late loads."""
+    source, wh, _, run_at = _loaded(spark, source_dir)
+    I.daily_refresh(source, wh, run_at)
+    I.late_refresh(source, wh, run_at)
+    return I.publish_marts(wh)
+
+
+def retention_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rebuilt from the last 365 days of business dates before the latest row."""
+    source = _source(spark, source_dir)
+    wh = W.Warehouse.create(spark)
+    I.initial_load(source, wh)
+    since = I.latest_row_time(source).date() - dt.timedelta(days=365)
+    return I.retention_reload(wh, since)
+
+
+def rollback_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged fact of the initial load without the rows of its last business day."""
+    source = _source(spark, source_dir)
+    previous, _ = default_times(source)
+    wh = W.Warehouse.create(spark)
+    I.initial_load(source, wh, previous)
+    key = (previous.date() - C.CALENDAR_START).days + 1
+    return I.rollback_day(wh, key)
+
+
+def rewind_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged fact after the nightly load, with the first new day's stamps moved back two days."""
+    source, wh, previous, run_at = _loaded(spark, source_dir)
+    I.daily_refresh(source, wh, run_at)
+    key = (previous.date() - C.CALENDAR_START).days + 2
+    return I.rewind_extraction(wh, key, 2)
+
+
+def daily_refresh_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Initial load, then one nightly load per day for a week, as a scheduler would run them."""
+    source = _source(spark, source_dir)
+    previous, _ = default_times(source)
+    wh = W.Warehouse.create(spark)
+    I.initial_load(source, wh, previous)
+    first = previous.date() + dt.timedelta(days=1)
+    for offset in range(7):
+        I.daily_refresh(source, wh, C.day_end_of(first + dt.timedelta(days=offset)))
+    return I.staged_fact(wh)
+
+
+def new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers entered since the initial load, added with new keys."""
+    source, wh, _, run_at = _loaded(spark, source_dir)
+    return I.new_customers(source, wh, run_at)
+
+
+def new_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores entered since the initial load, added with new keys."""
+    source, wh, _, run_at = _loaded(spark, source_dir)
+    return I.new_stores(source, wh, run_at)
+
+
+def new_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products entered since the initial load, added per type with new keys."""
+    source, wh, _, run_at = _loaded(spark, source_dir)
+    return I.new_products(source, wh, run_at)
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged against published row counts after a nightly load stopped before publishing."""
+    source, wh, _, run_at = _loaded(spark, source_dir)
+    I.stage_daily_refresh(source, wh, run_at)
+    return I.reconcile_layers(wh)
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole nightly run after an initial load; returns the layer reconciliation.
+
+    New members, Type 2 changes, daily and late facts resolved to the versions
+    valid on each date, recomputed marts, then staged-against-published counts.
+    """
+    source, wh, _, run_at = _loaded(spark, source_dir)
+    I.new_products(source, wh, run_at)
+    I.new_stores(source, wh, run_at)
+    I.new_customers(source, wh, run_at)
+    I.upsert_dimension(wh, "dim_product",
+                       H.scd2_products(source, wh.read(W.WAREHOUSE, "dim_product"), run_at),
+                       run_at, member=["product_id", "product_type"])
+    I.upsert_dimension(wh, "dim_customer",
+                       H.scd2_customers(source, wh.read(W.WAREHOUSE, "dim_customer"), run_at),
+                       run_at, member=["customer_id"])
+    I.daily_refresh(source, wh, run_at, point_in_time=True)
+    I.late_refresh(source, wh, run_at, point_in_time=True)
+    I.publish_marts(wh)
+    return I.reconcile_layers(wh)
