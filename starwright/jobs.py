@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import columns as C
+from .plans import approx as A
 from .plans import checks as K
 from .plans import dimensions as D
 from .plans import facts as R
@@ -486,3 +487,27 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     I.late_refresh(source, wh, run_at, point_in_time=True)
     I.publish_marts(wh)
     return I.reconcile_layers(wh)
+
+
+# ------------------------------------------------------------ approximate answers
+
+def approx_store_day_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct transactions per store and day."""
+    return A.approx_store_day_transactions(revenue_fact(spark, source_dir))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per store and month."""
+    star, fact = _star_and_fact(spark, source_dir)
+    return A.approx_distinct_customers_monthly(fact, star)
+
+
+def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of fact-row revenue per category and year."""
+    star, fact = _star_and_fact(spark, source_dir)
+    return A.approx_line_revenue_quantiles(fact, star)
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on at least one percent of sold line rows, in one pass."""
+    return A.approx_top_products(_source(spark, source_dir).sold_lines)

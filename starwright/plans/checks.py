@@ -343,15 +343,17 @@ def check_fact_amounts(fact: DataFrame, products: DataFrame, expected: DataFrame
 def reconcile_current(source: Source, product_history: DataFrame,
                       customer_history: DataFrame) -> DataFrame:
     """Current members against source rows; a non-zero difference flags lost or extra members."""
-    def current(df: DataFrame) -> DataFrame:
-        return df.agg(F.count_if(F.col("current_status") == C.CURRENT).alias("current_members"))
-
-    def rows(*tables: DataFrame) -> DataFrame:
-        counts = [t.agg(F.count(F.lit(1)).alias("n")) for t in tables]
-        return reduce(DataFrame.unionByName, counts).agg(F.sum("n").alias("source_rows"))
-
-    product = current(product_history).crossJoin(rows(source.products, source.rental_products))
-    customer = current(customer_history).crossJoin(rows(source.customers))
-    return (product.select(F.lit("product").alias("dimension"), "*")
-            .unionByName(customer.select(F.lit("customer").alias("dimension"), "*"))
-            .withColumn("difference", F.col("current_members") - F.col("source_rows")))
+    def counted(dimension: str, measure: str, df: DataFrame, cond: F.Column) -> DataFrame:
+        return df.agg(F.count_if(cond).alias("n")).select(
+            F.lit(dimension).alias("dimension"), F.lit(measure).alias("measure"), "n")
+
+    current = F.col("current_status") == C.CURRENT
+    parts = [counted("product", "current_members", product_history, current),
+             counted("product", "source_rows", source.products, F.lit(True)),
+             counted("product", "source_rows", source.rental_products, F.lit(True)),
+             counted("customer", "current_members", customer_history, current),
+             counted("customer", "source_rows", source.customers, F.lit(True))]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("dimension").agg(
+        F.sum(F.when(F.col("measure") == "current_members", F.col("n"))).alias("current_members"),
+        F.sum(F.when(F.col("measure") == "source_rows", F.col("n"))).alias("source_rows"))
+    return counts.withColumn("difference", F.col("current_members") - F.col("source_rows"))

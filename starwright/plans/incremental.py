@@ -353,8 +353,10 @@ def reconcile_layers(wh: Warehouse) -> DataFrame:
     parts = []
     for label, name in [("fact", FACT), ("product", "dim_product"), ("customer", "dim_customer"),
                         ("store", "dim_store"), ("calendar", "dim_calendar")]:
-        staged = wh.read(STAGING, name).agg(F.count(F.lit(1)).alias("staged_rows"))
-        published = wh.read(WAREHOUSE, name).agg(F.count(F.lit(1)).alias("warehouse_rows"))
-        parts.append(staged.crossJoin(published).select(F.lit(label).alias("table_name"), "*"))
-    return (reduce(DataFrame.unionByName, parts)
-            .withColumn("difference", F.col("staged_rows") - F.col("warehouse_rows")))
+        for layer, column in [(STAGING, "staged_rows"), (WAREHOUSE, "warehouse_rows")]:
+            parts.append(wh.read(layer, name).agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(label).alias("table_name"), F.lit(column).alias("layer"), "n"))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
+        F.max(F.when(F.col("layer") == "staged_rows", F.col("n"))).alias("staged_rows"),
+        F.max(F.when(F.col("layer") == "warehouse_rows", F.col("n"))).alias("warehouse_rows"))
+    return counts.withColumn("difference", F.col("staged_rows") - F.col("warehouse_rows"))
