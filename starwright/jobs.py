@@ -25,6 +25,8 @@ from .plans import warehouse as W
 from .plans import marts as M
 from .plans import reports as P
 from .session import scratch_path
+from .streaming import history as SH
+from .streaming import transactions as ST
 from .sources import Source, read_source
 
 
@@ -511,3 +513,45 @@ def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataF
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on at least one percent of sold line rows, in one pass."""
     return A.approx_top_products(_source(spark, source_dir).sold_lines)
+
+
+# ------------------------------------------------------------ streams
+
+def stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue fact built by a restartable stream over arriving headers and lines."""
+    star = R.build_star(_source(spark, source_dir))
+    root = scratch_path(spark, "stream_refresh")
+    ST.run_fact_stream(spark, source_dir, star, root)
+    return ST.current_fact(spark, root)
+
+
+def stream_daily_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily store snapshot kept current by the same stream, store-day by store-day."""
+    star = R.build_star(_source(spark, source_dir))
+    root = scratch_path(spark, "stream_daily_snapshot")
+    ST.run_fact_stream(spark, source_dir, star, root, with_snapshot=True)
+    return ST.current_snapshot(spark, root)
+
+
+def stream_dedup_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct sold or rented line row, passed on once."""
+    root = scratch_path(spark, "stream_dedup_lines")
+    ST.run_dedup_stream(spark, source_dir, root)
+    return ST.read_output(spark, f"{root}/lines", ST.DEDUP_SCHEMA)
+
+
+def stream_late_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct lines recorded on a later day than their transaction's business date."""
+    root = scratch_path(spark, "stream_late_lines")
+    ST.run_late_lines_stream(spark, source_dir, root)
+    return ST.read_output(spark, f"{root}/late_lines",
+                          "source string, tid string, product_id string, entered_at timestamp, "
+                          "tdate date, lag_days int")
+
+
+def stream_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The Type 2 product dimension maintained from the change feed read as a stream."""
+    source = _source(spark, source_dir)
+    root = scratch_path(spark, "stream_product_history")
+    SH.run_product_history_stream(spark, source_dir, source, D.dim_product(source), root)
+    return SH.current_dimension(spark, root)
