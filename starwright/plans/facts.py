@@ -195,10 +195,14 @@ def keyed_lines(lines: DataFrame, heads: DataFrame, star: Star,
 
 
 def group_fact(keyed: DataFrame) -> DataFrame:
-    """One row per (transaction, revenue type, product); sums that overflow decimal(9,2) drop out."""
+    """One row per (transaction, revenue type, product); sums that overflow decimal(9,2) drop out.
+
+    ``kind`` rides along in the grouping (the revenue type implies it) so the
+    aggregation reuses the (kind, tid) partitioning of the header join.
+    """
     grouped = (keyed.filter(F.col("rev_amount").isNotNull())
-               .groupBy(F.col("tid").alias("transaction_id"), "revenue_type", "product_key",
-                        "cust_key", "store_key", "calendar_key")
+               .groupBy("kind", F.col("tid").alias("transaction_id"), "revenue_type",
+                        "product_key", "cust_key", "store_key", "calendar_key")
                .agg(F.sum("rev_amount").alias("rev_amount")))
     return (grouped.filter(C.fits_decimal("rev_amount", 9, 2))
             .withColumn("rev_amount", F.col("rev_amount").cast(C.FACT_AMOUNT))

@@ -88,10 +88,12 @@ def check_fact_keys(rows: DataFrame, star: R.Star) -> None:
 
 def publish_mart(wh: Warehouse, name: str, rows: DataFrame, key: list[str],
                  parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Check a mart's key and foreign keys, then replace the warehouse table."""
-    K.require_empty(K.check_primary_key(rows, key), f"{name} primary key")
-    K.require_empty(K.check_foreign_keys(rows, parents), f"{name} foreign keys")
-    return wh.replace(WAREHOUSE, name, rows)
+    """Replace a warehouse mart once its written rows pass the key and foreign-key checks."""
+    def check(written: DataFrame) -> None:
+        K.require_empty(K.check_primary_key(written, key), f"{name} primary key")
+        K.require_empty(K.check_foreign_keys(written, parents), f"{name} foreign keys")
+
+    return wh.replace(WAREHOUSE, name, rows, check)
 
 
 def publish_marts(wh: Warehouse) -> DataFrame:
@@ -144,6 +146,8 @@ def stage_fact_rows(wh: Warehouse, rows: DataFrame, extraction_ts: dt.datetime,
             known_nat = known.join(products, "product_key").select(*absent_on).distinct()
             rows = (rows.join(products, "product_key")
                     .join(known_nat, absent_on, "left_anti").select(*R.FACT_COLUMNS))
+    # Computed once: the checks and the staging write both read the checkpoint.
+    rows = rows.checkpoint(eager=True)
     check_fact_keys(rows, warehouse_star(wh))
     run_id = wh.stage(FACT, rows, extraction_ts)
     return wh.read(STAGING, FACT).filter(F.col("run_id") == run_id)

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,17 @@ class Warehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.tables[self._name(layer, table)])
 
-    def replace(self, layer: str, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` whole to a fresh folder and point the table at it."""
+    def replace(self, layer: str, table: str, df: DataFrame,
+                check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Write ``df`` whole to a fresh folder and point the table at it.
+
+        ``check`` runs on the written rows before the table is repointed; if it
+        raises, readers keep the previous version.
+        """
         path = f"{self.root}/{layer}/{table}/v-{uuid.uuid4().hex[:12]}"
         df.write.parquet(path)
+        if check is not None:
+            check(self.spark.read.parquet(path))
         self.tables[self._name(layer, table)] = path
         return self.read(layer, table)
 
@@ -113,6 +121,6 @@ class Warehouse:
 
     def restage(self, table: str, rows: DataFrame) -> None:
         """Replace a staged table whole (used by the rare corrective jobs)."""
-        self.tables[self._name(STAGING, table)] = f"{self.root}/{STAGING}/{table}/v-" \
-                                                   f"{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy("run_id").parquet(self.tables[self._name(STAGING, table)])
+        path = f"{self.root}/{STAGING}/{table}/v-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy("run_id").parquet(path)
+        self.tables[self._name(STAGING, table)] = path
