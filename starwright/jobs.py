@@ -276,6 +276,11 @@ def apply_member_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.apply_member_changes(source)
 
 
+def member_change_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes of the master-data feed set aside, with the reason each was refused."""
+    return H.member_change_quarantine(_source(spark, source_dir))
+
+
 def scd2_detect(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales products whose dimension version differs from the changed source."""
     source = _source(spark, source_dir)
