@@ -384,6 +384,13 @@ def _loaded(spark: SparkSession, source_dir: str):
     return source, wh, previous, run_at
 
 
+def incremental_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue lines dated after the default previous load, as recorded by the default run time."""
+    source = _source(spark, source_dir)
+    previous, run_at = default_times(source)
+    return I.incremental_extract(source, previous.date(), run_at)
+
+
 def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and publish the whole warehouse from the full source; return the staged fact."""
     return I.initial_load(_source(spark, source_dir), W.Warehouse.create(spark))

@@ -11,6 +11,7 @@ machinery the Spark jobs go through.
 from __future__ import annotations
 
 from ..functions.columns import CALENDAR_DAYS, CALENDAR_START
+from .duckdb_sql import DAILY_STORE_SNAPSHOT_SQL, STAR_CTES
 
 _START = f"DATE '{CALENDAR_START.isoformat()}'"
 _IN_CALENDAR = f"h.tdate >= {_START} AND h.tdate < {_START} + {CALENDAR_DAYS}"
@@ -193,3 +194,29 @@ UNION ALL SELECT 'customer', (SELECT count(*) FROM p_dim_customer),
        (SELECT count(*) FROM p_dim_customer), 0
 UNION ALL SELECT 'store', (SELECT count(*) FROM p_dim_store), (SELECT count(*) FROM p_dim_store), 0
 UNION ALL SELECT 'calendar', {CALENDAR_DAYS}, {CALENDAR_DAYS}, 0"""
+
+INCREMENTAL_EXTRACT_SQL = f"""
+WITH {TIMES}
+SELECT (l.noofitems * p.productprice)::DECIMAL(18,2) AS rev_amount, l.tid, 'sales' AS revenue_type,
+       h.customerid AS customer_id, h.storeid AS store_id, l.productid AS product_id,
+       h.tdate AS calendar_date
+FROM sold_lines l JOIN sales_transactions h ON l.tid = h.tid
+JOIN products p ON l.productid = p.productid
+WHERE l.entered_at <= (SELECT e_ts FROM t) AND h.entered_at <= (SELECT e_ts FROM t)
+  AND h.tdate > (SELECT p_day FROM t)
+UNION ALL
+SELECT (l.duration * CASE l.rentaltype WHEN 'D' THEN p.productpricedaily
+                                       ELSE p.productpriceweekly END)::DECIMAL(18,2),
+       l.tid, CASE l.rentaltype WHEN 'D' THEN 'rentals, daily' ELSE 'rentals, weekly' END,
+       h.customerid, h.storeid, l.productid, h.tdate
+FROM rented_lines l JOIN rental_transactions h ON l.tid = h.tid
+JOIN rental_products p ON l.productid = p.productid
+WHERE l.rentaltype IN ('D', 'W') AND l.entered_at <= (SELECT e_ts FROM t)
+  AND h.entered_at <= (SELECT e_ts FROM t) AND h.tdate > (SELECT p_day FROM t)"""
+
+#: The snapshot over the fact after the nightly and late loads, with the dimensions of P.
+REFRESH_MARTS_SQL = LOADS_CTES + """,
+revenue_fact AS (SELECT * FROM after_daily UNION ALL SELECT * FROM added_late),
+dim_product AS (SELECT * FROM p_dim_product),
+dim_store AS (SELECT * FROM p_dim_store),
+dim_customer AS (SELECT * FROM p_dim_customer)""" + DAILY_STORE_SNAPSHOT_SQL[len(STAR_CTES):]

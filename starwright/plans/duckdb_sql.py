@@ -475,3 +475,131 @@ SELECT 'lines' AS layer, sum(amount)::DECIMAL(38,2) AS total, count(*) AS row_co
 UNION ALL SELECT 'fact', sum(rev_amount)::DECIMAL(38,2), count(*) FROM revenue_fact
 UNION ALL SELECT 'category_aggregate', sum(total_amount)::DECIMAL(38,2), count(*) FROM agg
 UNION ALL SELECT 'snapshot', sum(total_amount)::DECIMAL(38,2), count(*) FROM snap"""
+
+# ------------------------------------------------------------ streams end where the batch jobs end
+
+STREAM_REFRESH_SQL = REVENUE_FACT_SQL
+
+STREAM_DAILY_SNAPSHOT_SQL = DAILY_STORE_SNAPSHOT_SQL
+
+STREAM_DEDUP_LINES_SQL = """
+SELECT DISTINCT 'sold_lines' AS source, tid, productid AS product_id, noofitems,
+       NULL::VARCHAR AS rental_type, NULL::INTEGER AS duration, entered_at FROM sold_lines
+UNION ALL
+SELECT DISTINCT 'rented_lines', tid, productid, NULL::INTEGER, rentaltype, duration, entered_at
+FROM rented_lines"""
+
+STREAM_LATE_LINES_SQL = """
+SELECT 'sold_lines' AS source, l.tid, l.productid AS product_id, l.entered_at, h.tdate,
+       datediff('day', h.tdate, l.entered_at::DATE)::INTEGER AS lag_days
+FROM (SELECT DISTINCT * FROM sold_lines) l JOIN sales_transactions h ON l.tid = h.tid
+WHERE h.tdate IS NOT NULL AND l.entered_at::DATE > h.tdate
+UNION ALL
+SELECT 'rented_lines', l.tid, l.productid, l.entered_at, h.tdate,
+       datediff('day', h.tdate, l.entered_at::DATE)::INTEGER
+FROM (SELECT DISTINCT * FROM rented_lines) l JOIN rental_transactions h ON l.tid = h.tid
+WHERE h.tdate IS NOT NULL AND l.entered_at::DATE > h.tdate"""
+
+# ------------------------------------------------------------ the change feed
+
+#: Distinct valid changes: member exists, attribute belongs to its table, value fits.
+VALID_CHANGES_CTES = """
+WITH
+attrs(entity, attribute, kind) AS (VALUES
+  ('product', 'productname', 'text'), ('product', 'productprice', 'price'),
+  ('product', 'vendorid', 'vendor'), ('product', 'categoryid', 'category'),
+  ('rental_product', 'productname', 'text'), ('rental_product', 'vendorid', 'vendor'),
+  ('rental_product', 'categoryid', 'category'),
+  ('rental_product', 'productpricedaily', 'price'),
+  ('rental_product', 'productpriceweekly', 'price'),
+  ('customer', 'customername', 'text'), ('customer', 'customerzip', 'text'),
+  ('store', 'storezip', 'text'), ('store', 'regionid', 'region')),
+members AS (
+  SELECT 'product' AS entity, productid AS member_id FROM products
+  UNION ALL SELECT 'rental_product', productid FROM rental_products
+  UNION ALL SELECT 'customer', customerid FROM customers
+  UNION ALL SELECT 'store', storeid FROM stores),
+refs AS (
+  SELECT 'vendor' AS kind, vendorid AS v FROM product_vendors
+  UNION ALL SELECT 'category', categoryid FROM product_categories
+  UNION ALL SELECT 'region', regionid FROM regions),
+changes AS (SELECT DISTINCT ON (change_id) * FROM member_changes),
+valid_changes AS (
+  SELECT c.change_id, c.entity, c.member_id, c.attribute, c.changed_at,
+         CASE WHEN a.kind = 'price' THEN CAST(CAST(trim(c.new_value) AS DECIMAL(20,2))
+                                             AS DECIMAL(7,2))::VARCHAR
+              ELSE c.new_value END AS value
+  FROM changes c JOIN attrs a ON c.entity = a.entity AND c.attribute = a.attribute
+  WHERE EXISTS (SELECT 1 FROM members m WHERE m.entity = c.entity AND m.member_id = c.member_id)
+    AND (a.kind <> 'price' OR c.new_value IS NULL OR (
+         regexp_full_match(trim(c.new_value), '[+-]?([0-9]+(\\.[0-9]{0,2})?|\\.[0-9]{1,2})')
+         AND abs(TRY_CAST(trim(c.new_value) AS DECIMAL(20,2))) < 100000))
+    AND (a.kind NOT IN ('vendor', 'category', 'region')
+         OR EXISTS (SELECT 1 FROM refs r WHERE r.kind = a.kind AND r.v = c.new_value))),
+winners AS (
+  SELECT entity, member_id, attribute,
+         arg_max(value, (changed_at, change_id)) AS value,
+         max(changed_at) AS changed_at,
+         arg_max(change_id, (changed_at, change_id)) AS change_id
+  FROM valid_changes GROUP BY entity, member_id, attribute)"""
+
+APPLY_MEMBER_CHANGES_SQL = VALID_CHANGES_CTES + """
+SELECT entity, member_id, attribute, value, changed_at, change_id FROM winners"""
+
+SCD2_DETECT_SQL = STAR_CTES.replace("WITH\n", VALID_CHANGES_CTES.strip() + ",\n", 1) + """,
+now AS (
+  SELECT p.productid AS product_id,
+         n.value AS product_name_w, n.member_id IS NOT NULL AS has_n,
+         pr.member_id IS NOT NULL AS has_p, pr.value AS price_v, v.member_id IS NOT NULL AS has_v,
+         v.value AS vendor_v, c.member_id IS NOT NULL AS has_c, c.value AS category_v,
+         p.productname, p.productprice, p.vendorid, p.categoryid
+  FROM products p
+  LEFT JOIN winners n ON n.entity = 'product' AND n.member_id = p.productid
+    AND n.attribute = 'productname'
+  LEFT JOIN winners pr ON pr.entity = 'product' AND pr.member_id = p.productid
+    AND pr.attribute = 'productprice'
+  LEFT JOIN winners v ON v.entity = 'product' AND v.member_id = p.productid
+    AND v.attribute = 'vendorid'
+  LEFT JOIN winners c ON c.entity = 'product' AND c.member_id = p.productid
+    AND c.attribute = 'categoryid'),
+state AS (
+  SELECT product_id,
+         CASE WHEN has_n THEN product_name_w ELSE productname END AS product_name,
+         CASE WHEN has_p THEN price_v::DECIMAL(7,2) ELSE productprice END AS sales_product_price,
+         CASE WHEN has_v THEN vendor_v ELSE vendorid END AS vendor_id,
+         CASE WHEN has_c THEN category_v ELSE categoryid END AS category_id
+  FROM now),
+named AS (
+  SELECT s.* FROM state s
+  WHERE EXISTS (SELECT 1 FROM product_vendors v WHERE v.vendorid = s.vendor_id)
+    AND EXISTS (SELECT 1 FROM product_categories c WHERE c.categoryid = s.category_id)),
+diffs AS (
+  SELECT n.product_id,
+         list_sort(list_filter([
+           CASE WHEN n.product_name IS DISTINCT FROM d.product_name THEN 'product_name' END,
+           CASE WHEN n.sales_product_price IS DISTINCT FROM d.sales_product_price
+                THEN 'sales_product_price' END,
+           CASE WHEN n.vendor_id IS DISTINCT FROM d.vendor_id THEN 'vendor_id' END],
+           lambda x: x IS NOT NULL)) AS changed_columns
+  FROM named n JOIN dim_product d ON d.product_id = n.product_id
+   AND d.product_type = 'SalesProduct')
+SELECT product_id, changed_columns FROM diffs WHERE len(changed_columns) > 0"""
+
+RECONCILE_CURRENT_SQL = STAR_CTES + """
+SELECT 'product' AS dimension, (SELECT count(*) FROM dim_product) AS current_members,
+       (SELECT count(*) FROM products) + (SELECT count(*) FROM rental_products) AS source_rows,
+       (SELECT count(*) FROM dim_product)
+         - (SELECT count(*) FROM products) - (SELECT count(*) FROM rental_products) AS difference
+UNION ALL
+SELECT 'customer', (SELECT count(*) FROM dim_customer), (SELECT count(*) FROM customers),
+       (SELECT count(*) FROM dim_customer) - (SELECT count(*) FROM customers)"""
+
+MEMBER_CHANGE_QUARANTINE_SQL = VALID_CHANGES_CTES + """
+SELECT c.change_id, c.entity, c.member_id, c.attribute, c.new_value, c.changed_at,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM members m WHERE m.entity = c.entity
+                             AND m.member_id = c.member_id) THEN 'unknown_member'
+            WHEN a.kind IS NULL THEN 'unknown_attribute'
+            WHEN a.kind = 'price' THEN 'bad_price'
+            ELSE 'unknown_reference' END AS reason
+FROM changes c LEFT JOIN attrs a ON c.entity = a.entity AND c.attribute = a.attribute
+WHERE c.change_id NOT IN (SELECT change_id FROM valid_changes)"""

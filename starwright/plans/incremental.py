@@ -364,3 +364,27 @@ def reconcile_layers(wh: Warehouse) -> DataFrame:
         F.max(F.when(F.col("layer") == "staged_rows", F.col("n"))).alias("staged_rows"),
         F.max(F.when(F.col("layer") == "warehouse_rows", F.col("n"))).alias("warehouse_rows"))
     return counts.withColumn("difference", F.col("staged_rows") - F.col("warehouse_rows"))
+
+
+# ------------------------------------------------------------ extraction
+
+def incremental_extract(source: Source, cutoff: dt.date | None,
+                        as_of: dt.datetime | None = None) -> DataFrame:
+    """Revenue lines of transactions dated after ``cutoff``, from rows recorded up to ``as_of``.
+
+    Only header and line rows are limited by ``as_of``; with no cutoff every
+    line is extracted, including those whose header has no date.
+    """
+    tables = {}
+    if as_of is not None:
+        stamp = ts_literal(as_of)
+        tables = {t: source.table(t).filter(F.col("entered_at") <= stamp)
+                  for t in ("sales_transactions", "sold_lines", "rental_transactions",
+                            "rented_lines")}
+    limited = source.with_tables(**tables)
+    if cutoff is not None:
+        after = F.col("tdate") > F.lit(cutoff)
+        limited = limited.with_tables(
+            sales_transactions=limited.sales_transactions.filter(after),
+            rental_transactions=limited.rental_transactions.filter(after))
+    return R.revenue_lines(limited)

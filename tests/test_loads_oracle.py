@@ -28,3 +28,10 @@ CASES = {
 def test_load_matches_duckdb(spark, duck_small, name):
     df = getattr(jobs, name)(spark, SMALL)
     assert_same_rows(df, duck_small, CASES[name])
+
+
+@pytest.mark.parametrize("name", ["incremental_extract", "refresh_marts"])
+def test_extract_and_marts_match_duckdb(spark, duck_small, name):
+    sql = {"incremental_extract": L.INCREMENTAL_EXTRACT_SQL,
+           "refresh_marts": L.REFRESH_MARTS_SQL}[name]
+    assert_same_rows(getattr(jobs, name)(spark, SMALL), duck_small, sql)

@@ -66,3 +66,19 @@ CHECK_CASES = {
 def test_checks_match_duckdb(spark, duck_small, name):
     df = getattr(jobs, name)(spark, SMALL)
     assert_same_rows(df, duck_small, CHECK_CASES[name])
+
+
+MORE_CASES = {
+    "stream_dedup_lines": Q.STREAM_DEDUP_LINES_SQL,
+    "stream_late_lines": Q.STREAM_LATE_LINES_SQL,
+    "apply_member_changes": Q.APPLY_MEMBER_CHANGES_SQL,
+    "member_change_quarantine": Q.MEMBER_CHANGE_QUARANTINE_SQL,
+    "scd2_detect": Q.SCD2_DETECT_SQL,
+    "reconcile_current": Q.RECONCILE_CURRENT_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_match_duckdb(spark, duck_small, name):
+    df = getattr(jobs, name)(spark, SMALL)
+    assert_same_rows(df, duck_small, MORE_CASES[name])
