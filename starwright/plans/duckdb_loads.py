@@ -220,3 +220,59 @@ revenue_fact AS (SELECT * FROM after_daily UNION ALL SELECT * FROM added_late),
 dim_product AS (SELECT * FROM p_dim_product),
 dim_store AS (SELECT * FROM p_dim_store),
 dim_customer AS (SELECT * FROM p_dim_customer)""" + DAILY_STORE_SNAPSHOT_SQL[len(STAR_CTES):]
+
+#: Initial load at the end of day S-1 (= P), then one nightly load per day S..S+6,
+#: in closed form: a group is added by the first run d with max(arrival, S) <= d <= min(tdate, T).
+DAILY_REFRESH_SERIES_SQL = f"""
+WITH {TIMES},
+{dims("p", "(SELECT p_ts FROM t)")},
+{fact("init", "p", "(SELECT p_ts FROM t)")},
+w AS (SELECT p_day + 1 AS s_day, p_day + 7 AS t_day FROM t),
+series_lines AS (
+  SELECT 'sales' AS kind, tid, productid AS product_id, 'SalesProduct' AS product_type,
+         'sales' AS revenue_type, noofitems AS quantity, entered_at
+  FROM (SELECT DISTINCT * FROM sold_lines) s
+  UNION ALL
+  SELECT 'rental', tid, productid, 'RentalProduct',
+         CASE WHEN rentaltype = 'D' THEN 'rentals, daily' ELSE 'rentals, weekly' END, duration,
+         entered_at
+  FROM (SELECT DISTINCT * FROM rented_lines) r WHERE rentaltype IN ('D', 'W')),
+series_heads AS (
+  SELECT 'sales' AS kind, tid, customerid, storeid, tdate, entered_at FROM sales_transactions
+  UNION ALL
+  SELECT 'rental', tid, customerid, storeid, tdate, entered_at FROM rental_transactions),
+keyed AS (
+  SELECT l.tid AS transaction_id, l.revenue_type, p.product_key, c.cust_key, s.store_key,
+         (datediff('day', {_START}, h.tdate) + 1)::INTEGER AS calendar_key, h.tdate,
+         greatest(l.entered_at::DATE, h.entered_at::DATE) AS arrival,
+         l.quantity * CASE l.revenue_type WHEN 'sales' THEN p.sales_product_price
+                                          WHEN 'rentals, daily' THEN p.rental_product_price_daily
+                                          ELSE p.rental_product_price_weekly END AS amount
+  FROM series_lines l
+  JOIN series_heads h ON l.kind = h.kind AND l.tid = h.tid
+  JOIN p_dim_customer c ON h.customerid = c.customer_id
+  JOIN p_dim_store s ON h.storeid = s.store_id
+  JOIN p_dim_product p ON l.product_id = p.product_id AND l.product_type = p.product_type
+  WHERE {_IN_CALENDAR}),
+firsts AS (
+  SELECT transaction_id, revenue_type, product_key,
+         min(greatest(arrival, (SELECT s_day FROM w))) AS first_day
+  FROM keyed
+  WHERE amount IS NOT NULL
+    AND greatest(arrival, (SELECT s_day FROM w)) <= least(tdate, (SELECT t_day FROM w))
+  GROUP BY ALL),
+added AS (
+  SELECT k.transaction_id, k.revenue_type, k.product_key, k.cust_key, k.store_key,
+         k.calendar_key, sum(k.amount) AS rev_amount, f.first_day
+  FROM keyed k JOIN firsts f USING (transaction_id, revenue_type, product_key)
+  WHERE k.amount IS NOT NULL AND k.arrival <= f.first_day
+  GROUP BY ALL)
+SELECT {FACT_COLS}, (SELECT p_ts FROM t) AS extraction_ts, TRUE AS loaded FROM init_fact
+UNION ALL
+SELECT transaction_id, revenue_type, product_key, cust_key, store_key, calendar_key,
+       TRY_CAST(rev_amount AS DECIMAL(9,2)),
+       (first_day + 1)::TIMESTAMPTZ - INTERVAL 1 MICROSECOND, TRUE
+FROM added a
+WHERE abs(rev_amount) < 10000000 AND NOT EXISTS (
+  SELECT 1 FROM init_fact i WHERE i.transaction_id = a.transaction_id
+    AND i.revenue_type = a.revenue_type AND i.product_key = a.product_key)"""

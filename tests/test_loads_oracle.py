@@ -35,3 +35,8 @@ def test_extract_and_marts_match_duckdb(spark, duck_small, name):
     sql = {"incremental_extract": L.INCREMENTAL_EXTRACT_SQL,
            "refresh_marts": L.REFRESH_MARTS_SQL}[name]
     assert_same_rows(getattr(jobs, name)(spark, SMALL), duck_small, sql)
+
+
+def test_refresh_series_matches_closed_form(spark, duck_small):
+    assert_same_rows(jobs.daily_refresh_series(spark, SMALL), duck_small,
+                     L.DAILY_REFRESH_SERIES_SQL)
