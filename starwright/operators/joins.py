@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,15 +13,30 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+_BOUNDED: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows and is remembered for the
+    frame, so a dimension used by many joins is counted once.
+    """
+    known = _BOUNDED.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
+
+
+def broadcast_if_bounded(df: DataFrame, *columns: str | Column,
+                         max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` (projected to ``columns``), marked for broadcast only if its size is proven small.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
-    large table; above the bound the frame is returned unchanged.
+    The bound is checked on ``df`` itself, before projection or filtering;
+    above it the frame is returned unmarked and joins shuffle instead.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    out = df.select(*columns) if columns else df
+    return F.broadcast(out) if is_bounded(df, max_rows) else out
 
 
 def join_point_in_time(lines: DataFrame, versions: DataFrame, keys: list[str],

@@ -228,16 +228,16 @@ def quarantine_lines(source: Source, star: R.Star) -> DataFrame:
         .when(F.col("rentaltype") == "W", C.RENTAL_WEEKLY).alias("revenue_type"))
     lines = sold.unionByName(rented)
     heads = R.headers(source).withColumn("__header", F.lit(True))
-    customers = star.current_customer().select(F.col("customer_id").alias("customerid"),
-                                               "cust_key")
-    stores = star.store.select(F.col("store_id").alias("storeid"), "store_key")
-    products = star.current_product().select(
-        "product_id", "product_type", "product_key", "sales_product_price",
-        "rental_product_price_daily", "rental_product_price_weekly")
+    customers = broadcast_if_bounded(star.current_customer,
+                                     F.col("customer_id").alias("customerid"), "cust_key")
+    stores = broadcast_if_bounded(star.store, F.col("store_id").alias("storeid"), "store_key")
+    products = broadcast_if_bounded(star.current_product, "product_id", "product_type",
+                                    "product_key", "sales_product_price",
+                                    "rental_product_price_daily", "rental_product_price_weekly")
     joined = (lines.join(heads, ["kind", "tid"], "left")
-              .join(broadcast_if_bounded(products), ["product_id", "product_type"], "left")
-              .join(broadcast_if_bounded(customers), "customerid", "left")
-              .join(broadcast_if_bounded(stores), "storeid", "left")
+              .join(products, ["product_id", "product_type"], "left")
+              .join(customers, "customerid", "left")
+              .join(stores, "storeid", "left")
               .withColumn("calendar_key", C.calendar_key("tdate"))
               .withColumn("rev_amount", (F.col("quantity") * R.unit_price()).cast(C.LINE_AMOUNT)))
     reason = (F.when(F.col("__header").isNull(), "no_header")
@@ -328,7 +328,7 @@ def check_fact_amounts(fact: DataFrame, products: DataFrame, expected: DataFrame
     product ID being mapped back through each side's own product dimension.
     """
     def by_product(df: DataFrame, dim: DataFrame, amount: str) -> DataFrame:
-        ids = broadcast_if_bounded(dim.select("product_key", "product_id"))
+        ids = broadcast_if_bounded(dim, "product_key", "product_id")
         return df.join(ids, "product_key", "inner").select(
             "transaction_id", "revenue_type", "product_id", F.col("rev_amount").alias(amount))
 

@@ -63,8 +63,8 @@ def dim_customer(source: Source) -> DataFrame:
 
 def store_members(stores: DataFrame, regions: DataFrame) -> DataFrame:
     """Stores with their region folded in; stores of an unknown region are left out."""
-    region = broadcast_if_bounded(regions.select(F.col("regionid").alias("region_id"),
-                                                 F.col("regionname").alias("region_name")))
+    region = broadcast_if_bounded(regions, F.col("regionid").alias("region_id"),
+                                  F.col("regionname").alias("region_name"))
     return (stores.select(F.col("storeid").alias("store_id"), F.col("storezip").alias("store_zip"),
                           F.col("regionid").alias("region_id"))
             .join(region, "region_id", "inner")
@@ -77,10 +77,10 @@ def dim_store(source: Source) -> DataFrame:
 
 
 def _named(products: DataFrame, vendors: DataFrame, categories: DataFrame) -> DataFrame:
-    vendor = broadcast_if_bounded(vendors.select(F.col("vendorid").alias("vendor_id"),
-                                                 F.col("vendorname").alias("vendor_name")))
-    category = broadcast_if_bounded(categories.select(
-        F.col("categoryid").alias("category_id"), F.col("categoryname").alias("category_name")))
+    vendor = broadcast_if_bounded(vendors, F.col("vendorid").alias("vendor_id"),
+                                  F.col("vendorname").alias("vendor_name"))
+    category = broadcast_if_bounded(categories, F.col("categoryid").alias("category_id"),
+                                    F.col("categoryname").alias("category_name"))
     return products.join(vendor, "vendor_id", "inner").join(category, "category_id", "inner")
 
 
@@ -146,7 +146,7 @@ def dim_product(source: Source) -> DataFrame:
 def dim_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Categories used by the product dimension, keyed in category_id order."""
     used = products.select("category_id").distinct()
-    named = used.join(broadcast_if_bounded(categories.select(
-        F.col("categoryid").alias("category_id"), F.col("categoryname").alias("category_name"))),
-        "category_id", "inner")
+    named = used.join(broadcast_if_bounded(categories, F.col("categoryid").alias("category_id"),
+                                           F.col("categoryname").alias("category_name")),
+                      "category_id", "inner")
     return assign_keys(named, ["category_id"], "category_key").select(*CATEGORY_COLUMNS)

@@ -14,6 +14,7 @@ check passes; the final grouping reuses the ``tid`` partitioning.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,18 +43,28 @@ class Star:
     category: DataFrame
     calendar: DataFrame
 
+    @cached_property
     def current_customer(self) -> DataFrame:
+        """The current version of each customer."""
         return self.customer.filter(F.col("current_status") == C.CURRENT)
 
+    @cached_property
     def current_product(self) -> DataFrame:
+        """The current version of each product."""
         return self.product.filter(F.col("current_status") == C.CURRENT)
 
 
 def build_star(source: Source) -> Star:
-    """Build every dimension of the initial load from ``source``."""
-    product = D.dim_product(source)
-    return Star(customer=D.dim_customer(source), store=D.dim_store(source), product=product,
-                category=D.dim_category(product, source.product_categories),
+    """Build every dimension of the initial load from ``source``.
+
+    The dimensions are persisted: every fact, mart and report joins them
+    several times, and a lost cached block is recomputed from its lineage
+    with the same keys.
+    """
+    product = D.dim_product(source).persist()
+    return Star(customer=D.dim_customer(source).persist(), store=D.dim_store(source).persist(),
+                product=product,
+                category=D.dim_category(product, source.product_categories).persist(),
                 calendar=D.dim_calendar(source.spark))
 
 
@@ -105,12 +116,12 @@ def unit_price(revenue_type: str = "revenue_type") -> F.Column:
             .otherwise(F.col("rental_product_price_weekly")))
 
 
-def _lines_of(lines: DataFrame, heads: DataFrame, prices: DataFrame, price_col: str,
+def _lines_of(lines: DataFrame, heads: DataFrame, products: DataFrame, price_col: str,
               qty_col: str, revenue_type: F.Column) -> DataFrame:
     heads = heads.select("tid", F.col("customerid").alias("customer_id"),
                          F.col("storeid").alias("store_id"), F.col("tdate").alias("calendar_date"))
     return (lines.join(heads, "tid", "inner")
-            .join(broadcast_if_bounded(prices), "productid", "inner")
+            .join(broadcast_if_bounded(products, "productid", price_col), "productid", "inner")
             .select(line_amount(qty_col, price_col).alias("rev_amount"), "tid",
                     revenue_type.alias("revenue_type"), "customer_id", "store_id",
                     F.col("productid").alias("product_id"), "calendar_date"))
@@ -118,13 +129,11 @@ def _lines_of(lines: DataFrame, heads: DataFrame, prices: DataFrame, price_col:
 
 def lines_sales(source: Source) -> DataFrame:
     """Every sold line with a header and a product, priced at the stored price."""
-    prices = source.products.select("productid", "productprice")
-    return _lines_of(source.sold_lines, source.sales_transactions, prices, "productprice",
+    return _lines_of(source.sold_lines, source.sales_transactions, source.products, "productprice",
                      "noofitems", F.lit(C.SALES))
 
 
 def _lines_rental(source: Source, kinds: tuple[str, ...]) -> DataFrame:
-    prices = source.rental_products.select("productid", "productpricedaily", "productpriceweekly")
     daily = F.col("rentaltype") == "D"
     rented = source.rented_lines.filter(F.col("rentaltype").isin(*kinds))
     heads = source.rental_transactions.select(
@@ -132,7 +141,8 @@ def _lines_rental(source: Source, kinds: tuple[str, ...]) -> DataFrame:
         F.col("tdate").alias("calendar_date"))
     price = F.when(daily, F.col("productpricedaily")).otherwise(F.col("productpriceweekly"))
     return (rented.join(heads, "tid", "inner")
-            .join(broadcast_if_bounded(prices), "productid", "inner")
+            .join(broadcast_if_bounded(source.rental_products, "productid", "productpricedaily",
+                                       "productpriceweekly"), "productid", "inner")
             .select((F.col("duration") * price).cast(C.LINE_AMOUNT).alias("rev_amount"), "tid",
                     F.when(daily, C.RENTAL_DAILY).otherwise(C.RENTAL_WEEKLY).alias("revenue_type"),
                     "customer_id", "store_id", F.col("productid").alias("product_id"),
@@ -162,16 +172,17 @@ def resolved_headers(heads: DataFrame, star: Star, point_in_time: bool = False)
     With ``point_in_time`` the customer resolves to the version valid on the
     business date; otherwise to the current version.
     """
-    stores = broadcast_if_bounded(star.store.select("store_id", "store_key"))
+    stores = broadcast_if_bounded(star.store, "store_id", "store_key")
     keyed = (heads.withColumn("calendar_key", C.calendar_key("tdate"))
              .filter(F.col("calendar_key").isNotNull())
              .join(stores, heads["storeid"] == stores["store_id"], "inner"))
     if point_in_time:
-        versions = star.customer.select("customer_id", "cust_key", "dv_from", "dv_until")
+        versions = broadcast_if_bounded(star.customer, "customer_id", "cust_key", "dv_from",
+                                        "dv_until")
         keyed = join_point_in_time(keyed.withColumnRenamed("customerid", "customer_id"),
-                                   broadcast_if_bounded(versions), ["customer_id"], "tdate")
+                                   versions, ["customer_id"], "tdate")
     else:
-        customers = broadcast_if_bounded(star.current_customer().select("customer_id", "cust_key"))
+        customers = broadcast_if_bounded(star.current_customer, "customer_id", "cust_key")
         keyed = keyed.join(customers, keyed["customerid"] == customers["customer_id"], "inner")
     return keyed.select("kind", "tid", "tdate", "cust_key", "store_key", "calendar_key")
 
@@ -183,13 +194,12 @@ def keyed_lines(lines: DataFrame, heads: DataFrame, star: Star,
     price_cols = ["sales_product_price", "rental_product_price_daily",
                   "rental_product_price_weekly"]
     if point_in_time:
-        versions = star.product.select("product_id", "product_type", "product_key", "dv_from",
-                                       "dv_until", *price_cols)
-        priced = join_point_in_time(joined, broadcast_if_bounded(versions),
-                                    ["product_id", "product_type"], "tdate")
+        versions = broadcast_if_bounded(star.product, "product_id", "product_type", "product_key",
+                                        "dv_from", "dv_until", *price_cols)
+        priced = join_point_in_time(joined, versions, ["product_id", "product_type"], "tdate")
     else:
-        products = broadcast_if_bounded(star.current_product().select(
-            "product_id", "product_type", "product_key", *price_cols))
+        products = broadcast_if_bounded(star.current_product, "product_id", "product_type",
+                                        "product_key", *price_cols)
         priced = joined.join(products, ["product_id", "product_type"], "inner")
     return priced.withColumn("rev_amount", (F.col("quantity") * unit_price()).cast(C.LINE_AMOUNT))
 

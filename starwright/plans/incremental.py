@@ -141,8 +141,8 @@ def stage_fact_rows(wh: Warehouse, rows: DataFrame, extraction_ts: dt.datetime,
         if absent_on is None:
             rows = rows.join(known.select(*R.FACT_KEY), R.FACT_KEY, "left_anti")
         else:
-            products = broadcast_if_bounded(wh.read(WAREHOUSE, "dim_product").select(
-                "product_key", "product_id", "product_type"))
+            products = broadcast_if_bounded(wh.read(WAREHOUSE, "dim_product"), "product_key",
+                                            "product_id", "product_type")
             known_nat = known.join(products, "product_key").select(*absent_on).distinct()
             rows = (rows.join(products, "product_key")
                     .join(known_nat, absent_on, "left_anti").select(*R.FACT_COLUMNS))

@@ -36,21 +36,21 @@ def total(col: str) -> F.Column:
 def with_category(fact: DataFrame, star: Star, columns: tuple[str, ...] = ("category_id",)
                   ) -> DataFrame:
     """Fact rows with attributes of their product version (looked up by product_key)."""
-    products = broadcast_if_bounded(star.product.select("product_key", *columns))
+    products = broadcast_if_bounded(star.product, "product_key", *columns)
     return fact.join(products, "product_key", "inner")
 
 
 def with_local_flag(fact: DataFrame, star: Star, prefix: int = DEFAULT_PREFIX) -> DataFrame:
     """Fact rows flagged ``is_local`` when store and customer ZIPs share their first characters."""
-    stores = broadcast_if_bounded(star.store.select("store_key", "store_zip"))
-    customers = broadcast_if_bounded(star.customer.select("cust_key", "customer_zip"))
+    stores = broadcast_if_bounded(star.store, "store_key", "store_zip")
+    customers = broadcast_if_bounded(star.customer, "cust_key", "customer_zip")
     return (fact.join(stores, "store_key", "inner").join(customers, "cust_key", "left")
             .withColumn("is_local", C.prefix_match("store_zip", "customer_zip", prefix)))
 
 
 def category_aggregate(fact: DataFrame, star: Star) -> DataFrame:
     """Revenue by customer, day, store and category; sales and rentals together."""
-    categories = broadcast_if_bounded(star.category.select("category_id", "category_key"))
+    categories = broadcast_if_bounded(star.category, "category_id", "category_key")
     return (with_category(fact, star).join(categories, "category_id", "inner")
             .groupBy(*CATEGORY_AGGREGATE_KEY).agg(total("rev_amount").alias("total_amount")))
 

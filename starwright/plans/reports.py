@@ -29,12 +29,12 @@ def with_month(fact: DataFrame) -> DataFrame:
 
 
 def with_store(fact: DataFrame, star: Star, *columns: str) -> DataFrame:
-    stores = broadcast_if_bounded(star.store.select("store_key", *columns))
+    stores = broadcast_if_bounded(star.store, "store_key", *columns)
     return fact.join(stores, "store_key", "inner")
 
 
 def with_product(fact: DataFrame, star: Star, *columns: str) -> DataFrame:
-    products = broadcast_if_bounded(star.product.select("product_key", *columns))
+    products = broadcast_if_bounded(star.product, "product_key", *columns)
     return fact.join(products, "product_key", "inner")
 
 
@@ -98,7 +98,7 @@ def top_products_by_category(fact: DataFrame, star: Star, k: int = 10) -> DataFr
 
 def customer_value(fact: DataFrame, star: Star) -> DataFrame:
     """Per customer: first and last purchase, transactions, stores visited, revenue."""
-    customers = broadcast_if_bounded(star.customer.select("cust_key", "customer_id"))
+    customers = broadcast_if_bounded(star.customer, "cust_key", "customer_id")
     rows = with_month(with_store(fact, star, "store_id")).join(customers, "cust_key", "inner")
     return (rows.groupBy("customer_id")
             .agg(F.min("full_date").alias("first_date"), F.max("full_date").alias("last_date"),
