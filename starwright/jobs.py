@@ -146,9 +146,16 @@ def local_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_store_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flagship daily store snapshot."""
+    """The flagship daily store snapshot, published as a warehouse table.
+
+    The written rows are checked (one row per store and day, store and
+    calendar keys present in their dimensions) before the table is published.
+    """
     star, fact = _star_and_fact(spark, source_dir)
-    return M.daily_store_snapshot(fact, star)
+    wh = W.Warehouse.create(spark)
+    return I.publish_mart(wh, "daily_store_snapshot", M.daily_store_snapshot(fact, star),
+                          M.SNAPSHOT_KEY, {"store_key": (star.store, "store_key"),
+                                           "calendar_key": (star.calendar, "calendar_key")})
 
 
 # ------------------------------------------------------------ reports
@@ -241,9 +248,11 @@ def missing_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lines that cannot enter the fact, with the first reason."""
+    """Lines that cannot enter the fact, with the first reason, written to their own table."""
     source = _source(spark, source_dir)
-    return K.quarantine_lines(source, R.build_star(source))
+    wh = W.Warehouse.create(spark)
+    return wh.replace(W.STAGING, "quarantine_lines",
+                      K.quarantine_lines(source, R.build_star(source)))
 
 
 def revenue_balance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,15 +314,29 @@ def products_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scd2_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One Type 2 run on sales products at the end of the latest change day."""
+    """One Type 2 run on sales products at the end of the latest change day.
+
+    The whole warehouse is loaded first; the run's dimension is then upserted
+    by key once each product has one current version and every fact key
+    still resolves.
+    """
     source = _source(spark, source_dir)
-    return H.scd2_products(source, D.dim_product(source), latest_change_day_end(source))
+    run_at = latest_change_day_end(source)
+    wh = W.Warehouse.create(spark)
+    I.initial_load(source, wh)
+    dim = H.scd2_products(source, wh.read(W.WAREHOUSE, "dim_product"), run_at)
+    return I.upsert_dimension(wh, "dim_product", dim, run_at,
+                              member=["product_id", "product_type"])
 
 
 def scd2_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One Type 2 run on customers at the end of the latest change day."""
+    """One Type 2 run on customers at the end of the latest change day, upserted as above."""
     source = _source(spark, source_dir)
-    return H.scd2_customers(source, D.dim_customer(source), latest_change_day_end(source))
+    run_at = latest_change_day_end(source)
+    wh = W.Warehouse.create(spark)
+    I.initial_load(source, wh)
+    dim = H.scd2_customers(source, wh.read(W.WAREHOUSE, "dim_customer"), run_at)
+    return I.upsert_dimension(wh, "dim_customer", dim, run_at, member=["customer_id"])
 
 
 def history_star(source: Source) -> R.Star:
@@ -534,7 +557,7 @@ def stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     star = R.build_star(_source(spark, source_dir))
     root = scratch_path(spark, "stream_refresh")
     ST.run_fact_stream(spark, source_dir, star, root)
-    return ST.current_fact(spark, root)
+    return ST.publish_current(spark, ST.current_fact(spark, root), root, "fact", R.FACT_KEY)
 
 
 def stream_daily_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -542,7 +565,8 @@ def stream_daily_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     star = R.build_star(_source(spark, source_dir))
     root = scratch_path(spark, "stream_daily_snapshot")
     ST.run_fact_stream(spark, source_dir, star, root, with_snapshot=True)
-    return ST.current_snapshot(spark, root)
+    return ST.publish_current(spark, ST.current_snapshot(spark, root), root, "snapshot",
+                              M.SNAPSHOT_KEY)
 
 
 def stream_dedup_lines(spark: SparkSession, source_dir: str) -> DataFrame:

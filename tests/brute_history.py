@@ -50,7 +50,8 @@ def valid_changes(folder, entity, attrs):
 
 
 def replay(start: pd.DataFrame, id_col: str, stored: dict, changes: pd.DataFrame,
-           tracked: list, attr_of: dict, key_col: str, restate) -> pd.DataFrame:
+           tracked: list, attr_of: dict, key_col: str, restate,
+           days: list | None = None) -> pd.DataFrame:
     """Run one Type 2 pass per change day, in day order, at the day's end.
 
     ``stored`` maps member -> {attribute: value}; ``attr_of`` maps a dimension
@@ -60,7 +61,8 @@ def replay(start: pd.DataFrame, id_col: str, stored: dict, changes: pd.DataFrame
     dim = start.copy()
     if changes.empty:
         return dim
-    days = sorted({ts.astimezone(dt.timezone.utc).date() for ts in changes.changed_at})
+    if days is None:
+        days = sorted({ts.astimezone(dt.timezone.utc).date() for ts in changes.changed_at})
     for day in days:
         end = pd.Timestamp(dt.datetime.combine(day, dt.time(23, 59, 59, 999999)),
                            tz="UTC")
@@ -102,7 +104,7 @@ def _same(a, b):
     return a == b
 
 
-def customers_history(folder: str) -> pd.DataFrame:
+def customers_history(folder: str, days: list | None = None) -> pd.DataFrame:
     cust = _read(folder, "customers").sort_values("customerid").reset_index(drop=True)
     start = pd.DataFrame({"cust_key": range(1, len(cust) + 1), "customer_id": cust.customerid,
                           "customer_name": cust.customername, "customer_zip": cust.customerzip,
@@ -117,10 +119,11 @@ def customers_history(folder: str) -> pd.DataFrame:
 
     return replay(start, "customer_id", stored, changes, ["customer_name", "customer_zip"],
                   {"customer_name": "customername", "customer_zip": "customerzip"},
-                  "cust_key", restate)
+                  "cust_key", restate, days)
 
 
-def products_history(folder: str, dim_product: pd.DataFrame) -> pd.DataFrame:
+def products_history(folder: str, dim_product: pd.DataFrame,
+                     days: list | None = None) -> pd.DataFrame:
     """Sales-product history on top of ``dim_product`` (rental rows pass through)."""
     prod = _read(folder, "products")
     vendors = dict(zip(_read(folder, "product_vendors").vendorid,
@@ -149,5 +152,5 @@ def products_history(folder: str, dim_product: pd.DataFrame) -> pd.DataFrame:
     hist = replay(start, "product_id", stored, changes,
                   ["product_name", "sales_product_price", "vendor_id"],
                   {"product_name": "productname", "sales_product_price": "productprice",
-                   "vendor_id": "vendorid"}, "product_key", restate)
+                   "vendor_id": "vendorid"}, "product_key", restate, days)
     return pd.concat([hist[hist.current_status != "R"], rental], ignore_index=True)

@@ -71,3 +71,17 @@ def test_second_single_run_changes_nothing(spark):
     once = H.scd2_customers(source, D.dim_customer(source), run_at)
     twice = H.scd2_customers(source, once, run_at)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+@pytest.mark.parametrize("folder", [TINY, ODD])
+def test_single_runs_match_one_replayed_day(spark, folder):
+    source = read_source(spark, folder)
+    latest = source.member_changes.agg(F.max("changed_at")).first()[0].date()
+    run_at = dt.datetime.combine(latest, dt.time(23, 59, 59, 999999), tzinfo=dt.timezone.utc)
+    got = H.scd2_customers(source, D.dim_customer(source), run_at)
+    want = B.customers_history(folder, days=[latest])
+    assert _spark_rows(got, D.CUSTOMER_COLUMNS) == _rows(want.astype(object), D.CUSTOMER_COLUMNS)
+    dim = D.dim_product(source)
+    got = H.scd2_products(source, dim, run_at)
+    want = B.products_history(folder, dim.toPandas(), days=[latest])
+    assert _spark_rows(got, D.PRODUCT_COLUMNS) == _rows(want.astype(object), D.PRODUCT_COLUMNS)
