@@ -184,9 +184,10 @@ def initial_load(source: Source, wh: Warehouse, extraction_ts: dt.datetime | Non
 
 def extraction_cutoff(wh: Warehouse) -> dt.date | None:
     """The latest date among staged extraction stamps; None for an empty fact."""
-    if not wh.has(STAGING, FACT):
+    if not wh.has(STAGING, f"{FACT}__runs"):
         return None
-    return wh.read(STAGING, FACT).agg(F.max(C.utc_date("extraction_ts"))).first()[0]
+    # One row per load run: the staged rows themselves are not read.
+    return wh.runs(FACT).agg(F.max(C.utc_date("latest_stamp"))).first()[0]
 
 
 def fact_rows_of(source: Source, star: R.Star, after: dt.date | None = None,

@@ -87,13 +87,25 @@ class Warehouse:
     # ------------------------------------------------------------ staged rows and acknowledgements
 
     def stage(self, table: str, rows: DataFrame, extraction_ts: dt.datetime) -> str:
-        """Append ``rows`` to a staged table as one new run stamped ``extraction_ts``."""
+        """Append ``rows`` to a staged table as one new run stamped ``extraction_ts``.
+
+        The run is also recorded, with its row count and latest stamp, in a
+        small run table, so questions about runs never scan the staged rows.
+        """
         run_id = f"{int(extraction_ts.timestamp() * 1_000_000)}-{uuid.uuid4().hex[:8]}"
         stamped = rows.withColumns({"extraction_ts": ts_literal(extraction_ts),
                                     "run_id": F.lit(run_id)})
         self.append(STAGING, table, stamped, partition_by=("run_id",))
+        written = (self.read(STAGING, table).filter(F.col("run_id") == run_id)
+                   .groupBy("run_id").agg(F.count(F.lit(1)).alias("row_count"),
+                                          F.max("extraction_ts").alias("latest_stamp")))
+        self.append(STAGING, f"{table}__runs", written)
         return run_id
 
+    def runs(self, table: str) -> DataFrame:
+        """One row per non-empty run of a staged table: run_id, row_count, latest_stamp."""
+        return self.read(STAGING, f"{table}__runs")
+
     def acknowledge(self, table: str, run_ids: list[str]) -> None:
         """Mark every row of the given runs of a staged table loaded."""
         if not run_ids:
@@ -113,14 +125,18 @@ class Warehouse:
                 .drop("__ack"))
 
     def unacknowledged_runs(self, table: str) -> list[str]:
-        """Runs of a staged table not yet acknowledged (one value per load run)."""
-        runs = self.read(STAGING, table).select("run_id").distinct()
+        """Non-empty runs of a staged table not yet acknowledged (one value per load run)."""
+        if not self.has(STAGING, f"{table}__runs"):
+            return []
+        runs = self.runs(table).select("run_id")
         if self.has(STAGING, f"{table}__acks"):
             runs = runs.join(self.read(STAGING, f"{table}__acks"), "run_id", "left_anti")
         return sorted(r[0] for r in runs.collect())
 
     def restage(self, table: str, rows: DataFrame) -> None:
-        """Replace a staged table whole (used by the rare corrective jobs)."""
+        """Replace a staged table whole (used by the rare corrective jobs), and its run table."""
         path = f"{self.root}/{STAGING}/{table}/v-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy("run_id").parquet(path)
         self.tables[self._name(STAGING, table)] = path
+        self.replace(STAGING, f"{table}__runs", self.spark.read.parquet(path).groupBy("run_id").agg(
+            F.count(F.lit(1)).alias("row_count"), F.max("extraction_ts").alias("latest_stamp")))
