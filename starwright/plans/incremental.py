@@ -133,11 +133,19 @@ def publish_unloaded(wh: Warehouse) -> DataFrame:
 
 
 def stage_fact_rows(wh: Warehouse, rows: DataFrame, extraction_ts: dt.datetime,
-                    absent_on: list[str] | None = None) -> DataFrame:
-    """Stage the rows the fact lacks (by key, or by ``absent_on`` natural columns)."""
+                    absent_on: list[str] | None = None,
+                    known_from_key: int | None = None) -> DataFrame:
+    """Stage the rows the fact lacks (by key, or by ``absent_on`` natural columns).
+
+    ``known_from_key`` limits the comparison to staged rows with a calendar
+    key at least that high: a transaction has one date, so rows dated
+    earlier than every candidate cannot share a key with one.
+    """
     rows = rows.select(*R.FACT_COLUMNS)
     if wh.has(STAGING, FACT):
         known = wh.read(STAGING, FACT).select(*R.FACT_COLUMNS)
+        if known_from_key is not None:
+            known = known.filter(F.col("calendar_key") >= known_from_key)
         if absent_on is None:
             rows = rows.join(known.select(*R.FACT_KEY), R.FACT_KEY, "left_anti")
         else:
@@ -218,7 +226,7 @@ def stage_daily_refresh(source: Source, wh: Warehouse, run_at: dt.datetime,
     cutoff = extraction_cutoff(wh)
     rows = fact_rows_of(source_as_of(source, run_at), warehouse_star(wh), after=cutoff,
                         point_in_time=point_in_time)
-    return stage_fact_rows(wh, rows, run_at)
+    return stage_fact_rows(wh, rows, run_at, known_from_key=_day_key(cutoff, 1))
 
 
 def daily_refresh(source: Source, wh: Warehouse, run_at: dt.datetime,
@@ -240,11 +248,17 @@ def late_refresh(source: Source, wh: Warehouse, run_at: dt.datetime,
                         point_in_time=point_in_time)
     staged = stage_fact_rows(wh, rows, run_at,
                              absent_on=["transaction_id", "revenue_type", "product_id",
-                                        "product_type"])
+                                        "product_type"],
+                             known_from_key=_day_key(since, 0))
     publish_unloaded(wh)
     return _staged_run(wh, staged)
 
 
+def _day_key(day: dt.date | None, offset: int) -> int | None:
+    """Calendar key of ``day`` plus ``offset`` days (None stays None)."""
+    return None if day is None else (day - C.CALENDAR_START).days + 1 + offset
+
+
 def _staged_run(wh: Warehouse, run_rows: DataFrame) -> DataFrame:
     """The staged rows of the run behind ``run_rows``, with their flag."""
     return (wh.staged(FACT).join(run_rows.select("run_id").distinct(), "run_id", "left_semi")

@@ -119,3 +119,17 @@ def test_retention_from_calendar_start_keeps_everything(spark, source):
     assert kept.filter(C.calendar_date("calendar_key") < F.lit(since)).count() == 0
     assert len(_rows(kept)) == len([r for r in full
                                     if C.CALENDAR_START + dt.timedelta(days=r[5] - 1) >= since])
+
+
+def test_late_refresh_since_bounds_both_sides(spark, source, times):
+    previous, run_at = times
+    wh = Warehouse.create(spark)
+    I.initial_load(source, wh, previous)
+    since = previous.date() - dt.timedelta(days=30)
+    added = I.late_refresh(source, wh, run_at, since=since)
+    assert added.filter(C.calendar_date("calendar_key") < F.lit(since)).count() == 0
+    full = Warehouse.create(spark)
+    I.initial_load(source, full, previous)
+    everything = I.late_refresh(source, full, run_at)
+    recent = everything.filter(C.calendar_date("calendar_key") >= F.lit(since))
+    assert _rows(added) == _rows(recent)
