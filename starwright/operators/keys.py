@@ -23,7 +23,6 @@ SMALL_INPUT_ROWS = 200_000
 
 _PART = "__key_part"
 _POS = "__key_pos"
-_DELTA = "__key_delta"
 
 
 def highest_key(df: DataFrame, key_col: str) -> int:

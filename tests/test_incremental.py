@@ -133,3 +133,8 @@ def test_late_refresh_since_bounds_both_sides(spark, source, times):
     everything = I.late_refresh(source, full, run_at)
     recent = everything.filter(C.calendar_date("calendar_key") >= F.lit(since))
     assert _rows(added) == _rows(recent)
+
+
+def test_nightly_run_leaves_layers_equal(spark):
+    layers = {r.table_name: r.difference for r in jobs.nightly_refresh(spark, TINY).collect()}
+    assert layers == {"fact": 0, "product": 0, "customer": 0, "store": 0, "calendar": 0}
