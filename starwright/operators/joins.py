@@ -7,10 +7,12 @@ import weakref
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension, in rows, that is shipped whole to every executor.
+#: Largest dimension, in rows, that is shipped whole to every executor.  The
+#: broadcast side is always projected to a key and a few columns (tens of
+#: bytes a row), so the bound keeps a broadcast in the tens of megabytes.
 #: Beyond it the join falls back to a shuffle join that adaptive execution
 #: can still turn into a broadcast from runtime sizes.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 _BOUNDED: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()

@@ -155,7 +155,9 @@ def stage_fact_rows(wh: Warehouse, rows: DataFrame, extraction_ts: dt.datetime,
             rows = (rows.join(products, "product_key")
                     .join(known_nat, absent_on, "left_anti").select(*R.FACT_COLUMNS))
     # Computed once: the checks and the staging write both read the checkpoint.
-    rows = rows.checkpoint(eager=True)
+    # Sorted by date inside each file, so later date-bounded comparisons skip
+    # most row groups of the staged fact by their min/max statistics.
+    rows = rows.sortWithinPartitions("calendar_key").checkpoint(eager=True)
     check_fact_keys(rows, warehouse_star(wh))
     run_id = wh.stage(FACT, rows, extraction_ts)
     return wh.read(STAGING, FACT).filter(F.col("run_id") == run_id)
