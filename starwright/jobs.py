@@ -161,50 +161,60 @@ def daily_store_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ reports
 
 def monthly_region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, distinct transactions and fact rows per region, month and revenue type."""
     star, fact = _star_and_fact(spark, source_dir)
     return P.monthly_region_revenue(fact, star)
 
 
 def monthly_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per category and month with the category's share of the month."""
     star, fact = _star_and_fact(spark, source_dir)
     return P.monthly_category_revenue(fact, star)
 
 
 def store_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five stores by revenue in each region and month."""
     star, fact = _star_and_fact(spark, source_dir)
     return P.store_revenue_rank(fact, star)
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest all-time revenue in each category."""
     star, fact = _star_and_fact(spark, source_dir)
     return P.top_products_by_category(fact, star)
 
 
 def customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: first and last purchase, transactions, stores visited, revenue."""
     star, fact = _star_and_fact(spark, source_dir)
     return P.customer_value(fact, star)
 
 
 def rental_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store and month: daily against weekly rental revenue and rental transactions."""
     star, fact = _star_and_fact(spark, source_dir)
     return P.rental_mix(fact, star)
 
 
 def local_share_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per store and month: revenue, local revenue and the local share."""
     star, fact = _star_and_fact(spark, source_dir)
     return P.local_share_monthly(fact, star)
 
 
 def transaction_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per transaction: total, fact rows, and whether the total exceeds 100."""
     return P.transaction_totals(revenue_fact(spark, source_dir))
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue at store-month, region-month, region-year, year and grand-total level."""
     star, fact = _star_and_fact(spark, source_dir)
     return P.revenue_rollup(fact, star)
 
 
 def vendor_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and distinct products sold per vendor and year."""
     star, fact = _star_and_fact(spark, source_dir)
     return P.vendor_revenue(fact, star)
 
