@@ -41,18 +41,40 @@ def broadcast_if_bounded(df: DataFrame, *columns: str | Column,
     return F.broadcast(out) if is_bounded(df, max_rows) else out
 
 
+def date_span(df: DataFrame, date_col: str) -> tuple:
+    """(earliest, latest) value of a date column: two scalars reach the driver."""
+    row = df.agg(F.min(date_col), F.max(date_col)).first()
+    return row[0], row[1]
+
+
 def join_point_in_time(lines: DataFrame, versions: DataFrame, keys: list[str],
-                       date_col: str, valid_from: str = "dv_from",
-                       valid_until: str = "dv_until") -> DataFrame:
+                       date_col: str, span: tuple | None = None, broadcast: bool = False,
+                       valid_from: str = "dv_from", valid_until: str = "dv_until") -> DataFrame:
     """Join each line to the version of its member that was valid on the line's date.
 
-    An equi-join on the natural key plus an inclusive interval condition;
-    Spark plans it as a hash or sort-merge join on ``keys`` with the interval
-    as a residual filter, never as a Cartesian product.
+    Each version is spread over the calendar months it covers within ``span``
+    (the lines' earliest and latest date), and lines join on the natural key
+    and their month plus the inclusive interval.  A line therefore meets only
+    the versions of its own month, so a member with hundreds of versions never
+    pairs each of its lines with all of them.  ``broadcast`` ships the spread
+    versions to every executor (for a dimension whose size was checked).
     """
-    cond: Column = F.lit(True)
+    low, high = span if span is not None else date_span(lines, date_col)
+    if low is None:
+        return lines.join(versions, keys, "inner").limit(0)
+    low_lit, high_lit = F.lit(low).cast("date"), F.lit(high).cast("date")
+    first_month = F.trunc(F.greatest(F.col(valid_from), low_lit), "month")
+    last_month = F.trunc(F.least(F.col(valid_until), high_lit), "month")
+    spread = (versions.filter((F.col(valid_from) <= high_lit) & (F.col(valid_until) >= low_lit))
+              .withColumn("__version_month",
+                          F.explode(F.sequence(first_month, last_month,
+                                               F.expr("INTERVAL 1 MONTH")))))
+    if broadcast:
+        spread = F.broadcast(spread)
+    dated = lines.withColumn("__line_month", F.trunc(F.col(date_col), "month"))
+    cond: Column = dated["__line_month"] == spread["__version_month"]
     for key in keys:
-        cond = cond & (lines[key] == versions[key])
-    cond = cond & lines[date_col].between(versions[valid_from], versions[valid_until])
-    joined = lines.join(versions, cond, "inner")
-    return joined.drop(*[versions[key] for key in keys])
+        cond = cond & (dated[key] == spread[key])
+    cond = cond & dated[date_col].between(spread[valid_from], spread[valid_until])
+    joined = dated.join(spread, cond, "inner")
+    return joined.drop(*[spread[key] for key in keys], "__line_month", "__version_month")

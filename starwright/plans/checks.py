@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from ..operators.joins import broadcast_if_bounded
+from ..operators.joins import broadcast_if_bounded, is_bounded, join_point_in_time
 from ..sources import Source
 from ..sources.schemas import SOURCE_SCHEMAS
 from . import facts as R
@@ -300,8 +300,8 @@ def check_join_cardinality(source: Source, star: R.Star) -> DataFrame:
     store_n = star.store.groupBy("store_id").agg(F.count(F.lit(1)).alias("store_matches"))
     pairs = lines.select("product_id", "product_type", "calendar_date").distinct()
     versions = star.product.select("product_id", "product_type", "dv_from", "dv_until")
-    on_date = (pairs.join(versions, ["product_id", "product_type"], "inner")
-               .filter(F.col("calendar_date").between(F.col("dv_from"), F.col("dv_until")))
+    on_date = (join_point_in_time(pairs, versions, ["product_id", "product_type"],
+                                  "calendar_date", broadcast=is_bounded(star.product))
                .groupBy("product_id", "product_type", "calendar_date")
                .agg(F.count(F.lit(1)).alias("product_matches_on_date")))
     zero = F.lit(0).cast("long")

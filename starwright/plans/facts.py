@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from ..operators.joins import broadcast_if_bounded, join_point_in_time
+from ..operators.joins import broadcast_if_bounded, date_span, is_bounded, join_point_in_time
 from ..sources import Source
 from . import dimensions as D
 
@@ -166,7 +166,8 @@ def revenue_lines(source: Source) -> DataFrame:
 
 # ---------------------------------------------------------------- fact
 
-def resolved_headers(heads: DataFrame, star: Star, point_in_time: bool = False) -> DataFrame:
+def resolved_headers(heads: DataFrame, star: Star, point_in_time: bool = False,
+                     span: tuple | None = None) -> DataFrame:
     """Headers with customer, store and calendar keys; a header that misses any key drops out.
 
     With ``point_in_time`` the customer resolves to the version valid on the
@@ -177,10 +178,10 @@ def resolved_headers(heads: DataFrame, star: Star, point_in_time: bool = False)
              .filter(F.col("calendar_key").isNotNull())
              .join(stores, heads["storeid"] == stores["store_id"], "inner"))
     if point_in_time:
-        versions = broadcast_if_bounded(star.customer, "customer_id", "cust_key", "dv_from",
-                                        "dv_until")
+        versions = star.customer.select("customer_id", "cust_key", "dv_from", "dv_until")
         keyed = join_point_in_time(keyed.withColumnRenamed("customerid", "customer_id"),
-                                   versions, ["customer_id"], "tdate")
+                                   versions, ["customer_id"], "tdate", span,
+                                   broadcast=is_bounded(star.customer))
     else:
         customers = broadcast_if_bounded(star.current_customer, "customer_id", "cust_key")
         keyed = keyed.join(customers, keyed["customerid"] == customers["customer_id"], "inner")
@@ -190,13 +191,16 @@ def resolved_headers(heads: DataFrame, star: Star, point_in_time: bool = False)
 def keyed_lines(lines: DataFrame, heads: DataFrame, star: Star,
                 point_in_time: bool = False) -> DataFrame:
     """Lines joined to resolved headers and to their product of the right type, with amounts."""
-    joined = lines.join(resolved_headers(heads, star, point_in_time), ["kind", "tid"], "inner")
+    span = date_span(heads, "tdate") if point_in_time else None
+    joined = lines.join(resolved_headers(heads, star, point_in_time, span), ["kind", "tid"],
+                        "inner")
     price_cols = ["sales_product_price", "rental_product_price_daily",
                   "rental_product_price_weekly"]
     if point_in_time:
-        versions = broadcast_if_bounded(star.product, "product_id", "product_type", "product_key",
-                                        "dv_from", "dv_until", *price_cols)
-        priced = join_point_in_time(joined, versions, ["product_id", "product_type"], "tdate")
+        versions = star.product.select("product_id", "product_type", "product_key", "dv_from",
+                                       "dv_until", *price_cols)
+        priced = join_point_in_time(joined, versions, ["product_id", "product_type"], "tdate",
+                                    span, broadcast=is_bounded(star.product))
     else:
         products = broadcast_if_bounded(star.current_product, "product_id", "product_type",
                                         "product_key", *price_cols)
