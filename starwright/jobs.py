@@ -349,12 +349,13 @@ def scd2_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.upsert_dimension(wh, "dim_customer", dim, run_at, member=["customer_id"])
 
 
-def history_star(source: Source) -> R.Star:
-    """The star with versioned customer and product dimensions."""
-    star = R.build_star(source)
-    return R.Star(customer=H.scd2_customers_history(source, star.customer), store=star.store,
-                  product=H.scd2_products_history(source, star.product), category=star.category,
-                  calendar=star.calendar)
+def history_star(source: Source, star: R.Star | None = None) -> R.Star:
+    """The star with versioned customer and product dimensions (persisted: joined often)."""
+    star = star or R.build_star(source)
+    return R.Star(customer=H.scd2_customers_history(source, star.customer).persist(),
+                  store=star.store,
+                  product=H.scd2_products_history(source, star.product).persist(),
+                  category=star.category, calendar=star.calendar)
 
 
 def fact_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -373,9 +374,7 @@ def check_fact_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact amounts that differ from those recomputed with the valid product version."""
     source = _source(spark, source_dir)
     star = R.build_star(source)
-    versioned = R.Star(customer=H.scd2_customers_history(source, star.customer), store=star.store,
-                       product=H.scd2_products_history(source, star.product),
-                       category=star.category, calendar=star.calendar)
+    versioned = history_star(source, star)
     return K.check_fact_amounts(R.revenue_fact(source, star), star.product,
                                 R.revenue_fact(source, versioned, point_in_time=True),
                                 versioned.product)

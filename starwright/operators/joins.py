@@ -52,29 +52,50 @@ def join_point_in_time(lines: DataFrame, versions: DataFrame, keys: list[str],
                        valid_from: str = "dv_from", valid_until: str = "dv_until") -> DataFrame:
     """Join each line to the version of its member that was valid on the line's date.
 
-    Each version is spread over the calendar months it covers within ``span``
-    (the lines' earliest and latest date), and lines join on the natural key
-    and their month plus the inclusive interval.  A line therefore meets only
-    the versions of its own month, so a member with hundreds of versions never
-    pairs each of its lines with all of them.  ``broadcast`` ships the spread
-    versions to every executor (for a dimension whose size was checked).
+    Members with one version join on their natural key alone.  The versions of
+    members with several are spread over the calendar months they cover
+    within ``span`` (the lines' earliest and latest date), and their lines
+    join on key and month; the inclusive interval is the residual condition
+    either way.  A line therefore meets at most its own month's versions, so a
+    member with hundreds of versions never pairs each of its lines with all of
+    them, while the many unchanged members cost one row each.  ``broadcast``
+    ships the versions to every executor (for a dimension whose size was
+    checked); the set of changed members is broadcast when its own size is.
     """
     low, high = span if span is not None else date_span(lines, date_col)
     if low is None:
         return lines.join(versions, keys, "inner").limit(0)
     low_lit, high_lit = F.lit(low).cast("date"), F.lit(high).cast("date")
+    # Bucket of members with a single version; no month bucket can equal it.
+    unchanged = F.lit("0001-01-01").cast("date")
+    changed = (versions.groupBy(*keys).agg(F.count(F.lit(1)).alias("__versions"))
+               .filter(F.col("__versions") > 1).select(*keys, F.lit(True).alias("__changed")))
     first_month = F.trunc(F.greatest(F.col(valid_from), low_lit), "month")
     last_month = F.trunc(F.least(F.col(valid_until), high_lit), "month")
-    spread = (versions.filter((F.col(valid_from) <= high_lit) & (F.col(valid_until) >= low_lit))
-              .withColumn("__version_month",
-                          F.explode(F.sequence(first_month, last_month,
-                                               F.expr("INTERVAL 1 MONTH")))))
+    months = F.when(F.col(valid_from) > high_lit, F.array().cast("array<date>")).when(
+        F.col(valid_until) < low_lit, F.array().cast("array<date>")).otherwise(
+        F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH")))
+    spread = (versions.join(changed, keys, "left")
+              .withColumn("__version_bucket", F.explode(
+                  F.when(F.col("__changed"), months).otherwise(F.array(unchanged))))
+              .drop("__changed")
+              .withColumnsRenamed({k: f"__version_{k}" for k in keys}))
     if broadcast:
         spread = F.broadcast(spread)
-    dated = lines.withColumn("__line_month", F.trunc(F.col(date_col), "month"))
-    cond: Column = dated["__line_month"] == spread["__version_month"]
+    flags = changed.withColumnsRenamed({k: f"__flag_{k}" for k in keys})
+    if broadcast:
+        flags = broadcast_if_bounded(flags)
+    flag_cond: Column = F.lit(True)
+    for key in keys:
+        flag_cond = flag_cond & (F.col(key) == F.col(f"__flag_{key}"))
+    dated = (lines.join(flags, flag_cond, "left")
+             .withColumn("__line_bucket",
+                         F.when(F.col("__changed"), F.trunc(F.col(date_col), "month"))
+                         .otherwise(unchanged))
+             .drop("__changed", *[f"__flag_{k}" for k in keys]))
+    cond: Column = F.col("__line_bucket") == F.col("__version_bucket")
     for key in keys:
-        cond = cond & (dated[key] == spread[key])
-    cond = cond & dated[date_col].between(spread[valid_from], spread[valid_until])
+        cond = cond & (F.col(key) == F.col(f"__version_{key}"))
+    cond = cond & F.col(date_col).between(F.col(valid_from), F.col(valid_until))
     joined = dated.join(spread, cond, "inner")
-    return joined.drop(*[spread[key] for key in keys], "__line_month", "__version_month")
+    return joined.drop(*[f"__version_{k}" for k in keys], "__line_bucket", "__version_bucket")
