@@ -12,6 +12,8 @@ idempotent reads only those partitions of the fact, not all of history.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -174,22 +176,39 @@ def initial_load(source: Source, wh: Warehouse, extraction_ts: dt.datetime | Non
     extraction_ts = extraction_ts or latest_row_time(source)
     src = source_as_of(source, extraction_ts)
     star = R.build_star(src)
-    for name, df in [("dim_customer", star.customer), ("dim_store", star.store),
-                     ("dim_product", star.product), ("dim_category", star.category),
-                     ("dim_calendar", star.calendar)]:
+
+    def publish_dimension(name: str, df: DataFrame) -> None:
         key, columns = DIMENSIONS[name]
         K.require_empty(K.check_primary_key(df, [key]), f"{name} primary key")
         run = wh.stage(name, df.select(*columns), extraction_ts)
         wh.replace(WAREHOUSE, name, wh.read(STAGING, name).filter(F.col("run_id") == run)
                    .select(*columns))
         wh.acknowledge(name, [run])
+
+    in_parallel(*[lambda n=name, d=df: publish_dimension(n, d)
+                  for name, df in [("dim_customer", star.customer), ("dim_store", star.store),
+                                   ("dim_product", star.product),
+                                   ("dim_category", star.category),
+                                   ("dim_calendar", star.calendar)]])
     stage_fact_rows(wh, R.revenue_fact(src, warehouse_star(wh)), extraction_ts)
     publish_unloaded(wh)
-    publish_marts(wh)
-    wh.replace(STAGING, "quarantine_lines", K.quarantine_lines(src, warehouse_star(wh)))
+    in_parallel(lambda: publish_marts(wh),
+                lambda: wh.replace(STAGING, "quarantine_lines",
+                                   K.quarantine_lines(src, warehouse_star(wh))))
     return staged_fact(wh)
 
 
+def in_parallel(*steps: Callable[[], object]) -> None:
+    """Run independent steps as concurrent Spark jobs; the first failure is raised.
+
+    Each step is its own set of small jobs; submitting them together lets the
+    scheduler fill the cluster instead of idling between them.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 # ------------------------------------------------------------ daily and late loads
 
 def extraction_cutoff(wh: Warehouse) -> dt.date | None:
