@@ -603,3 +603,78 @@ SELECT c.change_id, c.entity, c.member_id, c.attribute, c.new_value, c.changed_a
             ELSE 'unknown_reference' END AS reason
 FROM changes c LEFT JOIN attrs a ON c.entity = a.entity AND c.attribute = a.attribute
 WHERE c.change_id NOT IN (SELECT change_id FROM valid_changes)"""
+
+# ------------------------------------------------------------ single Type 2 runs
+
+_RUN_DAY = "run_day AS (SELECT max(changed_at)::DATE AS day FROM member_changes)"
+
+SCD2_CUSTOMERS_SQL = VALID_CHANGES_CTES + f""",
+{_RUN_DAY},
+dim AS (
+  SELECT row_number() OVER (ORDER BY customerid) AS cust_key, customerid AS customer_id,
+         customername AS customer_name, customerzip AS customer_zip FROM customers),
+state AS (
+  SELECT c.customerid AS customer_id,
+         CASE WHEN n.member_id IS NOT NULL THEN n.value ELSE c.customername END AS customer_name,
+         CASE WHEN z.member_id IS NOT NULL THEN z.value ELSE c.customerzip END AS customer_zip
+  FROM customers c
+  LEFT JOIN winners n ON n.entity = 'customer' AND n.member_id = c.customerid
+    AND n.attribute = 'customername'
+  LEFT JOIN winners z ON z.entity = 'customer' AND z.member_id = c.customerid
+    AND z.attribute = 'customerzip'),
+changed AS (
+  SELECT s.* FROM state s JOIN dim d ON d.customer_id = s.customer_id
+  WHERE s.customer_name IS DISTINCT FROM d.customer_name
+     OR s.customer_zip IS DISTINCT FROM d.customer_zip)
+SELECT d.cust_key, d.customer_id, d.customer_name, d.customer_zip, DATE '2013-01-01' AS dv_from,
+       CASE WHEN c.customer_id IS NULL THEN DATE '2040-01-01'
+            ELSE (SELECT day FROM run_day) - 1 END AS dv_until,
+       CASE WHEN c.customer_id IS NULL THEN 'C' ELSE 'N' END AS current_status
+FROM dim d LEFT JOIN changed c ON c.customer_id = d.customer_id
+UNION ALL
+SELECT (SELECT max(cust_key) FROM dim) + row_number() OVER (ORDER BY customer_id),
+       customer_id, customer_name, customer_zip, (SELECT day FROM run_day), DATE '2040-01-01', 'C'
+FROM changed"""
+
+SCD2_PRODUCTS_SQL = (VALID_CHANGES_CTES + ",\n" + _RUN_DAY + ",\n"
+                     + STAR_CTES.replace("WITH\n", "", 1).strip() + """,
+state AS (
+  SELECT p.productid AS product_id,
+         CASE WHEN n.member_id IS NOT NULL THEN n.value ELSE p.productname END AS product_name,
+         CASE WHEN pr.member_id IS NOT NULL THEN pr.value::DECIMAL(7,2)
+              ELSE p.productprice END AS sales_product_price,
+         CASE WHEN v.member_id IS NOT NULL THEN v.value ELSE p.vendorid END AS vendor_id,
+         CASE WHEN c.member_id IS NOT NULL THEN c.value ELSE p.categoryid END AS category_id
+  FROM products p
+  LEFT JOIN winners n ON n.entity = 'product' AND n.member_id = p.productid
+    AND n.attribute = 'productname'
+  LEFT JOIN winners pr ON pr.entity = 'product' AND pr.member_id = p.productid
+    AND pr.attribute = 'productprice'
+  LEFT JOIN winners v ON v.entity = 'product' AND v.member_id = p.productid
+    AND v.attribute = 'vendorid'
+  LEFT JOIN winners c ON c.entity = 'product' AND c.member_id = p.productid
+    AND c.attribute = 'categoryid'),
+changed AS (
+  SELECT s.product_id, s.product_name, s.category_id, cat.categoryname AS category_name,
+         s.vendor_id, ven.vendorname AS vendor_name, s.sales_product_price
+  FROM state s
+  JOIN dim_product d ON d.product_id = s.product_id AND d.product_type = 'SalesProduct'
+  JOIN product_vendors ven ON ven.vendorid = s.vendor_id
+  JOIN product_categories cat ON cat.categoryid = s.category_id
+  WHERE s.product_name IS DISTINCT FROM d.product_name
+     OR s.sales_product_price IS DISTINCT FROM d.sales_product_price
+     OR s.vendor_id IS DISTINCT FROM d.vendor_id)
+SELECT d.product_key, d.product_id, d.product_name, d.category_id, d.category_name, d.vendor_id,
+       d.vendor_name, d.product_type, d.sales_product_price, d.rental_product_price_daily,
+       d.rental_product_price_weekly, DATE '2013-01-01' AS dv_from,
+       CASE WHEN c.product_id IS NULL THEN DATE '2040-01-01'
+            ELSE (SELECT day FROM run_day) - 1 END AS dv_until,
+       CASE WHEN c.product_id IS NULL THEN 'C' ELSE 'N' END AS current_status
+FROM dim_product d
+LEFT JOIN changed c ON c.product_id = d.product_id AND d.product_type = 'SalesProduct'
+UNION ALL
+SELECT (SELECT max(product_key) FROM dim_product) + row_number() OVER (ORDER BY product_id),
+       product_id, product_name, category_id, category_name, vendor_id, vendor_name,
+       'SalesProduct', sales_product_price, NULL::DECIMAL(7,2), NULL::DECIMAL(7,2),
+       (SELECT day FROM run_day), DATE '2040-01-01', 'C'
+FROM changed""")

@@ -82,3 +82,9 @@ MORE_CASES = {
 def test_more_match_duckdb(spark, duck_small, name):
     df = getattr(jobs, name)(spark, SMALL)
     assert_same_rows(df, duck_small, MORE_CASES[name])
+
+
+@pytest.mark.parametrize("name", ["scd2_customers", "scd2_products"])
+def test_single_type2_runs_match_duckdb(spark, duck_small, name):
+    sql = {"scd2_customers": Q.SCD2_CUSTOMERS_SQL, "scd2_products": Q.SCD2_PRODUCTS_SQL}[name]
+    assert_same_rows(getattr(jobs, name)(spark, SMALL), duck_small, sql)
