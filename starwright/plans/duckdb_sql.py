@@ -678,3 +678,187 @@ SELECT (SELECT max(product_key) FROM dim_product) + row_number() OVER (ORDER BY
        'SalesProduct', sales_product_price, NULL::DECIMAL(7,2), NULL::DECIMAL(7,2),
        (SELECT day FROM run_day), DATE '2040-01-01', 'C'
 FROM changed""")
+
+# ------------------------------------------------------------ Type 2 history, replayed per day
+
+
+def _history_sql(entity: str, table: str, id_col: str, attrs: list[str], stored: str,
+                 tracked: list[str], dim: str, key: str, member_cols: str,
+                 new_cols: str) -> str:
+    """CTEs ``{entity}_history``: the dimension after one Type 2 run per change day.
+
+    ``stored`` selects the member's stored attributes (named as the feed names
+    them) from ``{table}``; ``tracked`` are pairs compared null-safely.
+    """
+    per_attr = ",\n".join(
+        f"    max(CASE WHEN attribute = '{a}' THEN {{'v': value}} END) AS {a}" for a in attrs)
+    filled = ",\n".join(
+        f"    last_value({a} IGNORE NULLS) OVER (PARTITION BY member_id ORDER BY day) AS {a}"
+        for a in attrs)
+    state = ",\n".join(
+        f"    CASE WHEN f.{a} IS NOT NULL THEN f.{a}.v ELSE s.{a} END AS {a}" for a in attrs)
+    first_diff = " OR ".join(f"st.{t} IS DISTINCT FROM b.{t}" for t in tracked)
+    prev_diff = " OR ".join(f"st.{t} IS DISTINCT FROM lag(st.{t}) OVER m" for t in tracked)
+    return f""",
+{entity}_last AS (
+  SELECT member_id, attribute, changed_at::DATE AS day,
+         arg_max(value, (changed_at, change_id)) AS value
+  FROM valid_changes WHERE entity = '{entity}' GROUP BY ALL),
+{entity}_days AS (
+  SELECT member_id, day,
+{per_attr}
+  FROM {entity}_last GROUP BY member_id, day),
+{entity}_filled AS (
+  SELECT member_id, day,
+{filled}
+  FROM {entity}_days),
+{entity}_state AS (
+  SELECT f.member_id, f.day,
+{state}
+  FROM {entity}_filled f JOIN (SELECT {stored} FROM {table}) s ON s.member_id = f.member_id),
+{entity}_named AS ({member_cols}),
+{entity}_opens AS (
+  SELECT st.* FROM (
+    SELECT st.*, CASE WHEN row_number() OVER m = 1 THEN ({first_diff})
+                      ELSE ({prev_diff}) END AS opens
+    FROM {entity}_named st JOIN {dim} b ON b.{id_col} = st.{id_col}
+    WINDOW m AS (PARTITION BY st.{id_col} ORDER BY st.day)) st
+  WHERE opens),
+{entity}_new AS (
+  SELECT (SELECT max({key}) FROM {dim_all(dim)}) + row_number() OVER (ORDER BY day, {id_col})
+           AS {key}, {new_cols},
+         day AS dv_from,
+         coalesce(lead(day) OVER (PARTITION BY {id_col} ORDER BY day) - 1,
+                  DATE '2040-01-01') AS dv_until,
+         CASE WHEN lead(day) OVER (PARTITION BY {id_col} ORDER BY day) IS NULL
+              THEN 'C' ELSE 'N' END AS current_status
+  FROM {entity}_opens),
+{entity}_first_open AS (SELECT {id_col}, min(day) AS day FROM {entity}_opens GROUP BY ALL)"""
+
+
+def dim_all(dim: str) -> str:
+    return "dim_product" if dim == "dim_sales_product" else dim
+
+
+_CUSTOMER_HISTORY = _history_sql(
+    "customer", "customers", "customer_id", ["customername", "customerzip"],
+    "customerid AS member_id, customername, customerzip",
+    ["customer_name", "customer_zip"], "dim_customer", "cust_key",
+    "SELECT member_id AS customer_id, day, customername AS customer_name, "
+    "customerzip AS customer_zip FROM customer_state",
+    "customer_id, customer_name, customer_zip")
+
+_PRODUCT_HISTORY = _history_sql(
+    "product", "products", "product_id",
+    ["productname", "productprice", "vendorid", "categoryid"],
+    "productid AS member_id, productname, productprice::VARCHAR AS productprice, vendorid, "
+    "categoryid",
+    ["product_name", "sales_product_price", "vendor_id"], "dim_sales_product", "product_key",
+    "SELECT s.member_id AS product_id, s.day, s.productname AS product_name, "
+    "s.categoryid AS category_id, c.categoryname AS category_name, s.vendorid AS vendor_id, "
+    "v.vendorname AS vendor_name, s.productprice::DECIMAL(7,2) AS sales_product_price "
+    "FROM product_state s JOIN product_vendors v ON v.vendorid = s.vendorid "
+    "JOIN product_categories c ON c.categoryid = s.categoryid",
+    "product_id, product_name, category_id, category_name, vendor_id, vendor_name, "
+    "'SalesProduct' AS product_type, sales_product_price, "
+    "NULL::DECIMAL(7,2) AS rental_product_price_daily, "
+    "NULL::DECIMAL(7,2) AS rental_product_price_weekly")
+
+#: The star, the validated feed and both histories as common table expressions.
+HISTORY_CTES = (VALID_CHANGES_CTES + ",\n" + STAR_CTES.replace("WITH\n", "", 1).strip() + """,
+dim_sales_product AS (SELECT * FROM dim_product WHERE product_type = 'SalesProduct')"""
+                + _CUSTOMER_HISTORY + _PRODUCT_HISTORY + """,
+customer_history AS (
+  SELECT d.cust_key, d.customer_id, d.customer_name, d.customer_zip,
+         DATE '2013-01-01' AS dv_from,
+         CASE WHEN o.day IS NULL THEN DATE '2040-01-01' ELSE o.day - 1 END AS dv_until,
+         CASE WHEN o.day IS NULL THEN 'C' ELSE 'N' END AS current_status
+  FROM dim_customer d LEFT JOIN customer_first_open o ON o.customer_id = d.customer_id
+  UNION ALL SELECT * FROM customer_new),
+product_history AS (
+  SELECT d.product_key, d.product_id, d.product_name, d.category_id, d.category_name,
+         d.vendor_id, d.vendor_name, d.product_type, d.sales_product_price,
+         d.rental_product_price_daily, d.rental_product_price_weekly,
+         DATE '2013-01-01' AS dv_from,
+         CASE WHEN o.day IS NULL THEN DATE '2040-01-01' ELSE o.day - 1 END AS dv_until,
+         CASE WHEN o.day IS NULL THEN 'C' ELSE 'N' END AS current_status
+  FROM dim_product d LEFT JOIN product_first_open o
+    ON o.product_id = d.product_id AND d.product_type = 'SalesProduct'
+  UNION ALL SELECT * FROM product_new)""")
+
+SCD2_CUSTOMERS_HISTORY_SQL = HISTORY_CTES + "\nSELECT * FROM customer_history"
+
+SCD2_PRODUCTS_HISTORY_SQL = HISTORY_CTES + "\nSELECT * FROM product_history"
+
+STREAM_PRODUCT_HISTORY_SQL = SCD2_PRODUCTS_HISTORY_SQL
+
+PRODUCTS_AS_OF_SQL = HISTORY_CTES + """
+SELECT * FROM product_history WHERE dv_from <= DATE '2024-01-01' AND DATE '2024-01-01' <= dv_until"""
+
+_PIT_FACT = f""",
+pit_keyed AS (
+  SELECT l.tid, l.revenue_type, p.product_key, c.cust_key, s.store_key,
+         (datediff('day', {_START}, h.tdate) + 1)::INTEGER AS calendar_key,
+         l.quantity * CASE l.revenue_type WHEN 'sales' THEN p.sales_product_price
+                                          WHEN 'rentals, daily' THEN p.rental_product_price_daily
+                                          ELSE p.rental_product_price_weekly END AS amount
+  FROM fact_lines l
+  JOIN fact_heads h ON l.kind = h.kind AND l.tid = h.tid
+  JOIN customer_history c ON h.customerid = c.customer_id
+    AND h.tdate BETWEEN c.dv_from AND c.dv_until
+  JOIN dim_store s ON h.storeid = s.store_id
+  JOIN product_history p ON l.product_id = p.product_id AND l.product_type = p.product_type
+    AND h.tdate BETWEEN p.dv_from AND p.dv_until
+  WHERE h.tdate >= {_START} AND h.tdate < {_START} + {CALENDAR_DAYS}),
+pit_grouped AS (
+  SELECT tid AS transaction_id, revenue_type, product_key, cust_key, store_key, calendar_key,
+         sum(amount) AS rev_amount
+  FROM pit_keyed WHERE amount IS NOT NULL GROUP BY ALL),
+pit_fact AS (
+  SELECT transaction_id, revenue_type, product_key, cust_key, store_key, calendar_key,
+         TRY_CAST(rev_amount AS DECIMAL(9,2)) AS rev_amount
+  FROM pit_grouped WHERE abs(rev_amount) < 10000000)"""
+
+FACT_POINT_IN_TIME_SQL = HISTORY_CTES + _PIT_FACT + "\nSELECT * FROM pit_fact"
+
+CHECK_FACT_AMOUNTS_SQL = HISTORY_CTES + _PIT_FACT + """,
+a AS (SELECT f.transaction_id, f.revenue_type, p.product_id, f.rev_amount
+      FROM revenue_fact f JOIN dim_product p ON f.product_key = p.product_key),
+b AS (SELECT f.transaction_id, f.revenue_type, p.product_id, f.rev_amount
+      FROM pit_fact f JOIN product_history p ON f.product_key = p.product_key)
+SELECT coalesce(a.transaction_id, b.transaction_id) AS transaction_id,
+       coalesce(a.revenue_type, b.revenue_type) AS revenue_type,
+       coalesce(a.product_id, b.product_id) AS product_id,
+       a.rev_amount AS fact_amount, b.rev_amount AS expected_amount,
+       (a.rev_amount - b.rev_amount)::DECIMAL(10,2) AS difference
+FROM a FULL OUTER JOIN b ON a.transaction_id = b.transaction_id
+  AND a.revenue_type = b.revenue_type AND a.product_id = b.product_id
+WHERE a.rev_amount IS DISTINCT FROM b.rev_amount"""
+
+CHECK_JOIN_CARDINALITY_SQL = HISTORY_CTES + f""",
+lines AS (
+  SELECT l.tid, 'sales' AS revenue_type, 'SalesProduct' AS product_type, l.productid AS product_id,
+         h.customerid AS customer_id, h.storeid AS store_id, h.tdate AS calendar_date
+  FROM (SELECT DISTINCT * FROM sold_lines) l JOIN sales_transactions h ON l.tid = h.tid
+  JOIN products p ON l.productid = p.productid
+  UNION ALL
+  SELECT l.tid, CASE l.rentaltype WHEN 'D' THEN 'rentals, daily' ELSE 'rentals, weekly' END,
+         'RentalProduct', l.productid, h.customerid, h.storeid, h.tdate
+  FROM (SELECT DISTINCT * FROM rented_lines) l JOIN rental_transactions h ON l.tid = h.tid
+  JOIN rental_products p ON l.productid = p.productid WHERE l.rentaltype IN ('D', 'W')),
+counted AS (
+  SELECT l.tid, l.revenue_type, l.product_id,
+         (SELECT count(*) FROM customer_history c WHERE c.customer_id = l.customer_id)
+           AS customer_matches,
+         (SELECT count(*) FROM product_history p WHERE p.product_id = l.product_id
+            AND p.product_type = l.product_type) AS product_matches,
+         (SELECT count(*) FROM product_history p WHERE p.product_id = l.product_id
+            AND p.product_type = l.product_type
+            AND l.calendar_date BETWEEN p.dv_from AND p.dv_until) AS product_matches_on_date,
+         (SELECT count(*) FROM dim_store s WHERE s.store_id = l.store_id) AS store_matches,
+         CASE WHEN l.calendar_date >= {_START} AND l.calendar_date < {_START} + {CALENDAR_DAYS}
+              THEN 1 ELSE 0 END::BIGINT AS calendar_matches
+  FROM lines l)
+SELECT * FROM counted
+WHERE customer_matches <> 1 OR product_matches <> 1 OR store_matches <> 1
+   OR calendar_matches <> 1"""

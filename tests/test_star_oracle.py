@@ -88,3 +88,21 @@ def test_more_match_duckdb(spark, duck_small, name):
 def test_single_type2_runs_match_duckdb(spark, duck_small, name):
     sql = {"scd2_customers": Q.SCD2_CUSTOMERS_SQL, "scd2_products": Q.SCD2_PRODUCTS_SQL}[name]
     assert_same_rows(getattr(jobs, name)(spark, SMALL), duck_small, sql)
+
+
+@pytest.mark.parametrize("name", ["scd2_customers_history", "scd2_products_history",
+                                  "products_as_of"])
+def test_history_matches_duckdb(spark, duck_small, name):
+    sql = {"scd2_customers_history": Q.SCD2_CUSTOMERS_HISTORY_SQL,
+           "scd2_products_history": Q.SCD2_PRODUCTS_HISTORY_SQL,
+           "products_as_of": Q.PRODUCTS_AS_OF_SQL}[name]
+    assert_same_rows(getattr(jobs, name)(spark, SMALL), duck_small, sql)
+
+
+@pytest.mark.parametrize("name", ["fact_point_in_time", "check_fact_amounts",
+                                  "check_join_cardinality"])
+def test_point_in_time_matches_duckdb(spark, duck_small, name):
+    sql = {"fact_point_in_time": Q.FACT_POINT_IN_TIME_SQL,
+           "check_fact_amounts": Q.CHECK_FACT_AMOUNTS_SQL,
+           "check_join_cardinality": Q.CHECK_JOIN_CARDINALITY_SQL}[name]
+    assert_same_rows(getattr(jobs, name)(spark, SMALL), duck_small, sql)
