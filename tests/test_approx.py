@@ -58,3 +58,16 @@ def test_heavy_hitters_bounds(spark):
         for pid, est in got.items():
             assert exact[pid] >= 0.005 * n
             assert est <= exact[pid] and exact[pid] - est <= 0.005 * n
+
+
+def test_distinct_customers_within_error(spark):
+    star, fact = jobs._star_and_fact(spark, SMALL)
+    approx = A.approx_distinct_customers_monthly(fact, star)
+    exact = (jobs.P.with_month(jobs.P.with_store(fact, star, "store_id"))
+             .groupBy("store_id", "calendar_year", "calendar_month")
+             .agg(F.count_distinct("cust_key").alias("exact")))
+    both = approx.join(exact, ["store_id", "calendar_year", "calendar_month"], "full_outer")
+    assert both.filter(F.col("approx_customers").isNull() | F.col("exact").isNull()).count() == 0
+    err = F.abs(F.col("approx_customers") - F.col("exact")) / F.col("exact")
+    assert both.filter(err > 0.15).count() == 0
+    assert both.filter(err <= 0.05).count() >= 0.95 * both.count()
