@@ -1,7 +1,9 @@
 """Approximate answers for dashboards over the whole fact.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) and
-quantiles its Greenwald-Khanna sketch (``percentile_approx``): both are
+Distinct counts use Spark's DataSketches HLL aggregate (``hll_sketch_agg``):
+a small group keeps its hashed members in a coupon list, so it is counted
+without register collisions, and a large one switches to HLL registers.
+Quantiles use the Greenwald-Khanna sketch (``percentile_approx``).  All are
 mergeable partial aggregates, so only fixed-size sketches cross the shuffle.
 Heavy hitters use a Misra-Gries summary per partition; the summaries (at most
 ``counters`` entries each) are summed, which never overestimates a count and
@@ -19,25 +21,30 @@ from pyspark.sql import functions as F
 from .facts import Star
 from .reports import with_month, with_product, with_store
 
-#: Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+#: log2 of the HLL sketch's register count: relative error about 1.04 / 2**(14 / 2).
+HLL_LG_K = 14
 #: Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 #: Counters kept per partition by the heavy-hitter summary.
 HEAVY_HITTER_COUNTERS = 1_000
 
 
+def distinct_estimate(col: str) -> F.Column:
+    """Estimated number of distinct values of ``col`` in a group, as a whole number."""
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))).cast("long")
+
+
 def approx_store_day_transactions(fact: DataFrame) -> DataFrame:
     """Estimated distinct transactions per store and day (keys exact)."""
     return fact.groupBy("store_key", "calendar_key").agg(
-        F.approx_count_distinct("transaction_id", DISTINCT_RSD).alias("approx_transactions"))
+        distinct_estimate("transaction_id").alias("approx_transactions"))
 
 
 def approx_distinct_customers_monthly(fact: DataFrame, star: Star) -> DataFrame:
     """Estimated distinct customers per store and month."""
     return (with_month(with_store(fact, star, "store_id"))
             .groupBy("store_id", "calendar_year", "calendar_month")
-            .agg(F.approx_count_distinct("cust_key", DISTINCT_RSD).alias("approx_customers")))
+            .agg(distinct_estimate("cust_key").alias("approx_customers")))
 
 
 def approx_line_revenue_quantiles(fact: DataFrame, star: Star) -> DataFrame:
