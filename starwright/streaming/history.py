@@ -1,7 +1,7 @@
 """The Type 2 product dimension maintained from the change feed read as a stream.
 
-Each micro-batch appends its changes (one immutable partition per batch, so
-a replay after a stop rewrites the same partition) and rebuilds the history
+Each micro-batch appends its changes (one recorded attempt per batch, so a
+replay after a stop never counts a change twice) and rebuilds the history
 from every change received so far with the closed-form replay, then writes
 the dimension as an upsert on ``product_key``.  A change delivered twice, even
 days later, collapses on its ``change_id`` and changes nothing.
@@ -17,6 +17,8 @@ from ..plans import history as H
 from ..sources import Source
 from .transactions import _read_versions, _write_batch, latest_versions, read_stream
 
+CHANGE_SCHEMA = ("change_id bigint, entity string, member_id string, attribute string, "
+                 "new_value string, changed_at timestamp")
 PRODUCT_SCHEMA = ("product_key bigint, product_id string, product_name string, "
                   "category_id string, category_name string, vendor_id string, "
                   "vendor_name string, product_type string, sales_product_price decimal(7,2), "
@@ -32,8 +34,8 @@ def run_product_history_stream(spark: SparkSession, folder: str, source: Source,
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{root}/changes", batch_id)
-        received = spark.read.parquet(f"{root}/changes").filter(
-            F.col("batch_id") <= batch_id).drop("batch_id")
+        received = (_read_versions(spark, f"{root}/changes", CHANGE_SCHEMA)
+                    .filter(F.col("batch_id") <= batch_id).drop("batch_id"))
         history = H.scd2_products_history(source.with_tables(member_changes=received), start)
         current = current_dimension(spark, root)
         changed = history.join(current, D.PRODUCT_COLUMNS, "left_anti")
