@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .facts import Star
@@ -90,10 +90,11 @@ def approx_top_products(sold_lines: DataFrame, share: float = 0.01,
         _misra_gries(counters), "product_id string, count long, rows long")
     merged = summaries.groupBy("product_id").agg(F.sum("count").alias("est_rows"),
                                                  F.sum("rows").alias("rows"))
-    # At most counters entries per partition: small, and read once more for the total.
-    merged = merged.cache()
-    n = merged.agg(F.sum("rows")).first()[0] or 0
-    threshold = (share - 1.0 / (counters + 1)) * n
-    return (merged.filter(F.col("product_id").isNotNull() & (F.col("est_rows") > 0)
-                          & (F.col("est_rows") >= F.lit(threshold)))
+    # The merged summaries hold at most ``counters`` rows per input partition,
+    # so totalling them in one window stays small and keeps the single pass.
+    n = F.sum("rows").over(Window.partitionBy())
+    threshold = (F.lit(share) - F.lit(1.0 / (counters + 1))) * n
+    return (merged.withColumn("__threshold", threshold)
+            .filter(F.col("product_id").isNotNull() & (F.col("est_rows") > 0)
+                    & (F.col("est_rows") >= F.col("__threshold")))
             .select("product_id", "est_rows"))
