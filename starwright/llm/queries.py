@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .near_copies import near_copies
 from .repeats import remove_repeats
 
 
@@ -18,6 +19,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies (three-word shingles, 85% in common) that each document belongs to."""
+    return near_copies(_table(spark, folder, "documents"), shingle=3, percent=85)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 13 words or more seen in an earlier one."""
     return remove_repeats(_table(spark, folder, "documents")).select(
