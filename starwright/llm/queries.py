@@ -8,11 +8,17 @@ to keep and easy to compare between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.session import scratch_path
+
+from .benchmark_overlap import find_overlap
 from .near_copies import near_copies
 from .repeats import remove_repeats
+from .token_files import ids_crc32, read_token_files, write_token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +34,27 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 13 words or more seen in an earlier one."""
     return remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in ten-word windows of benchmark items, and of which items."""
+    found = find_overlap(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    return found.select("doc_id", "n_words", hit.alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """The text of a tokenizer file; the folder defaults to the setting ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in the token files, read back from them."""
+    manifest = write_token_files(_table(spark, folder, "documents"), tokenizer_json(),
+                                 scratch_path(spark, "tokens"))
+    return read_token_files(manifest).select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"))

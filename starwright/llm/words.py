@@ -88,7 +88,7 @@ class _Powers:
         return self.tables
 
 
-_BYTE_POWERS, _WORD_POWERS = _Powers(_BASE), _Powers(_WORD_BASE)
+BYTE_POWERS, _WORD_POWERS = _Powers(_BASE), _Powers(_WORD_BASE)
 
 
 @dataclass(frozen=True)
@@ -142,7 +142,7 @@ def split_words(texts: pa.Array, rule: WordRule) -> Words:
     # Every text ends with a separator, so words never run over into the next.
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     start, end = edges[0::2], edges[1::2]
-    powers, inverse = _BYTE_POWERS.upto(len(data) + 1)
+    powers, inverse = BYTE_POWERS.upto(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(rule.value[data] * powers[:len(data)], out=total[1:])
     hashed = mix((total[end] - total[start]) * inverse[start])
