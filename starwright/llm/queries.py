@@ -18,7 +18,7 @@ from starwright.session import scratch_path
 from .benchmark_overlap import find_overlap
 from .near_copies import near_copies
 from .repeats import remove_repeats
-from .token_files import ids_crc32, read_token_files, write_token_files
+from .token_files import token_checksums, write_token_files
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,5 +56,4 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place, length and checksum in the token files, read back from them."""
     manifest = write_token_files(_table(spark, folder, "documents"), tokenizer_json(),
                                  scratch_path(spark, "tokens"))
-    return read_token_files(manifest).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"))
+    return token_checksums(manifest).withColumnRenamed("crc32", "ids_crc32")

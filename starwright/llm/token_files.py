@@ -17,6 +17,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from .components import stored
 from .words import BYTE_POWERS, SPACED, mix
@@ -34,9 +34,9 @@ from .words import BYTE_POWERS, SPACED, mix
 #: Bytes of text whose ids go to one file.
 FILE_BYTES = 32 << 20
 #: Token ids in a row group, about.
-GROUP_IDS = 1 << 20
-#: Encoded pieces that a worker remembers.
-KNOWN_PIECES = 400_000
+GROUP_IDS = 1 << 19
+#: Encoded pieces that a worker remembers, at some 50 bytes each.
+KNOWN_PIECES = 1_500_000
 
 _FILE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("part", pa.int32()),
                    ("ids", pa.list_(pa.int32()))])
@@ -80,16 +80,38 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     return files.join(offsets, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "ids")
 
 
-@F.arrow_udf(LongType())
-def ids_crc32(ids: pa.Array) -> pa.Array:
-    """CRC-32 of the ids as little-endian unsigned 32-bit integers."""
-    values, cuts = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.int64())
+def token_checksums(manifest: DataFrame) -> DataFrame:
+    """Read the files of a manifest back, one row group at a time.
+
+    Returns ``doc_id``, ``start`` (ids before it in all files), ``n_tokens``
+    and ``crc32`` (of the ids as little-endian unsigned 32-bit integers).
+    """
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, before in zip(batch["path"].to_pylist(), batch["start"].to_pylist()):
+                store, name = fs.FileSystem.from_uri(path)
+                with store.open_input_file(name) as file:
+                    reader = pq.ParquetFile(file)
+                    for group in range(reader.num_row_groups):
+                        yield _checked(reader.read_row_group(group, ["doc_id", "start", "ids"]), before)
+
+    files = max(1, manifest.count())
+    return manifest.select("path", "start").repartition(files).mapInArrow(
+        check, "doc_id long, start long, n_tokens long, crc32 long")
+
+
+def _checked(table: pa.Table, before: int) -> pa.RecordBatch:
+    ids = table["ids"].combine_chunks()
+    values, cuts = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
+    sums = [zlib.crc32(values[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+    return pa.record_batch([table["doc_id"].combine_chunks(), pa.array(table["start"].to_numpy() + before),
+                            pa.array(np.diff(cuts), pa.int64()), pa.array(sums, pa.int64())],
+                           ["doc_id", "start", "n_tokens", "crc32"])
 
 
 def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, folder: str, end_id: int,
            encoding: str) -> Iterator[pa.RecordBatch]:
-    encoder = PieceEncoder(tokenizer)
+    encoder = _encoder(tokenizer)
     part = TaskContext.get().partitionId()
     store, base = fs.FileSystem.from_uri(folder if re.match(r"\w+:", folder) else os.path.abspath(folder))
     store.create_dir(base, recursive=True)
@@ -115,6 +137,12 @@ def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, folder: str, end_i
                                "documents": [documents], "tokens": [tokens]})
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> PieceEncoder:
+    """One encoder per worker process: what a task has learned serves the next."""
+    return PieceEncoder(tokenizer)
+
+
 def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Documents for one row group each: about ``GROUP_IDS`` ids, at two to three bytes an id."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
@@ -128,12 +156,17 @@ class PieceEncoder:
     """Encodes texts piece by piece and remembers the pieces.
 
     Byte-level BPE splits a text before it merges, and never joins a white
-    space to the character before it.  So a text can be cut before each run of
-    white space; equal pieces then have equal ids, and each is encoded once.
-    Texts with white space outside ASCII, or with the text of a special token,
-    are encoded whole, and so are all texts if the tokenizer is of another kind.
+    space to the character before it, nor an ASCII letter to a digit, mark or
+    white space after it.  So a text can be cut there; equal pieces then have
+    equal ids, and each is encoded once.  Many pieces are encoded in one call,
+    with a special token between them.  Texts with white space outside ASCII,
+    or with the text of a special token, are encoded whole, and so are all
+    texts if the tokenizer is of another kind.
     """
 
+    _letters = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+    _breaks = (np.arange(256) < 128) & ~_letters
+
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
@@ -143,13 +176,17 @@ class PieceEncoder:
         before = self.tokenizer.pre_tokenizer
         split = (self.tokenizer.normalizer is None and type(before).__name__ == "ByteLevel"
                  and before.use_regex and not before.add_prefix_space)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        plain = [(i, t.content) for i, t in added.items() if not (t.lstrip or t.rstrip or t.single_word)]
+        split = split and bool(plain)
+        self.border, self.border_text = plain[0] if split else (-1, "")
+        special = [re.escape(t.content) for t in added.values()]
         self.whole = "|".join([r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]",
                                *special]) if split else ""
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known, self.row = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids, self.cuts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
@@ -174,7 +211,7 @@ class PieceEncoder:
         if not len(data):
             return np.zeros(len(texts), np.int64), np.empty(0, np.int32)
         inside = SPACED.inside[data]
-        begins = np.append(True, inside[:-1] & ~inside[1:])
+        begins = np.append(True, (inside[:-1] & ~inside[1:]) | (self._letters[data[:-1]] & self._breaks[data[1:]]))
         begins[offsets[:-1][np.diff(offsets) > 0]] = True
         cuts = np.append(np.flatnonzero(begins), len(data))
         powers, inverse = BYTE_POWERS.upto(len(data) + 1)
@@ -191,14 +228,21 @@ class PieceEncoder:
         """Where the ids of each piece are kept; unknown pieces are encoded first."""
         if len(self.known) > KNOWN_PIECES:
             self._forget()
-        names = distinct.tolist()
-        row = np.array([self.known.get(h, -1) for h in names])
-        new = np.flatnonzero(row < 0)
+        place = np.searchsorted(self.known, distinct)
+        near = np.minimum(place, max(len(self.known) - 1, 0))
+        old = self.known[near] == distinct if len(self.known) else np.zeros(len(distinct), bool)
+        row = np.where(old, self.row[near], -1) if len(self.known) else np.full(len(distinct), -1)
+        new = np.flatnonzero(~old)
         if len(new):
             raw = data.tobytes()
-            made = self._plain([raw[start[i]:end[i]].decode() for i in new])
+            pieces = [raw[a:b].decode() for a, b in zip(start[new].tolist(), end[new].tolist())]
+            joined = [self.border_text.join(pieces[k:k + 2000]) + self.border_text
+                      for k in range(0, len(pieces), 2000)]
+            made = np.concatenate([np.array(ids, np.int32) for ids in self._plain(joined)])
+            ends = np.flatnonzero(made == self.border)
             row[new] = len(self.known) + np.arange(len(new))
-            self.known.update((names[i], int(row[i])) for i in new)
-            self.ids = np.concatenate([self.ids, np.fromiter((t for x in made for t in x), np.int32)])
-            self.cuts = np.append(self.cuts, self.cuts[-1] + np.cumsum([len(x) for x in made]))
+            self.known = np.insert(self.known, place[new], distinct[new])
+            self.row = np.insert(self.row, place[new], row[new])
+            self.cuts = np.append(self.cuts, len(self.ids) + ends - np.arange(len(ends)))
+            self.ids = np.append(self.ids, np.delete(made, ends))
         return row

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from starwright.llm import token_files as module
 from starwright.llm.queries import tokenizer_json
-from starwright.llm.token_files import ids_crc32, read_token_files, write_token_files
+from starwright.llm.token_files import read_token_files, token_checksums, write_token_files
 
 from .odd_texts import made_up_texts
 
@@ -26,13 +26,14 @@ def test_round_trip(spark, tmp_path, monkeypatch, encoding):
     rows = made_up_texts(seed=2) + [(3000 + k, t) for k, t in enumerate(UNUSUAL)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, part string")
     manifest = write_token_files(docs, tokenizer_json(), str(tmp_path), encoding=encoding)
-    got = read_token_files(manifest).withColumn("crc", ids_crc32("ids")).orderBy("start").collect()
+    got = read_token_files(manifest).orderBy("start").collect()
+    checked = token_checksums(manifest).orderBy("start").collect()
     plain, start = Tokenizer.from_str(tokenizer_json()), 0
     assert len(got) == len(rows) and manifest.count() > 2
-    for row, (i, text) in zip(got, sorted(rows)):
+    for row, check, (i, text) in zip(got, checked, sorted(rows)):
         ids = plain.encode(text or "", add_special_tokens=False).ids + [0]
         assert (row.doc_id, row.start, row.ids) == (i, start, ids)
-        assert row.crc == zlib.crc32(np.array(ids, "<u4").tobytes())
+        assert tuple(check) == (i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     first = pq.ParquetFile(manifest.orderBy("part").first().path).metadata.row_group(0)
     used = {first.column(c).path_in_schema: first.column(c) for c in range(first.num_columns)}
@@ -42,4 +43,5 @@ def test_round_trip(spark, tmp_path, monkeypatch, encoding):
 
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert read_token_files(write_token_files(docs, tokenizer_json(), str(tmp_path))).count() == 0
+    manifest = write_token_files(docs, tokenizer_json(), str(tmp_path))
+    assert read_token_files(manifest).count() == token_checksums(manifest).count() == 0
