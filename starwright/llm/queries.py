@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from starwright.session import scratch_path
 
 from .benchmark_overlap import find_overlap
+from .components import stored
+from .curriculum import schedule_documents
 from .near_copies import near_copies
+from .quality import fit_rules, text_statistics
 from .repeats import remove_repeats
 from .token_files import token_checksums, write_token_files
 
@@ -57,3 +60,20 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     manifest = write_token_files(_table(spark, folder, "documents"), tokenizer_json(),
                                  scratch_path(spark, "tokens"))
     return token_checksums(manifest).withColumnRenamed("crc32", "ids_crc32")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, weighted 5, 2, 1 in turn."""
+    return schedule_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("due")).alias("taken"))
+
+
+def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """A quality score for every document, learnt from four fifths of the labels."""
+    measured = stored(_table(spark, folder, "documents")
+                      .select("doc_id", text_statistics("text").alias("statistics")), "statistics")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    labels = _table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    rules = fit_rules(measured.join(labels.filter(~held_out), "doc_id"))
+    return measured.select("doc_id", held_out.alias("held_out"), rules.score().alias("score")) \
+        .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
