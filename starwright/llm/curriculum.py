@@ -23,7 +23,7 @@ from .components import stored
 #: on average 5, 2 and 1.
 SCHEDULE = ((4.0, 6.0), (2.0, 2.0), (1.5, 0.5))
 #: Documents of one source that are queued up together, about.
-SLOT_ROWS = 50_000
+SLOT_ROWS = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 

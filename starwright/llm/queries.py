@@ -19,6 +19,7 @@ from .benchmark_overlap import find_overlap
 from .components import stored
 from .curriculum import schedule_documents
 from .near_copies import near_copies
+from .neighbours import nearest_neighbours
 from .quality import fit_rules, text_statistics
 from .repeats import remove_repeats
 from .token_files import token_checksums, write_token_files
@@ -77,3 +78,8 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
     rules = fit_rules(measured.join(labels.filter(~held_out), "doc_id"))
     return measured.select("doc_id", held_out.alias("held_out"), rules.score().alias("score")) \
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth embedding, among all others."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
