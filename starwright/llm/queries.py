@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from starwright.session import scratch_path
 
+from .archives import read_records, write_archives
 from .benchmark_overlap import find_overlap
 from .components import stored
 from .curriculum import schedule_documents
+from .line_templates import drop_recurring_lines
 from .near_copies import near_copies
 from .neighbours import nearest_neighbours
 from .quality import fit_rules, text_statistics
@@ -83,3 +85,15 @@ def quality_scores(spark: SparkSession, folder: str, threshold: float = 0.3) ->
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors found for every hundredth embedding, among all others."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record as read back from the archives it was written to."""
+    index = write_archives(_table(spark, folder, "pages"), scratch_path(spark, "archives"))
+    return read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without lines of templates seen in ten documents or more."""
+    return drop_recurring_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
