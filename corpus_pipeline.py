@@ -1,15 +1,76 @@
-"""From raw documents to token files: the corpus operators as stages of one job."""
+"""From raw documents to token files: the corpus operators as stages of one job.
+
+Each stage takes (spark, docs, sf_dir) and returns what the next one works on:
+whole documents, except for the last, which returns the token files' contents
+by document.  ``sf_dir`` holds the tables ``labels`` and ``benchmark``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starwright.llm.benchmark_overlap import find_overlap
+from starwright.llm.components import stored
+from starwright.llm.curriculum import schedule_documents, training_order
+from starwright.llm.near_copies import near_copies
+from starwright.llm.quality import fit_rules, text_statistics
+from starwright.llm.queries import tokenizer_json
+from starwright.llm.token_files import token_checksums, write_token_files
+from starwright.session import scratch_path
+
+#: Documents that score less are rejected.
+LEAST_QUALITY = 0.3
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Reject documents that the quality rules, learnt from all labels, score below ``LEAST_QUALITY``."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    measured = stored(docs.select("doc_id",
+                                  text_statistics("text").alias("statistics")), "statistics")
+    score = fit_rules(measured.join(labels, "doc_id")).score("statistics")
+    return docs.withColumn("statistics", text_statistics("text")).filter(score >= LEAST_QUALITY).drop("statistics")
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents without an id belong to no group and stay.
+    """
+    kept = near_copies(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    named = docs.filter("doc_id IS NOT NULL").join(stored(kept, "kept"), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    return named.dropDuplicates(["doc_id", "text"]).unionByName(docs.filter("doc_id IS NULL"))
+
+
+def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    hit = find_overlap(docs, benchmark).filter(F.size("hits") > 0).select(F.col("doc_id").alias("hit_id")).distinct()
+    return docs.join(stored(hit, "overlap"), F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Take each source's documents as often as its weight asks for, in training order."""
+    return training_order(schedule_documents(docs, carry=docs.columns)).select(*docs.columns)
+
+
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Write the token files and return each document's place, length and checksum in them."""
+    return token_checksums(write_token_files(docs, tokenizer_json(), scratch_path(spark, "tokens")))
+
 
-STAGES = []
+STAGES = [
+    ("quality classifier", keep_good),
+    ("near-copy removal", keep_one_of_each),
+    ("benchmark decontamination", remove_benchmark),
+    ("source mixing", mix_sources),
+    ("token files", write_tokens),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to the documents below ``sf_dir``."""
-    docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
-    return docs
+    """Apply every stage to the documents below ``sf_dir``, each to what the one before has written."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for _, stage in STAGES[:-1]:
+        docs = stored(stage(spark, docs, sf_dir), "stage")
+    return STAGES[-1][1](spark, docs, sf_dir)
