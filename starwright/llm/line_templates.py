@@ -13,10 +13,17 @@ gathered anywhere, and the outcome doesn't depend on the order of lines.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from .components import stored
+from .words import SPACED, mix, split_words, text_slices
 
 #: Leading words that lead to a leaf.
 DEPTH = 3
@@ -37,14 +44,13 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 4
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
         .withColumn("key", F.xxhash64("doc_id", "text"))
-    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content")) \
-        .withColumn("content", F.trim(F.regexp_replace("content", r"[\x09-\x0D]", " "))) \
-        .filter(F.length("content") >= 2 * min_words - 1) \
-        .withColumn("words", F.split("content", " +")).filter(F.size("words") >= min_words) \
-        .select("key", "line", "words", _leaf(F.col("words")).alias("leaf"))
-
+    filed = texts.withColumn("leaves", _leaves(min_words)("text"))
+    lines = filed.select("key", F.explode(F.array_distinct("leaves")).alias("leaf")).filter("leaf <> 0")
     busy = stored(_documents(lines, "leaf").filter(F.col("n") >= min_docs).select("leaf"), "leaves")
-    known = stored(lines.join(busy, "leaf"), "lines")
+    placed = filed.select("key", F.posexplode(F.arrays_zip(F.split("text", "\n").alias("content"), "leaves"))
+                          .alias("line", "at")).select("key", "line", "at.content", F.col("at.leaves").alias("leaf"))
+    known = stored(placed.filter("leaf <> 0").join(busy, "leaf").withColumn(
+        "words", F.split(F.trim(F.regexp_replace("content", r"[\x09-\x0D]", " ")), " +")).drop("content"), "lines")
     places = known.select("key", "line", "leaf", F.posexplode("words").alias("place", "word"))
     recurring = stored(_documents(places, "leaf", "place", "word").filter(F.col("n") >= min_docs).drop("n"), "words")
     fixed = places.join(recurring, ["leaf", "place", "word"]).groupBy("key", "line", "leaf") \
@@ -61,16 +67,42 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 4
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     marks = F.map_from_arrays(gone, gone)
     kept = F.filter(content, lambda _, at: ~F.map_contains_key(marks, at))
-    return texts.join(dropped, "key", "left").select(
+    # The list grows with the documents, and far beyond what its packed file
+    # shows, so it must not be broadcast.
+    return texts.join(dropped.hint("merge"), "key", "left").select(
         "doc_id", F.coalesce(F.size(content), F.lit(0)).cast("long").alias("n_lines"),
         F.size(gone).cast("long").alias("n_dropped"),
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("kept_text"))
 
 
-def _leaf(words: Column) -> Column:
-    """Where the tree files a line: its number of words and its leading words."""
-    leading = F.transform(F.slice(words, 1, DEPTH), lambda w: F.when(w.rlike("[0-9]"), VARIABLE).otherwise(w))
-    return F.xxhash64(F.size(words), leading)
+def _leaves(min_words: int) -> Callable[[str], Column]:
+    """A function that files each line of a text: by its number of words and its leading words.
+
+    Lines with fewer than ``min_words`` words are filed under 0.
+    """
+    @F.arrow_udf(ArrayType(LongType()))
+    def leaves(texts: pa.Array) -> pa.Array:
+        parts = [_filed(part, min_words) for _, part in text_slices(texts)]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int64())), *parts])
+
+    return leaves
+
+
+def _filed(texts: pa.Array, min_words: int) -> pa.Array:
+    words = split_words(texts, SPACED)
+    breaks = np.append(0, np.cumsum(words.data == 10))
+    digits = np.append(0, np.cumsum((words.data >= 48) & (words.data <= 57)))
+    named = np.where(digits[words.end] > digits[words.start], np.uint64(1), words.hash)
+    size = np.bincount(breaks[words.start], minlength=breaks[-1])
+    first = np.cumsum(size) - size
+    leaf = size.astype(np.uint64)
+    for place in range(DEPTH):
+        has = np.flatnonzero(size > place)
+        leaf[has] = mix(leaf[has] * np.uint64(31) + named[first[has] + place])
+    leaf[size < min_words] = 0
+    ends = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64) + 1))
+    # A null text becomes one empty line here; it has none once it is split.
+    return pa.ListArray.from_arrays(pa.array(breaks[ends], pa.int32()), pa.array(leaf.view(np.int64)))
 
 
 def _documents(rows: DataFrame, *what: str) -> DataFrame:
