@@ -213,6 +213,17 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.revenue_rollup(fact, star)
 
 
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by month of first purchase: how many return in each later month, for how much."""
+    return P.customer_cohorts(_star_and_fact(spark, source_dir)[1])
+
+
+def store_feed_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stretches of days without revenue per store: lost data, or a store that stopped reporting."""
+    star, fact = _star_and_fact(spark, source_dir)
+    return P.store_feed_gaps(fact, star)
+
+
 def vendor_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and distinct products sold per vendor and year."""
     star, fact = _star_and_fact(spark, source_dir)

@@ -59,8 +59,8 @@ def join_point_in_time(lines: DataFrame, versions: DataFrame, keys: list[str],
     either way.  A line therefore meets at most its own month's versions, so a
     member with hundreds of versions never pairs each of its lines with all of
     them, while the many unchanged members cost one row each.  ``broadcast``
-    ships the versions to every executor (for a dimension whose size was
-    checked); the set of changed members is broadcast when its own size is.
+    ships the spread versions, and the set of changed members, to every
+    executor where a count of their own rows proves them small.
     """
     low, high = span if span is not None else date_span(lines, date_col)
     if low is None:
@@ -81,7 +81,7 @@ def join_point_in_time(lines: DataFrame, versions: DataFrame, keys: list[str],
               .drop("__changed")
               .withColumnsRenamed({k: f"__version_{k}" for k in keys}))
     if broadcast:
-        spread = F.broadcast(spread)
+        spread = broadcast_if_bounded(spread)
     flags = changed.withColumnsRenamed({k: f"__flag_{k}" for k in keys})
     if broadcast:
         flags = broadcast_if_bounded(flags)

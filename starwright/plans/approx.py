@@ -12,6 +12,7 @@ underestimates it by at most n / (counters + 1).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,7 +26,7 @@ from .reports import with_month, with_product, with_store
 HLL_LG_K = 14
 #: Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-#: Counters kept per partition by the heavy-hitter summary.
+#: Counters kept per partition by the heavy-hitter summary, at least.
 HEAVY_HITTER_COUNTERS = 1_000
 
 
@@ -79,12 +80,16 @@ def _misra_gries(counters: int):
 
 
 def approx_top_products(sold_lines: DataFrame, share: float = 0.01,
-                        counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+                        counters: int | None = None) -> DataFrame:
     """Products on at least ``share`` of sold line rows, with underestimated counts, in one pass.
 
     Every product with frequency >= share * n is reported and none below
-    share * n / 2, provided 1 / (counters + 1) <= share / 2.
+    share * n / 2.  That takes 2 / share counters, the default.
     """
+    needed = math.ceil(2 / share)
+    counters = max(HEAVY_HITTER_COUNTERS, needed) if counters is None else counters
+    if counters < needed:
+        raise ValueError(f"a share of {share} needs {needed} counters")
     summaries = sold_lines.select("product_id" if "product_id" in sold_lines.columns
                                   else F.col("productid").alias("product_id")).mapInPandas(
         _misra_gries(counters), "product_id string, count long, rows long")

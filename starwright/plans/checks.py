@@ -40,11 +40,12 @@ def check_foreign_keys(child: DataFrame, parents: dict[str, tuple[DataFrame, str
     parts = []
     for column, (parent, parent_col) in parents.items():
         keys = parent.select(F.col(parent_col).alias("__parent")).distinct()
-        orphans = (child.filter(F.col(column).isNotNull())
-                   .join(keys, F.col(column) == F.col("__parent"), "left_anti")
-                   .groupBy(F.col(column).cast("string").alias("value"))
-                   .agg(F.count(F.lit(1)).alias("row_count"))
-                   .select(F.lit(column).alias("column"), "value", "row_count"))
+        # Counted first, so a value on many rows reaches the join once.
+        values = (child.filter(F.col(column).isNotNull())
+                  .groupBy(F.col(column).alias("__value")).agg(F.count(F.lit(1)).alias("row_count")))
+        orphans = (values.join(keys, F.col("__value") == F.col("__parent"), "left_anti")
+                   .select(F.lit(column).alias("column"), F.col("__value").cast("string").alias("value"),
+                           "row_count"))
         parts.append(orphans)
     return reduce(DataFrame.unionByName, parts)
 

@@ -299,6 +299,32 @@ FROM revenue_fact f JOIN dim_product p ON f.product_key = p.product_key
 JOIN dim_calendar cal ON f.calendar_key = cal.calendar_key
 GROUP BY ALL"""
 
+DIM_CALENDAR_SQL = STAR_CTES + """
+SELECT * FROM dim_calendar"""
+
+CUSTOMER_COHORTS_SQL = STAR_CTES + """,
+dated AS (SELECT f.cust_key, f.rev_amount, date_trunc('month', cal.full_date)::DATE AS month
+          FROM revenue_fact f JOIN dim_calendar cal ON f.calendar_key = cal.calendar_key),
+firsts AS (SELECT cust_key, min(month) AS cohort_month FROM dated GROUP BY cust_key),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM firsts GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_since, cohort_customers,
+       count(DISTINCT cust_key) AS active_customers, sum(rev_amount)::DECIMAL(19,2) AS revenue
+FROM dated JOIN firsts USING (cust_key) JOIN sizes USING (cohort_month) GROUP BY ALL"""
+
+STORE_FEED_GAPS_SQL = STAR_CTES + """,
+seen AS (SELECT DISTINCT s.store_id, cal.full_date AS day FROM revenue_fact f
+         JOIN dim_store s ON f.store_key = s.store_key
+         JOIN dim_calendar cal ON f.calendar_key = cal.calendar_key),
+missing AS (
+  SELECT b.store_id, cal.full_date AS day
+  FROM (SELECT store_id, min(day) AS opened FROM seen GROUP BY store_id) b
+  JOIN dim_calendar cal ON cal.full_date BETWEEN b.opened AND (SELECT max(day) FROM seen)
+  WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.store_id = b.store_id AND s.day = cal.full_date)),
+islands AS (SELECT *, day - row_number() OVER (PARTITION BY store_id ORDER BY day)::INT AS island FROM missing)
+SELECT store_id, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS days,
+       max(day) = (SELECT max(day) FROM seen) AS ongoing
+FROM islands GROUP BY store_id, island"""
+
 # ------------------------------------------------------------ source checks
 
 CHECK_LINE_KEYS_SQL = """

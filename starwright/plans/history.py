@@ -82,8 +82,8 @@ def validate_member_changes(source: Source, as_of: dt.datetime | None = None) ->
     trimmed = F.trim(F.col("new_value"))
     price_ok = F.col("new_value").isNull() | (
         trimmed.rlike(PRICE_PATTERN)
-        & F.coalesce(C.fits_decimal(trimmed.cast("decimal(20,2)"), 7, 2), F.lit(False)))
-    price_value = trimmed.cast("decimal(20,2)").cast("decimal(7,2)").cast("string")
+        & F.coalesce(C.fits_decimal(trimmed.try_cast("decimal(20,2)"), 7, 2), F.lit(False)))
+    price_value = trimmed.try_cast("decimal(20,2)").try_cast("decimal(7,2)").cast("string")
 
     checked = (changes.join(broadcast_if_bounded(kinds), ["entity", "attribute"], "left")
                .join(members, ["entity", "member_id"], "left")

@@ -129,7 +129,8 @@ def publish_unloaded(wh: Warehouse) -> DataFrame:
             present = (wh.read(WAREHOUSE, FACT).filter(F.col("month").isin(months))
                        .select(*R.FACT_KEY))
             unloaded = unloaded.join(present, R.FACT_KEY, "left_anti")
-        wh.append(WAREHOUSE, FACT, unloaded, partition_by=("month",))
+        # Whole months per task where they are small, several tasks where not.
+        wh.append(WAREHOUSE, FACT, unloaded.hint("rebalance", F.col("month")), partition_by=("month",))
         wh.acknowledge(FACT, runs)
     return warehouse_fact(wh)
 
@@ -308,23 +309,38 @@ def rewind_extraction(wh: Warehouse, calendar_key: int, days: int = 2) -> DataFr
 def retention_reload(wh: Warehouse, since: dt.date) -> DataFrame:
     """Rebuild the warehouse fact from rows dated on or after ``since``; recompute the marts."""
     kept = warehouse_fact(wh).filter(C.calendar_date("calendar_key") >= F.lit(since))
-    wh.replace(WAREHOUSE, FACT, kept.withColumn("month", fact_month()).repartition("month"))
+    wh.replace(WAREHOUSE, FACT, kept.withColumn("month", fact_month())
+               .hint("rebalance", F.col("month")))
     publish_marts(wh)
     return warehouse_fact(wh)
 
 
 # ------------------------------------------------------------ new members
 
+def publish_members(wh: Warehouse, name: str) -> None:
+    """Copy staged members of unacknowledged runs into their dimension, then acknowledge.
+
+    Earlier runs that stopped before this point are completed too; members the
+    dimension already holds are not added again.
+    """
+    key, columns = DIMENSIONS[name]
+    runs = wh.unacknowledged_runs(name)
+    if runs:
+        unloaded = wh.read(STAGING, name).filter(F.col("run_id").isin(runs)).select(*columns)
+        wh.append(WAREHOUSE, name, unloaded.join(wh.read(WAREHOUSE, name).select(key), key, "left_anti")
+                  .select(*columns))
+        wh.acknowledge(name, runs)
+
+
 def _new_members(wh: Warehouse, name: str, candidates: DataFrame, id_cols: list[str],
                  order_by: list, run_at: dt.datetime) -> DataFrame:
     key, columns = DIMENSIONS[name]
+    publish_members(wh, name)
     current = wh.read(WAREHOUSE, name)
     fresh = candidates.join(current.select(*id_cols).distinct(), id_cols, "left_anti")
     keyed = assign_keys(fresh, order_by, key, start_after=highest_key(current, key))
     run = wh.stage(name, keyed.select(*columns), run_at)
-    added = wh.read(STAGING, name).filter(F.col("run_id") == run).select(*columns)
-    wh.append(WAREHOUSE, name, added)
-    wh.acknowledge(name, [run])
+    publish_members(wh, name)
     return wh.read(STAGING, name).filter(F.col("run_id") == run).select(*columns)
 
 

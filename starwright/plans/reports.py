@@ -183,3 +183,34 @@ def vendor_revenue(fact: DataFrame, star: Star) -> DataFrame:
     return (rows.groupBy("vendor_id", "vendor_name", "calendar_year")
             .agg(total("rev_amount").alias("revenue"),
                  F.count_distinct("product_id", "product_type").alias("products")))
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: customers active again, and their revenue."""
+    monthly = (fact.withColumn("month", F.trunc(C.calendar_date("calendar_key"), "month"))
+               .groupBy("cust_key", "month").agg(F.sum("rev_amount").alias("spent")))
+    # At most one row per month is left of each customer, the walk-in one included.
+    cohort = F.min("month").over(Window.partitionBy("cust_key"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    active = (monthly.withColumn("cohort_month", cohort)
+              .groupBy("cohort_month", since.alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers"), total("spent").alias("revenue")))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", "months_since", size.alias("cohort_customers"),
+                         "active_customers", "revenue")
+
+
+def store_feed_gaps(fact: DataFrame, star: Star) -> DataFrame:
+    """Longest stretches of days, up to the fact's last one, on which a store has no row."""
+    days = (fact.select("store_key", C.calendar_date("calendar_key").alias("day")).distinct())
+    last = days.agg(F.max("day")).first()[0]
+    following = F.lead("day").over(Window.partitionBy("store_key").orderBy("day"))
+    end = F.coalesce(F.date_sub("following", 1), F.lit(last).cast("date"))
+    gaps = (days.withColumn("following", following)
+            .withColumns({"first_day": F.date_add("day", 1), "last_day": end})
+            .filter(F.col("first_day") <= F.col("last_day")))
+    return with_store(gaps, star, "store_id").select(
+        "store_id", "first_day", "last_day",
+        (F.datediff("last_day", "first_day") + 1).alias("days"),
+        F.col("following").isNull().alias("ongoing"))

@@ -43,6 +43,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     tables: dict[str, str] = field(default_factory=dict)
+    run_tables: set[str] = field(default_factory=set)
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
@@ -58,7 +59,18 @@ class Warehouse:
         return self._name(layer, table) in self.tables
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.tables[self._name(layer, table)])
+        """The rows of a table; of staged runs, only those that were recorded.
+
+        Rows of a run that stopped before it was recorded never count, so a
+        retry stages them again.
+        """
+        rows = self.spark.read.parquet(self.tables[self._name(layer, table)])
+        if layer != STAGING or table not in self.run_tables:
+            return rows
+        if not self.has(STAGING, f"{table}__runs"):
+            return rows.limit(0)
+        # One row per load run.
+        return rows.join(F.broadcast(self.runs(table).select("run_id")), "run_id", "left_semi")
 
     def replace(self, layer: str, table: str, df: DataFrame,
                 check: Callable[[DataFrame], None] | None = None) -> DataFrame:
@@ -95,8 +107,10 @@ class Warehouse:
         run_id = f"{int(extraction_ts.timestamp() * 1_000_000)}-{uuid.uuid4().hex[:8]}"
         stamped = rows.withColumns({"extraction_ts": ts_literal(extraction_ts),
                                     "run_id": F.lit(run_id)})
+        self.run_tables.add(table)
         self.append(STAGING, table, stamped, partition_by=("run_id",))
-        written = (self.read(STAGING, table).filter(F.col("run_id") == run_id)
+        written = (self.spark.read.parquet(self.tables[self._name(STAGING, table)])
+                   .filter(F.col("run_id") == run_id)
                    .groupBy("run_id").agg(F.count(F.lit(1)).alias("row_count"),
                                           F.max("extraction_ts").alias("latest_stamp")))
         self.append(STAGING, f"{table}__runs", written)
@@ -137,6 +151,6 @@ class Warehouse:
         """Replace a staged table whole (used by the rare corrective jobs), and its run table."""
         path = f"{self.root}/{STAGING}/{table}/v-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy("run_id").parquet(path)
-        self.tables[self._name(STAGING, table)] = path
         self.replace(STAGING, f"{table}__runs", self.spark.read.parquet(path).groupBy("run_id").agg(
             F.count(F.lit(1)).alias("row_count"), F.max("extraction_ts").alias("latest_stamp")))
+        self.tables[self._name(STAGING, table)] = path

@@ -38,8 +38,12 @@ def run_product_history_stream(spark: SparkSession, folder: str, source: Source,
                     .filter(F.col("batch_id") <= batch_id).drop("batch_id"))
         history = H.scd2_products_history(source.with_tables(member_changes=received), start)
         current = current_dimension(spark, root)
-        changed = history.join(current, D.PRODUCT_COLUMNS, "left_anti")
-        _write_batch(changed, f"{root}/dimension", batch_id)
+        changed = history.select(*D.PRODUCT_COLUMNS).subtract(current)
+        # A later change can cancel a version; its key is then marked as empty.
+        gone = current.join(history.select("product_key"), "product_key", "left_anti").select(
+            "product_key", *[F.lit(None).cast(current.schema[c].dataType).alias(c)
+                             for c in D.PRODUCT_COLUMNS if c != "product_key"])
+        _write_batch(changed.unionByName(gone), f"{root}/dimension", batch_id)
 
     query = (changes.writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", f"{root}/checkpoint")
@@ -51,4 +55,5 @@ def current_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The product dimension as the stream has written it: the latest row per product_key."""
     versions = _read_versions(spark, f"{root}/dimension", PRODUCT_SCHEMA)
     return latest_versions(versions, versions.select("product_key", "batch_id"),
-                           ["product_key"]).select(*D.PRODUCT_COLUMNS)
+                           ["product_key"]).filter("product_id IS NOT NULL").select(
+                               *D.PRODUCT_COLUMNS)

@@ -17,6 +17,9 @@ CASES = {
     "dim_product_rental": Q.DIM_PRODUCT_RENTAL_SQL,
     "dim_product": Q.DIM_PRODUCT_SQL,
     "dim_category": Q.DIM_CATEGORY_SQL,
+    "dim_calendar": Q.DIM_CALENDAR_SQL,
+    "customer_cohorts": Q.CUSTOMER_COHORTS_SQL,
+    "store_feed_gaps": Q.STORE_FEED_GAPS_SQL,
     "lines_sales": Q.LINES_SALES_SQL,
     "lines_rental_daily": Q.LINES_RENTAL_DAILY_SQL,
     "lines_rental_weekly": Q.LINES_RENTAL_WEEKLY_SQL,
