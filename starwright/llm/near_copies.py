@@ -38,7 +38,7 @@ MISS = 1e-5
 #: Standard errors that an estimate may lie below the threshold and still be confirmed.
 SLACK = 5.0
 #: A slice of a candidate group has about so many texts and shingles at most.
-SLICE_TEXTS, SLICE_SHINGLES = 1500, 1_500_000
+SLICE_TEXTS, SLICE_SHINGLES = 500, 500_000
 
 
 def band_count(similarity: float) -> int:
