@@ -224,6 +224,12 @@ def store_feed_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.store_feed_gaps(fact, star)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of sales products bought in one transaction, with their lift."""
+    star, fact = _star_and_fact(spark, source_dir)
+    return P.products_bought_together(fact, star)
+
+
 def vendor_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and distinct products sold per vendor and year."""
     star, fact = _star_and_fact(spark, source_dir)
@@ -329,6 +335,18 @@ def scd2_customers_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.scd2_customers_history(source, D.dim_customer(source))
 
 
+def rental_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full Type 2 history of rental products, to price a rental at the rates of its date."""
+    source = _source(spark, source_dir)
+    return H.rental_product_history(source, D.dim_product(source))
+
+
+def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full Type 2 history of stores, to judge local revenue by the ZIP of each date."""
+    source = _source(spark, source_dir)
+    return H.store_history(source, D.dim_store(source))
+
+
 def products_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension as it stood on 2024-01-01."""
     return H.as_of_version(scd2_products_history(spark, source_dir), DEFAULT_AS_OF_DATE)
@@ -375,6 +393,13 @@ def fact_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.revenue_fact(source, history_star(source), point_in_time=True)
 
 
+def price_version_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions, selling days and revenue of every sales product under each of its versions."""
+    source = _source(spark, source_dir)
+    star = history_star(source)
+    return P.price_version_revenue(R.revenue_fact(source, star, point_in_time=True), star.product)
+
+
 def check_join_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue lines matching no dimension row, or several, against versioned dimensions."""
     source = _source(spark, source_dir)

@@ -61,14 +61,17 @@ def dim_customer(source: Source) -> DataFrame:
     return assign_keys(members, ["customer_id"], "cust_key").select(*CUSTOMER_COLUMNS)
 
 
-def store_members(stores: DataFrame, regions: DataFrame) -> DataFrame:
-    """Stores with their region folded in; stores of an unknown region are left out."""
+def store_members(stores: DataFrame, regions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Stores with their region folded in; stores of an unknown region are left out.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     region = broadcast_if_bounded(regions, F.col("regionid").alias("region_id"),
                                   F.col("regionname").alias("region_name"))
     return (stores.select(F.col("storeid").alias("store_id"), F.col("storezip").alias("store_zip"),
-                          F.col("regionid").alias("region_id"))
+                          F.col("regionid").alias("region_id"), *keep)
             .join(region, "region_id", "inner")
-            .select("store_id", "store_zip", "region_id", "region_name"))
+            .select("store_id", "store_zip", "region_id", "region_name", *keep))
 
 
 def dim_store(source: Source) -> DataFrame:
@@ -103,18 +106,22 @@ def sales_product_members(products: DataFrame, vendors: DataFrame,
 
 
 def rental_product_members(rental_products: DataFrame, vendors: DataFrame,
-                           categories: DataFrame) -> DataFrame:
-    """Rental products with names and both rates; the sales price is NULL."""
+                           categories: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rental products with names and both rates; the sales price is NULL.
+
+    Columns named in ``keep`` are carried through unchanged.
+    """
     base = rental_products.select(F.col("productid").alias("product_id"),
                                   F.col("productname").alias("product_name"),
                                   F.col("vendorid").alias("vendor_id"),
                                   F.col("categoryid").alias("category_id"),
                                   F.col("productpricedaily").alias("rental_product_price_daily"),
-                                  F.col("productpriceweekly").alias("rental_product_price_weekly"))
+                                  F.col("productpriceweekly").alias("rental_product_price_weekly"),
+                                  *keep)
     return (_named(base, vendors, categories)
             .withColumns({"product_type": F.lit(C.RENTAL_PRODUCT),
                           "sales_product_price": F.lit(None).cast("decimal(7,2)")})
-            .select(*PRODUCT_MEMBER_COLUMNS))
+            .select(*PRODUCT_MEMBER_COLUMNS, *keep))
 
 
 def dim_product_sales(source: Source) -> DataFrame:

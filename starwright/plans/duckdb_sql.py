@@ -302,6 +302,19 @@ GROUP BY ALL"""
 DIM_CALENDAR_SQL = STAR_CTES + """
 SELECT * FROM dim_calendar"""
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = STAR_CTES + """,
+basket AS (SELECT DISTINCT f.transaction_id, p.product_id
+           FROM revenue_fact f JOIN dim_product p ON f.product_key = p.product_key
+           WHERE f.revenue_type = 'sales'),
+single AS (SELECT product_id, count(*) AS baskets FROM basket GROUP BY ALL),
+pair AS (SELECT a.product_id AS product_id_a, b.product_id AS product_id_b, count(*) AS transactions
+         FROM basket a JOIN basket b ON a.transaction_id = b.transaction_id AND a.product_id < b.product_id
+         GROUP BY ALL)
+SELECT product_id_a, product_id_b, transactions,
+       transactions * (SELECT count(DISTINCT transaction_id) FROM basket)::DOUBLE
+         / (a.baskets::DOUBLE * b.baskets) AS lift
+FROM pair JOIN single a ON a.product_id = product_id_a JOIN single b ON b.product_id = product_id_b"""
+
 CUSTOMER_COHORTS_SQL = STAR_CTES + """,
 dated AS (SELECT f.cust_key, f.rev_amount, date_trunc('month', cal.full_date)::DATE AS month
           FROM revenue_fact f JOIN dim_calendar cal ON f.calendar_key = cal.calendar_key),
@@ -763,7 +776,8 @@ def _history_sql(entity: str, table: str, id_col: str, attrs: list[str], stored:
 
 
 def dim_all(dim: str) -> str:
-    return "dim_product" if dim == "dim_sales_product" else dim
+    """The relation whose highest key new versions of ``dim`` follow."""
+    return {"dim_sales_product": "dim_product", "dim_rental_product": "product_history"}.get(dim, dim)
 
 
 _CUSTOMER_HISTORY = _history_sql(
@@ -818,6 +832,41 @@ SCD2_PRODUCTS_HISTORY_SQL = HISTORY_CTES + "\nSELECT * FROM product_history"
 
 STREAM_PRODUCT_HISTORY_SQL = SCD2_PRODUCTS_HISTORY_SQL
 
+STORE_HISTORY_SQL = HISTORY_CTES + _history_sql(
+    "store", "stores", "store_id", ["storezip", "regionid"], "storeid AS member_id, storezip, regionid",
+    ["store_zip", "region_id"], "dim_store", "store_key",
+    "SELECT s.member_id AS store_id, s.day, s.storezip AS store_zip, s.regionid AS region_id, "
+    "r.regionname AS region_name FROM store_state s JOIN regions r ON r.regionid = s.regionid",
+    "store_id, store_zip, region_id, region_name") + """
+SELECT d.store_key, d.store_id, d.store_zip, d.region_id, d.region_name, DATE '2013-01-01' AS dv_from,
+       CASE WHEN o.day IS NULL THEN DATE '2040-01-01' ELSE o.day - 1 END AS dv_until,
+       CASE WHEN o.day IS NULL THEN 'C' ELSE 'N' END AS current_status
+FROM dim_store d LEFT JOIN store_first_open o ON o.store_id = d.store_id
+UNION ALL SELECT * FROM store_new"""
+
+RENTAL_PRODUCT_HISTORY_SQL = HISTORY_CTES + """,
+dim_rental_product AS (SELECT * FROM dim_product WHERE product_type = 'RentalProduct')""" + _history_sql(
+    "rental_product", "rental_products", "product_id",
+    ["productname", "vendorid", "categoryid", "productpricedaily", "productpriceweekly"],
+    "productid AS member_id, productname, vendorid, categoryid, "
+    "productpricedaily::VARCHAR AS productpricedaily, productpriceweekly::VARCHAR AS productpriceweekly",
+    ["product_name", "vendor_id", "rental_product_price_daily", "rental_product_price_weekly"],
+    "dim_rental_product", "product_key",
+    "SELECT s.member_id AS product_id, s.day, s.productname AS product_name, "
+    "s.categoryid AS category_id, c.categoryname AS category_name, s.vendorid AS vendor_id, "
+    "v.vendorname AS vendor_name, s.productpricedaily::DECIMAL(7,2) AS rental_product_price_daily, "
+    "s.productpriceweekly::DECIMAL(7,2) AS rental_product_price_weekly "
+    "FROM rental_product_state s JOIN product_vendors v ON v.vendorid = s.vendorid "
+    "JOIN product_categories c ON c.categoryid = s.categoryid",
+    "product_id, product_name, category_id, category_name, vendor_id, vendor_name, "
+    "'RentalProduct' AS product_type, NULL::DECIMAL(7,2) AS sales_product_price, "
+    "rental_product_price_daily, rental_product_price_weekly") + """
+SELECT d.*, DATE '2013-01-01' AS dv_from,
+       CASE WHEN o.day IS NULL THEN DATE '2040-01-01' ELSE o.day - 1 END AS dv_until,
+       CASE WHEN o.day IS NULL THEN 'C' ELSE 'N' END AS current_status
+FROM dim_rental_product d LEFT JOIN rental_product_first_open o ON o.product_id = d.product_id
+UNION ALL SELECT * FROM rental_product_new"""
+
 PRODUCTS_AS_OF_SQL = HISTORY_CTES + """
 SELECT * FROM product_history WHERE dv_from <= DATE '2024-01-01' AND DATE '2024-01-01' <= dv_until"""
 
@@ -847,6 +896,13 @@ pit_fact AS (
 
 FACT_POINT_IN_TIME_SQL = HISTORY_CTES + _PIT_FACT + "\nSELECT * FROM pit_fact"
 
+PRICE_VERSION_REVENUE_SQL = HISTORY_CTES + _PIT_FACT + """
+SELECT h.product_key, h.product_id, h.product_name, h.sales_product_price, h.dv_from, h.dv_until,
+       count(DISTINCT f.transaction_id) AS transactions, count(DISTINCT f.calendar_key) AS selling_days,
+       coalesce(sum(f.rev_amount), 0)::DECIMAL(19,2) AS revenue
+FROM product_history h LEFT JOIN pit_fact f ON f.product_key = h.product_key
+WHERE h.product_type = 'SalesProduct' GROUP BY ALL"""
+
 CHECK_FACT_AMOUNTS_SQL = HISTORY_CTES + _PIT_FACT + """,
 a AS (SELECT f.transaction_id, f.revenue_type, p.product_id, f.rev_amount
       FROM revenue_fact f JOIN dim_product p ON f.product_key = p.product_key),

@@ -48,7 +48,11 @@ ENTITY_TABLE = {"product": ("products", "productid"),
 PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
 
 PRODUCT_TRACKED = ["product_name", "sales_product_price", "vendor_id"]
+RENTAL_TRACKED = ["product_name", "vendor_id", "rental_product_price_daily",
+                  "rental_product_price_weekly"]
 CUSTOMER_TRACKED = ["customer_name", "customer_zip"]
+STORE_TRACKED = ["store_zip", "region_id"]
+STORE_HISTORY_COLUMNS = [*D.STORE_COLUMNS, "dv_from", "dv_until", "current_status"]
 
 
 # ------------------------------------------------------------ validation
@@ -200,9 +204,11 @@ def source_as_changed(source: Source, as_of: dt.datetime | None = None) -> Sourc
 # ------------------------------------------------------------ Type 2 replay
 
 def scd2_replay(dim: DataFrame, states: DataFrame, id_cols: list[str], tracked: list[str],
-                key_col: str, columns: list[str]) -> DataFrame:
+                key_col: str, columns: list[str], start_after: int | None = None) -> DataFrame:
     """Apply member states (one per member and day) to a Type 2 dimension.
 
+    New versions get keys after ``start_after``, by default the dimension's highest.
+
     A version opens on a state's day when its tracked values differ, null-safely,
     from the member's previous state, the first state being compared with the
     member's current version.  Each version ends the day before the next one
@@ -227,7 +233,7 @@ def scd2_replay(dim: DataFrame, states: DataFrame, id_cols: list[str], tracked:
         F.coalesce(F.date_sub(next_day, 1), C.date_literal(C.OPEN_VERSION_UNTIL)).alias("dv_until"),
         F.when(next_day.isNull(), C.CURRENT).otherwise(C.EXPIRED).alias("current_status"))
     keyed = assign_keys(versions, ["day", *id_cols], key_col,
-                        start_after=highest_key(dim, key_col))
+                        start_after=highest_key(dim, key_col) if start_after is None else start_after)
     firsts = (keyed.groupBy(*id_cols).agg(F.min("day").alias("__first_open"))
               .withColumn("__expire", F.lit(True)))
     old = dim.join(firsts, id_cols, "left")
@@ -251,6 +257,28 @@ def scd2_customers_history(source: Source, dim_customer: DataFrame) -> DataFrame
                        CUSTOMER_TRACKED, "cust_key", D.CUSTOMER_COLUMNS)
 
 
+def rental_product_history(source: Source, dim_product: DataFrame) -> DataFrame:
+    """Every valid change of a rental product replayed day by day onto the rental rows of ``dim_product``.
+
+    New keys follow those of the sales products' history, so both can stand in
+    one table.
+    """
+    states = D.rental_product_members(daily_states(source, "rental_product"),
+                                      source.product_vendors, source.product_categories,
+                                      keep=("day",))
+    rentals = dim_product.filter(F.col("product_type") == C.RENTAL_PRODUCT)
+    taken = highest_key(scd2_products_history(source, dim_product), "product_key")
+    return scd2_replay(rentals, states, ["product_id", "product_type"], RENTAL_TRACKED,
+                       "product_key", D.PRODUCT_COLUMNS, start_after=taken)
+
+
+def store_history(source: Source, dim_store: DataFrame) -> DataFrame:
+    """Every valid ZIP and region change replayed day by day onto ``dim_store``."""
+    states = D.store_members(daily_states(source, "store"), source.regions, keep=("day",))
+    return scd2_replay(D.first_version(dim_store), states, ["store_id"], STORE_TRACKED,
+                       "store_key", STORE_HISTORY_COLUMNS)
+
+
 def scd2_products(source: Source, dim_product: DataFrame, run_at: dt.datetime) -> DataFrame:
     """One Type 2 run at ``run_at`` on sales products: price, name and vendor are tracked."""
     states = sales_product_states(source, run_at, single_day=run_at.date())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..operators.joins import broadcast_if_bounded
+from ..session import scratch_path
 from .facts import Star
 from .marts import total, with_local_flag
 
@@ -214,3 +215,60 @@ def store_feed_gaps(fact: DataFrame, star: Star) -> DataFrame:
         "store_id", "first_day", "last_day",
         (F.datediff("last_day", "first_day") + 1).alias("days"),
         F.col("following").isNull().alias("ongoing"))
+
+
+def price_version_revenue(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """What each version of each sales product earned.
+
+    ``fact`` is resolved to the versions valid on each date and ``products``
+    holds all versions; those that sold nothing stay, with zeros.
+    """
+    # A version's row per transaction is unique in the fact, and one row per
+    # version and day is left before the second grouping, however hot a product.
+    daily = fact.groupBy("product_key", "calendar_key").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("rev_amount").alias("revenue"))
+    earned = daily.groupBy("product_key").agg(
+        F.sum("transactions").alias("transactions"), F.count(F.lit(1)).alias("selling_days"),
+        F.sum("revenue").alias("revenue"))
+    versions = products.filter(F.col("product_type") == C.SALES_PRODUCT)
+    zero = F.lit(0).cast("long")
+    return versions.join(earned, "product_key", "left").select(
+        "product_key", "product_id", "product_name", "sales_product_price", "dv_from", "dv_until",
+        F.coalesce("transactions", zero).alias("transactions"),
+        F.coalesce("selling_days", zero).alias("selling_days"),
+        F.coalesce("revenue", F.lit(0)).cast(C.TOTAL_AMOUNT).alias("revenue"))
+
+
+#: Stands in every basket; no surrogate key is 0.
+_ANY_PRODUCT = 0
+
+
+def products_bought_together(fact: DataFrame, star: Star) -> DataFrame:
+    """Pairs of sales products in one transaction: how often, and how much more often than chance.
+
+    The fact shuffles once, on the transaction.  With a product that stands in
+    every basket, one count over pairs gives the pairs, the baskets of each
+    product and the number of all baskets.
+    """
+    baskets = (fact.filter(F.col("revenue_type") == C.SALES).groupBy("transaction_id")
+               .agg(F.collect_set("product_key").alias("others"))
+               .withColumn("others", F.array_append("others", F.lit(_ANY_PRODUCT).cast("long"))))
+    path = scratch_path(fact.sparkSession, "baskets")
+    (baskets.select(F.explode("others").alias("a"), "others")
+     .select("a", F.explode(F.filter("others", lambda b: b >= F.col("a"))).alias("b"))
+     .groupBy("a", "b").agg(F.count(F.lit(1)).alias("transactions")).write.parquet(path))
+    counts = fact.sparkSession.read.schema("a long, b long, transactions long").parquet(path)
+    everything = counts.filter((F.col("a") == _ANY_PRODUCT) & (F.col("b") == _ANY_PRODUCT)).first()
+    singles = (counts.filter((F.col("a") == _ANY_PRODUCT) & (F.col("b") != _ANY_PRODUCT))
+               .select(F.col("b").alias("product_key"), F.col("transactions").alias("baskets"))
+               .join(star.product.select("product_key", "product_id"), "product_key"))
+    sides = [singles.select(F.col("product_key").alias(s), F.col("product_id").alias(f"id_{s}"),
+                            F.col("baskets").alias(f"baskets_{s}")) for s in "ab"]
+    pairs = (counts.filter((F.col("a") != _ANY_PRODUCT) & (F.col("a") != F.col("b")))
+             .join(sides[0], "a").join(sides[1], "b"))
+    all_baskets = float(everything.transactions) if everything else 0.0
+    return pairs.select(
+        F.least("id_a", "id_b").alias("product_id_a"), F.greatest("id_a", "id_b").alias("product_id_b"),
+        "transactions",
+        (F.col("transactions") * F.lit(all_baskets)
+         / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"))

@@ -43,6 +43,10 @@ CASES = {
     "transaction_totals": Q.TRANSACTION_TOTALS_SQL,
     "revenue_rollup": Q.REVENUE_ROLLUP_SQL,
     "vendor_revenue": Q.VENDOR_REVENUE_SQL,
+    "products_bought_together": Q.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "price_version_revenue": Q.PRICE_VERSION_REVENUE_SQL,
+    "store_history": Q.STORE_HISTORY_SQL,
+    "rental_product_history": Q.RENTAL_PRODUCT_HISTORY_SQL,
 }
 
 
