@@ -2,6 +2,11 @@
 
     python -m starwright daily_store_snapshot <source folder> <output folder>
 
+Two jobs keep a warehouse in a folder of its own instead, from night to night:
+
+    python -m starwright create_warehouse <source folder> <warehouse folder>
+    python -m starwright load_night <source folder> <warehouse folder>
+
 The session takes its settings (master, ``spark.checkpoint.dir``, memory)
 from ``spark-submit`` or the environment, plus the recommended settings of
 :mod:`starwright.session`.
@@ -11,26 +16,40 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from collections.abc import Callable
 
 from . import jobs
 from .session import build_session
 
 
+def _asks_only_for_source(job: Callable) -> bool:
+    needed = [p.name for p in inspect.signature(job).parameters.values() if p.default is p.empty]
+    return needed == ["spark", "source_dir"]
+
+
 def job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
                   if inspect.isfunction(fn) and fn.__module__ == jobs.__name__
                   and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters) == ["spark", "source_dir"])
+                  and _asks_only_for_source(fn))
+
+
+WAREHOUSE_JOBS = ("create_warehouse", "load_night")
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="starwright", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=job_names())
+    parser.add_argument("job", choices=[*job_names(), *WAREHOUSE_JOBS])
     parser.add_argument("source_dir", help="folder holding <table>.parquet for every source table")
-    parser.add_argument("output", help="folder to write the result to (must not exist)")
+    parser.add_argument("output", help="folder to write the result to (must not exist), "
+                                       "or that of the warehouse")
     args = parser.parse_args(argv)
     spark = build_session()
-    getattr(jobs, args.job)(spark, args.source_dir).write.parquet(args.output)
+    job = getattr(jobs, args.job)
+    if args.job in WAREHOUSE_JOBS:
+        job(spark, args.source_dir, args.output)
+    else:
+        job(spark, args.source_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -10,6 +10,7 @@ folder of the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from .plans import reports as P
 from .session import scratch_path
 from .streaming import history as SH
 from .streaming import transactions as ST
-from .sources import Source, read_source
+from .sources import Source, read_source, source_as_of
+from .sources.schemas import ARRIVING_TABLES
 
 
 def _source(spark: SparkSession, source_dir: str) -> Source:
@@ -465,7 +467,7 @@ def initial_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Initial load four weeks before the last row, then one nightly load: the rows added."""
+    """Initial load two weeks before the latest business date, then one nightly load: the rows added."""
     source, wh, _, run_at = _loaded(spark, source_dir)
     return I.daily_refresh(source, wh, run_at)
 
@@ -477,6 +479,40 @@ def late_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.late_refresh(source, wh, run_at)
 
 
+def late_refresh_since(spark: SparkSession, source_dir: str, most_missed: float = 0.01) -> DataFrame:
+    """What a late load finds and misses for each date it could start from.
+
+    The fact is loaded 90 days before the latest row and refreshed once at
+    that row's time.  The late load then runs from the latest date that misses
+    at most ``most_missed`` of all late rows.
+    """
+    source = _source(spark, source_dir)
+    stamps = reduce(DataFrame.unionByName, [source.table(t).select("entered_at") for t in ARRIVING_TABLES])
+    micros = stamps.agg(F.max(F.unix_micros("entered_at"))).first()[0]
+    run_at = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    wh = W.Warehouse.create(spark)
+    I.initial_load(source, wh, run_at - dt.timedelta(days=90))
+    I.daily_refresh(source, wh, run_at)
+    bounds = wh.replace(W.STAGING, "late_load_bounds",
+                        I.late_load_bounds(I.late_rows(source, wh, run_at), I.warehouse_fact(wh)))
+    missed = F.col("missed_rows") <= most_missed * (F.col("missed_rows") + F.col("added_rows"))
+    since = bounds.filter(missed).agg(F.max("since_date")).first()[0]
+    if since is not None:
+        I.late_refresh(source, wh, run_at, since=since)
+    return bounds
+
+
+def create_warehouse(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Build a warehouse in the folder ``root``, for :func:`load_night` to go on with."""
+    return I.initial_load(_source(spark, source_dir), W.Warehouse.create(spark, root))
+
+
+def load_night(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Reopen the warehouse in the folder ``root``, finish its last load and run the next night."""
+    source = _source(spark, source_dir)
+    return I.load_night(source, W.Warehouse.open(spark, root), I.latest_row_time(source))
+
+
 def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot recomputed after the nightly and late loads."""
     source, wh, _, run_at = _loaded(spark, source_dir)
@@ -524,21 +560,29 @@ def daily_refresh_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.staged_fact(wh)
 
 
+def _dimensions_loaded(spark: SparkSession, source_dir: str):
+    source = _source(spark, source_dir)
+    previous, run_at = default_times(source)
+    wh = W.Warehouse.create(spark)
+    I.load_dimensions(source_as_of(source, previous), wh, previous)
+    return source, wh, run_at
+
+
 def new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customers entered since the initial load, added with new keys."""
-    source, wh, _, run_at = _loaded(spark, source_dir)
+    """Customers entered since the dimensions were loaded, added with new keys."""
+    source, wh, run_at = _dimensions_loaded(spark, source_dir)
     return I.new_customers(source, wh, run_at)
 
 
 def new_stores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stores entered since the initial load, added with new keys."""
-    source, wh, _, run_at = _loaded(spark, source_dir)
+    """Stores entered since the dimensions were loaded, added with new keys."""
+    source, wh, run_at = _dimensions_loaded(spark, source_dir)
     return I.new_stores(source, wh, run_at)
 
 
 def new_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Products entered since the initial load, added per type with new keys."""
-    source, wh, _, run_at = _loaded(spark, source_dir)
+    """Products entered since the dimensions were loaded, added per type with new keys."""
+    source, wh, run_at = _dimensions_loaded(spark, source_dir)
     return I.new_products(source, wh, run_at)
 
 

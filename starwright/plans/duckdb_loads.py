@@ -276,3 +276,22 @@ FROM added a
 WHERE abs(rev_amount) < 10000000 AND NOT EXISTS (
   SELECT 1 FROM init_fact i WHERE i.transaction_id = a.transaction_id
     AND i.revenue_type = a.revenue_type AND i.product_key = a.product_key)"""
+
+#: The latest recorded row, and 90 days before it.
+_LATE_TIMES = """
+t AS (
+  SELECT (e_ts - INTERVAL 90 DAY)::DATE AS p_day, e_ts::DATE AS e_day,
+         e_ts - INTERVAL 90 DAY AS p_ts, e_ts
+  FROM (SELECT max(s) AS e_ts FROM (
+          SELECT entered_at AS s FROM sales_transactions UNION ALL SELECT entered_at FROM sold_lines
+          UNION ALL SELECT entered_at FROM rental_transactions
+          UNION ALL SELECT entered_at FROM rented_lines)))"""
+
+LATE_REFRESH_SINCE_SQL = LOADS_CTES.replace(TIMES, _LATE_TIMES) + f"""
+SELECT {_START} + (s.calendar_key - 1) AS since_date,
+       (SELECT count(*) FROM after_daily f WHERE f.calendar_key >= s.calendar_key) AS compared_rows,
+       (SELECT count(*) FROM added_late l WHERE l.calendar_key >= s.calendar_key) AS added_rows,
+       (SELECT count(*) FROM added_late l WHERE l.calendar_key < s.calendar_key) AS missed_rows,
+       coalesce((SELECT sum(rev_amount) FROM added_late l WHERE l.calendar_key < s.calendar_key),
+                0)::DECIMAL(19,2) AS missed_amount
+FROM (SELECT DISTINCT calendar_key FROM added_late) s"""

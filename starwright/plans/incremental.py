@@ -16,7 +16,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
@@ -114,11 +114,12 @@ def publish_marts(wh: Warehouse) -> DataFrame:
 
 # ------------------------------------------------------------ fact publishing
 
-def publish_unloaded(wh: Warehouse) -> DataFrame:
+def publish_unloaded(wh: Warehouse, run_at: dt.datetime | None = None) -> DataFrame:
     """Copy staged fact rows of unacknowledged runs into the warehouse fact, then acknowledge.
 
     Only rows whose key the warehouse lacks are appended, so a retry after a
-    stop between copying and acknowledging adds no duplicate.
+    stop between copying and acknowledging adds no duplicate.  ``run_at`` is
+    recorded as the time of publishing, by default the latest staged run's own.
     """
     runs = wh.unacknowledged_runs(FACT)
     if runs:
@@ -131,14 +132,21 @@ def publish_unloaded(wh: Warehouse) -> DataFrame:
             unloaded = unloaded.join(present, R.FACT_KEY, "left_anti")
         # Whole months per task where they are small, several tasks where not.
         wh.append(WAREHOUSE, FACT, unloaded.hint("rebalance", F.col("month")), partition_by=("month",))
-        wh.acknowledge(FACT, runs)
+        wh.acknowledge(FACT, runs, run_at)
     return warehouse_fact(wh)
 
 
-def stage_fact_rows(wh: Warehouse, rows: DataFrame, extraction_ts: dt.datetime,
-                    absent_on: list[str] | None = None,
-                    known_from_key: int | None = None) -> DataFrame:
-    """Stage the rows the fact lacks (by key, or by ``absent_on`` natural columns).
+def fact_as_of_run(wh: Warehouse, run_at: dt.datetime) -> DataFrame:
+    """The warehouse fact as the load run at ``run_at`` left it, with each row's extraction time.
+
+    A row counts from the run that published it, not from the one that staged it.
+    """
+    return wh.published_by(FACT, run_at).select(*R.FACT_COLUMNS, "extraction_ts")
+
+
+def missing_rows(wh: Warehouse, rows: DataFrame, absent_on: list[str] | None = None,
+                 known_from_key: int | None = None) -> DataFrame:
+    """The rows that the staged fact lacks (by key, or by ``absent_on`` natural columns).
 
     ``known_from_key`` limits the comparison to staged rows with a calendar
     key at least that high: a transaction has one date, so rows dated
@@ -157,6 +165,11 @@ def stage_fact_rows(wh: Warehouse, rows: DataFrame, extraction_ts: dt.datetime,
             known_nat = known.join(products, "product_key").select(*absent_on).distinct()
             rows = (rows.join(products, "product_key")
                     .join(known_nat, absent_on, "left_anti").select(*R.FACT_COLUMNS))
+    return rows
+
+
+def stage_fact_rows(wh: Warehouse, rows: DataFrame, extraction_ts: dt.datetime) -> DataFrame:
+    """Check fact rows and stage them as one run; return them as staged."""
     # Computed once: the checks and the staging write both read the checkpoint.
     # Sorted by date inside each file, so later date-bounded comparisons skip
     # most row groups of the staged fact by their min/max statistics.
@@ -176,6 +189,17 @@ def initial_load(source: Source, wh: Warehouse, extraction_ts: dt.datetime | Non
     """
     extraction_ts = extraction_ts or latest_row_time(source)
     src = source_as_of(source, extraction_ts)
+    load_dimensions(src, wh, extraction_ts)
+    stage_fact_rows(wh, missing_rows(wh, R.revenue_fact(src, warehouse_star(wh))), extraction_ts)
+    publish_unloaded(wh)
+    in_parallel(lambda: publish_marts(wh),
+                lambda: wh.replace(STAGING, "quarantine_lines",
+                                   K.quarantine_lines(src, warehouse_star(wh))))
+    return staged_fact(wh)
+
+
+def load_dimensions(src: Source, wh: Warehouse, extraction_ts: dt.datetime) -> None:
+    """Build, stage and publish every dimension; the line tables are not read."""
     star = R.build_star(src)
 
     def publish_dimension(name: str, df: DataFrame) -> None:
@@ -191,12 +215,6 @@ def initial_load(source: Source, wh: Warehouse, extraction_ts: dt.datetime | Non
                                    ("dim_product", star.product),
                                    ("dim_category", star.category),
                                    ("dim_calendar", star.calendar)]])
-    stage_fact_rows(wh, R.revenue_fact(src, warehouse_star(wh)), extraction_ts)
-    publish_unloaded(wh)
-    in_parallel(lambda: publish_marts(wh),
-                lambda: wh.replace(STAGING, "quarantine_lines",
-                                   K.quarantine_lines(src, warehouse_star(wh))))
-    return staged_fact(wh)
 
 
 def in_parallel(*steps: Callable[[], object]) -> None:
@@ -248,14 +266,14 @@ def stage_daily_refresh(source: Source, wh: Warehouse, run_at: dt.datetime,
     cutoff = extraction_cutoff(wh)
     rows = fact_rows_of(source_as_of(source, run_at), warehouse_star(wh), after=cutoff,
                         point_in_time=point_in_time)
-    return stage_fact_rows(wh, rows, run_at, known_from_key=_day_key(cutoff, 1))
+    return stage_fact_rows(wh, missing_rows(wh, rows, known_from_key=_day_key(cutoff, 1)), run_at)
 
 
 def daily_refresh(source: Source, wh: Warehouse, run_at: dt.datetime,
                   point_in_time: bool = False) -> DataFrame:
     """Stage, publish and acknowledge the night's new fact rows; return the rows added."""
     staged = stage_daily_refresh(source, wh, run_at, point_in_time)
-    publish_unloaded(wh)
+    publish_unloaded(wh, run_at)
     return _staged_run(wh, staged)
 
 
@@ -266,14 +284,60 @@ def late_refresh(source: Source, wh: Warehouse, run_at: dt.datetime,
     ``since`` bounds both sides: only transactions dated on or after it are
     extracted, and only those are compared.
     """
+    staged = stage_fact_rows(wh, late_rows(source, wh, run_at, since, point_in_time), run_at)
+    publish_unloaded(wh, run_at)
+    return _staged_run(wh, staged)
+
+
+def late_rows(source: Source, wh: Warehouse, run_at: dt.datetime, since: dt.date | None = None,
+              point_in_time: bool = False) -> DataFrame:
+    """The rows that :func:`late_refresh` would load."""
     rows = fact_rows_of(source_as_of(source, run_at), warehouse_star(wh), since=since,
                         point_in_time=point_in_time)
-    staged = stage_fact_rows(wh, rows, run_at,
-                             absent_on=["transaction_id", "revenue_type", "product_id",
-                                        "product_type"],
-                             known_from_key=_day_key(since, 0))
-    publish_unloaded(wh)
-    return _staged_run(wh, staged)
+    return missing_rows(wh, rows, known_from_key=_day_key(since, 0),
+                        absent_on=["transaction_id", "revenue_type", "product_id", "product_type"])
+
+
+def late_load_bounds(late: DataFrame, fact: DataFrame) -> DataFrame:
+    """For every date that a late load could start from: rows to compare, rows it adds and misses.
+
+    ``late`` holds the rows of an unbounded late load, ``fact`` those it is
+    compared with.
+    """
+    held = fact.groupBy("calendar_key").agg(F.count(F.lit(1)).alias("held"))
+    found = late.groupBy("calendar_key").agg(F.count(F.lit(1)).alias("found"),
+                                             F.sum("rev_amount").alias("amount"))
+    # At most one row per day of the calendar.
+    days = held.join(found, "calendar_key", "full")
+    since = Window.orderBy(F.desc("calendar_key")).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("calendar_key").rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0).cast("long")
+    return days.select(
+        C.calendar_date("calendar_key").alias("since_date"),
+        F.coalesce(F.sum("held").over(since), none).alias("compared_rows"),
+        F.sum("found").over(since).alias("added_rows"),
+        F.coalesce(F.sum("found").over(before), none).alias("missed_rows"),
+        F.coalesce(F.sum("amount").over(before), F.lit(0)).cast(C.TOTAL_AMOUNT).alias("missed_amount"),
+        "found").filter(F.col("found").isNotNull()).drop("found")
+
+
+def load_night(source: Source, wh: Warehouse, run_at: dt.datetime) -> DataFrame:
+    """One night on an existing warehouse: finish what an earlier run left, then load what is new.
+
+    Staged members and fact rows that a stopped run never published come
+    first, then new members, the night's and late facts, and the marts.
+    Repeating it adds nothing.  Returns the whole staged fact.
+    """
+    for name in DIMENSIONS:
+        publish_members(wh, name)
+    publish_unloaded(wh, run_at)
+    new_products(source, wh, run_at)
+    new_stores(source, wh, run_at)
+    new_customers(source, wh, run_at)
+    daily_refresh(source, wh, run_at)
+    late_refresh(source, wh, run_at)
+    publish_marts(wh)
+    return staged_fact(wh)
 
 
 def _day_key(day: dt.date | None, offset: int) -> int | None:

@@ -17,23 +17,32 @@ run to a small acknowledgement table.  ``loaded`` is "my run was
 acknowledged", so setting the flag costs one tiny append instead of a
 rewrite of the staged fact, and a retry after a stop between publish and
 acknowledge re-publishes nothing because publishing anti-joins on the key.
+
+Which folder holds which table, and with what columns, is itself recorded
+under the root, one small file per change.  A later session finds everything
+again from the root alone.  A folder counts from the moment it is recorded, so
+what a stopped write left behind is never read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import scratch_path
 from ..sources import ts_literal
+from .tables import WAREHOUSE_SCHEMAS
 
 STAGING = "staging"
 WAREHOUSE = "warehouse"
+_CATALOG = "name string, path string, columns string, recorded long"
 
 
 @dataclass
@@ -43,18 +52,45 @@ class Warehouse:
     spark: SparkSession
     root: str
     tables: dict[str, str] = field(default_factory=dict)
-    run_tables: set[str] = field(default_factory=set)
+    columns: dict[str, StructType] = field(default_factory=dict)
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
         """A new, empty warehouse under ``root`` (default: a fresh checkpoint sub-folder)."""
         return cls(spark, root or scratch_path(spark, "warehouse"))
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse that earlier sessions have built under ``root``."""
+        # One row per table reaches the driver.
+        latest = (spark.read.schema(_CATALOG).json(f"{root}/catalog/*").groupBy("name")
+                  .agg(F.max_by(F.struct("path", "columns"), "recorded").alias("now"))).collect()
+        return cls(spark, root, {t.name: t.now.path for t in latest},
+                   {t.name: StructType.fromDDL(t.now.columns) for t in latest})
+
     # ------------------------------------------------------------ plumbing
 
     def _name(self, layer: str, table: str) -> str:
         return f"{layer}.{table}"
 
+    def _record(self, folders: dict[str, tuple[str, StructType]]) -> None:
+        """Point tables at folders, all at once, here and for later sessions."""
+        now = time.time_ns()
+        rows = [(name, path, columns.toDDL(), now) for name, (path, columns) in folders.items()]
+        self.spark.createDataFrame(rows, _CATALOG).coalesce(1).write.json(
+            f"{self.root}/catalog/{uuid.uuid4().hex}")
+        for name, (path, columns) in folders.items():
+            self.columns[name] = columns
+            self.tables[name] = path
+
+    def _fitted(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` with the declared types; columns that only staging or partitions need stay."""
+        if table not in WAREHOUSE_SCHEMAS:
+            return df
+        declared = StructType.fromDDL(WAREHOUSE_SCHEMAS[table])
+        extra = [f for f in df.schema if f.name not in declared.names]
+        return df.to(StructType(declared.fields + extra))
+
     def has(self, layer: str, table: str) -> bool:
         return self._name(layer, table) in self.tables
 
@@ -64,14 +100,18 @@ class Warehouse:
         Rows of a run that stopped before it was recorded never count, so a
         retry stages them again.
         """
-        rows = self.spark.read.parquet(self.tables[self._name(layer, table)])
-        if layer != STAGING or table not in self.run_tables:
+        rows = self._written(layer, table)
+        if layer != STAGING or "extraction_ts" not in rows.columns:
             return rows
         if not self.has(STAGING, f"{table}__runs"):
             return rows.limit(0)
         # One row per load run.
         return rows.join(F.broadcast(self.runs(table).select("run_id")), "run_id", "left_semi")
 
+    def _written(self, layer: str, table: str) -> DataFrame:
+        name = self._name(layer, table)
+        return self.spark.read.schema(self.columns[name]).parquet(self.tables[name])
+
     def replace(self, layer: str, table: str, df: DataFrame,
                 check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Write ``df`` whole to a fresh folder and point the table at it.
@@ -79,22 +119,27 @@ class Warehouse:
         ``check`` runs on the written rows before the table is repointed; if it
         raises, readers keep the previous version.
         """
-        path = f"{self.root}/{layer}/{table}/v-{uuid.uuid4().hex[:12]}"
+        path, df = self._fresh(layer, table), self._fitted(table, df)
         df.write.parquet(path)
         if check is not None:
-            check(self.spark.read.parquet(path))
-        self.tables[self._name(layer, table)] = path
+            check(self.spark.read.schema(df.schema).parquet(path))
+        self._record({self._name(layer, table): (path, df.schema)})
         return self.read(layer, table)
 
     def append(self, layer: str, table: str, df: DataFrame,
                partition_by: tuple[str, ...] = ()) -> None:
         """Add the rows of ``df`` as new files of the table (created on first use)."""
-        name = self._name(layer, table)
-        path = self.tables.setdefault(name, f"{self.root}/{layer}/{table}/appended")
+        name, df = self._name(layer, table), self._fitted(table, df)
+        path = self.tables.get(name) or self._fresh(layer, table)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if name not in self.tables:
+            self._record({name: (path, df.schema)})
+
+    def _fresh(self, layer: str, table: str) -> str:
+        return f"{self.root}/{layer}/{table}/v-{uuid.uuid4().hex[:12]}"
 
     # ------------------------------------------------------------ staged rows and acknowledgements
 
@@ -107,32 +152,48 @@ class Warehouse:
         run_id = f"{int(extraction_ts.timestamp() * 1_000_000)}-{uuid.uuid4().hex[:8]}"
         stamped = rows.withColumns({"extraction_ts": ts_literal(extraction_ts),
                                     "run_id": F.lit(run_id)})
-        self.run_tables.add(table)
         self.append(STAGING, table, stamped, partition_by=("run_id",))
-        written = (self.spark.read.parquet(self.tables[self._name(STAGING, table)])
-                   .filter(F.col("run_id") == run_id)
-                   .groupBy("run_id").agg(F.count(F.lit(1)).alias("row_count"),
-                                          F.max("extraction_ts").alias("latest_stamp")))
-        self.append(STAGING, f"{table}__runs", written)
+        written = self._written(STAGING, table).filter(F.col("run_id") == run_id)
+        self.append(STAGING, f"{table}__runs", _summary(written))
         return run_id
 
     def runs(self, table: str) -> DataFrame:
         """One row per non-empty run of a staged table: run_id, row_count, latest_stamp."""
         return self.read(STAGING, f"{table}__runs")
 
-    def acknowledge(self, table: str, run_ids: list[str]) -> None:
-        """Mark every row of the given runs of a staged table loaded."""
+    def acknowledge(self, table: str, run_ids: list[str], at: dt.datetime | None = None) -> None:
+        """Mark every row of the given runs of a staged table loaded.
+
+        ``at`` is the time of the run that published them, by default the
+        latest of their own.
+        """
         if not run_ids:
             return
-        acks = self.spark.createDataFrame([(r,) for r in run_ids], "run_id string")
-        self.append(STAGING, f"{table}__acks", acks)
+        if at is None:
+            latest = self.runs(table).filter(F.col("run_id").isin(run_ids)).agg(
+                F.max(F.unix_micros("latest_stamp"))).first()[0]
+            published = F.timestamp_micros(F.lit(latest).cast("long"))
+        else:
+            published = ts_literal(at)
+        acks = self.spark.createDataFrame([(r,) for r in run_ids], "run_id string").coalesce(1)
+        self.append(STAGING, f"{table}__acks", acks.withColumn("published_at", published))
+
+    def published_by(self, table: str, at: dt.datetime) -> DataFrame:
+        """Staged rows that were published by the runs up to ``at``."""
+        rows = self.read(STAGING, table)
+        acks = (self.read(STAGING, f"{table}__acks").groupBy("run_id")
+                .agg(F.min("published_at").alias("published_at"))
+                .filter(F.col("published_at") <= ts_literal(at)).select("run_id"))
+        # One row per load run.
+        return rows.join(F.broadcast(acks), "run_id", "left_semi")
 
     def staged(self, table: str) -> DataFrame:
         """A staged table with its ``loaded`` flag (acknowledged run) and ``run_id``."""
         rows = self.read(STAGING, table)
         if not self.has(STAGING, f"{table}__acks"):
             return rows.withColumn("loaded", F.lit(False))
-        acks = self.read(STAGING, f"{table}__acks").distinct().withColumn("__ack", F.lit(True))
+        acks = (self.read(STAGING, f"{table}__acks").select("run_id").distinct()
+                .withColumn("__ack", F.lit(True)))
         # One row per load run: small whatever the size of the staged table.
         return (rows.join(F.broadcast(acks), "run_id", "left")
                 .withColumn("loaded", F.coalesce(F.col("__ack"), F.lit(False)))
@@ -149,8 +210,16 @@ class Warehouse:
 
     def restage(self, table: str, rows: DataFrame) -> None:
         """Replace a staged table whole (used by the rare corrective jobs), and its run table."""
-        path = f"{self.root}/{STAGING}/{table}/v-{uuid.uuid4().hex[:12]}"
+        path, runs_path = self._fresh(STAGING, table), self._fresh(STAGING, f"{table}__runs")
+        rows = self._fitted(table, rows)
         rows.write.partitionBy("run_id").parquet(path)
-        self.replace(STAGING, f"{table}__runs", self.spark.read.parquet(path).groupBy("run_id").agg(
-            F.count(F.lit(1)).alias("row_count"), F.max("extraction_ts").alias("latest_stamp")))
-        self.tables[self._name(STAGING, table)] = path
+        runs = _summary(self.spark.read.schema(rows.schema).parquet(path))
+        runs.write.parquet(runs_path)
+        self._record({self._name(STAGING, table): (path, rows.schema),
+                      self._name(STAGING, f"{table}__runs"): (runs_path, runs.schema)})
+
+
+def _summary(staged: DataFrame) -> DataFrame:
+    """One row per run: how many rows it staged, and its latest stamp."""
+    return staged.groupBy("run_id").agg(F.count(F.lit(1)).alias("row_count"),
+                                        F.max("extraction_ts").alias("latest_stamp"))

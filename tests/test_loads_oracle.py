@@ -14,6 +14,7 @@ CASES = {
     "initial_load": L.INITIAL_LOAD_SQL,
     "daily_refresh": L.DAILY_REFRESH_SQL,
     "late_refresh": L.LATE_REFRESH_SQL,
+    "late_refresh_since": L.LATE_REFRESH_SINCE_SQL,
     "rollback_day": L.ROLLBACK_DAY_SQL,
     "rewind_extraction": L.REWIND_EXTRACTION_SQL,
     "retention_reload": L.RETENTION_RELOAD_SQL,
