@@ -262,7 +262,7 @@ def quarantine_lines(source: Source, star: R.Star) -> DataFrame:
 
 def revenue_balance(source: Source, star: R.Star, fact: DataFrame) -> DataFrame:
     """Revenue totals and row counts of lines entering the fact, the fact and both marts."""
-    keyed = R.keyed_lines(R.line_rows(source, distinct=True), R.headers(source), star)
+    keyed = R.keyed_lines(R.line_rows(source), R.headers(source), star)
     keyed = keyed.filter(F.col("rev_amount").isNotNull())
     fitting = R.group_fact(keyed).select(F.col("transaction_id").alias("tid"), "revenue_type",
                                          "product_key")

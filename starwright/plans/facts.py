@@ -5,10 +5,10 @@ header's customer, store and business date.  The fact has one row per
 (transaction, revenue type, product) with surrogate keys; identical line
 rows (a repeated delivery) count once.
 
-Plan shape: lines shuffle once on ``tid`` to meet their headers (headers are
-resolved to customer and store keys first, so the wide line table never
-shuffles on customer); the product dimension is broadcast when its size
-check passes; the final grouping reuses the ``tid`` partitioning.
+Plan shape: lines shuffle once, on their transaction, to lose repeats, meet
+their headers and be grouped.  Headers are resolved to customer and store keys
+first, so the wide line table never shuffles on customer; the product dimension
+is broadcast when its size check passes.
 """
 
 from __future__ import annotations
@@ -70,31 +70,26 @@ def build_star(source: Source) -> Star:
 
 # ---------------------------------------------------------------- lines
 
-def line_rows(source: Source, distinct: bool = False) -> DataFrame:
-    """Sold and rented lines in one shape, before pricing.
+def line_rows(source: Source) -> DataFrame:
+    """Distinct sold and rented lines in one shape, before pricing.
 
-    Columns: kind, tid, product_id, product_type, revenue_type, quantity,
-    line_source.  Rented lines whose type is not exactly ``D`` or ``W`` are
-    dropped.  With ``distinct`` a line delivered twice (identical in every
-    column) is kept once; the duplicate removal aggregates map-side first, so
-    a large group of copies never lands whole in one task.
+    Columns: kind, tid, product_id, revenue_type, quantity, product_type.
+    Rented lines whose type is not exactly ``D`` or ``W`` are dropped.  A line
+    delivered twice (identical in every column) is kept once.  The lines are
+    dealt by transaction, which serves the removal of repeats, the join with
+    the headers and the grouping into fact rows alike.
     """
-    sold, rented = source.sold_lines, source.rented_lines
-    if distinct:
-        sold, rented = sold.dropDuplicates(), rented.dropDuplicates()
-    sold_rows = sold.select(
+    sold = source.sold_lines.select(
         F.lit(SALES_KIND).alias("kind"), "tid", F.col("productid").alias("product_id"),
-        F.lit(C.SALES_PRODUCT).alias("product_type"), F.lit(C.SALES).alias("revenue_type"),
-        F.col("noofitems").alias("quantity"))
+        F.lit(C.SALES).alias("revenue_type"), F.col("noofitems").alias("quantity"), "entered_at")
     daily = F.col("rentaltype") == "D"
-    rented_rows = (rented.filter(F.col("rentaltype").isin("D", "W"))
-                   .select(F.lit(RENTAL_KIND).alias("kind"), "tid",
-                           F.col("productid").alias("product_id"),
-                           F.lit(C.RENTAL_PRODUCT).alias("product_type"),
-                           F.when(daily, C.RENTAL_DAILY).otherwise(C.RENTAL_WEEKLY)
-                           .alias("revenue_type"),
-                           F.col("duration").alias("quantity")))
-    return sold_rows.unionByName(rented_rows)
+    rented = (source.rented_lines.filter(F.col("rentaltype").isin("D", "W"))
+              .select(F.lit(RENTAL_KIND).alias("kind"), "tid", F.col("productid").alias("product_id"),
+                      F.when(daily, C.RENTAL_DAILY).otherwise(C.RENTAL_WEEKLY).alias("revenue_type"),
+                      F.col("duration").alias("quantity"), "entered_at"))
+    return (sold.unionByName(rented).repartition("kind", "tid").dropDuplicates().drop("entered_at")
+            .withColumn("product_type", F.when(F.col("kind") == SALES_KIND, C.SALES_PRODUCT)
+                        .otherwise(C.RENTAL_PRODUCT)))
 
 
 def headers(source: Source) -> DataFrame:
@@ -225,7 +220,7 @@ def group_fact(keyed: DataFrame) -> DataFrame:
 
 def revenue_fact(source: Source, star: Star, point_in_time: bool = False) -> DataFrame:
     """The revenue fact of ``source`` resolved against ``star``."""
-    keyed = keyed_lines(line_rows(source, distinct=True), headers(source), star, point_in_time)
+    keyed = keyed_lines(line_rows(source), headers(source), star, point_in_time)
     return group_fact(keyed)
 
 

@@ -40,3 +40,17 @@ def test_extraction_cutoff_reaches_header_scans(spark):
     source = read_source(spark, SMALL)
     plan = _plan(I.incremental_extract(source, dt.date(2025, 3, 1)))
     assert plan.count("GreaterThan(tdate,2025-03-01)") >= 2
+
+
+def test_lines_shuffle_once(spark):
+    source = read_source(spark, SMALL)
+    star = R.build_star(source)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(R.revenue_fact(source, star))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    by_transaction = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "tid#" in line]
+    # One for the lines, one for the headers; repeats, join and grouping need no other.
+    assert len(by_transaction) == 2, plan
