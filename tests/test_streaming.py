@@ -101,14 +101,14 @@ def test_dedup_and_late_streams(spark, split):
     assert got.count() == got.distinct().count()
 
     late = spark.read.parquet(f"{late_root}/late_lines")
-    expected = 0
-    for lines, heads in [(src.sold_lines, src.sales_transactions),
-                         (src.rented_lines, src.rental_transactions)]:
-        expected += (lines.distinct().join(heads.select("tid", "tdate"), "tid")
-                     .filter(F.col("tdate").isNotNull()
-                             & (F.to_date(F.col("entered_at")) > F.col("tdate"))).count())
-    assert late.count() == expected
-    assert late.filter(F.col("lag_days") <= 0).count() == 0
+    expected = []
+    for name, lines, heads in [("sold_lines", src.sold_lines, src.sales_transactions),
+                               ("rented_lines", src.rented_lines, src.rental_transactions)]:
+        days = F.datediff(F.to_date("entered_at"), "tdate")
+        expected += [tuple(r) for r in lines.distinct().join(heads.select("tid", "tdate"), "tid").filter(days > 0)
+                     .select(F.lit(name), "tid", "productid", "entered_at", "tdate", days).collect()]
+    assert expected
+    assert _rows(late, ["source", "tid", "product_id", "entered_at", "tdate", "lag_days"]) == sorted(expected)
 
 
 def test_product_history_stream(spark, split):
