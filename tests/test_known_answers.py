@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.plans import facts as R
+from starwright.plans import history as H
 from starwright.plans import incremental as I
 from starwright.plans.warehouse import WAREHOUSE, Warehouse
 from starwright.sources import SOURCE_SCHEMAS, Source
@@ -42,7 +43,7 @@ ROWS = {
                    ("3X3", "102", 2)],
     "rental_transactions": ["tid customerid storeid tdate", ("201", "3-4-555", "S3", DAY2)],
     "rented_lines": ["productid tid rentaltype duration", ("3X3", "201", "D", 2), ("4X4", "201", "W", 1)],
-    "member_changes": ["change_id"],
+    "member_changes": ["change_id entity member_id attribute new_value changed_at"],
 }
 
 
@@ -103,3 +104,27 @@ def test_late_line_waits_for_the_late_load(spark, loaded):
     assert amounts(I.late_refresh(source, loaded, NEXT_NIGHT)) == ["20.00"]
     assert I.late_refresh(source, loaded, NEXT_NIGHT).count() == 0
     assert I.warehouse_fact(loaded).select(*R.FACT_KEY).distinct().count() == 7
+
+
+def change_product(spark, wh, product: str, attribute: str, value: str) -> Source:
+    """Change a sales product on 30 March and run the Type 2 load that evening."""
+    noon = dt.datetime(2025, 3, 30, 12, tzinfo=dt.timezone.utc)
+    source = shop(spark, member_changes=[(1, "product", product, attribute, value, noon)])
+    dim = H.scd2_products(source, wh.read(WAREHOUSE, "dim_product"), NEXT_NIGHT)
+    I.upsert_dimension(wh, "dim_product", dim, NEXT_NIGHT, member=["product_id", "product_type"])
+    return source
+
+
+def test_new_price_opens_a_version_and_adds_no_fact(spark, loaded):
+    source = change_product(spark, loaded, "1X3", "productprice", "200.00")
+    versions = loaded.read(WAREHOUSE, "dim_product").filter("product_id = '1X3'").orderBy("product_key")
+    assert [tuple(r) for r in versions.select("product_key", "sales_product_price", "dv_until").collect()] == [
+        (1, Decimal("150.00"), dt.date(2025, 3, 29)), (8, Decimal("200.00"), dt.date(2040, 1, 1))]
+    assert I.late_refresh(source, loaded, NEXT_NIGHT).count() == 0
+    assert I.warehouse_fact(loaded).count() == 6
+
+
+def test_renamed_sales_product_leaves_the_rental_of_the_same_id(spark, loaded):
+    change_product(spark, loaded, "3X3", "productname", "Floor pump")
+    names = loaded.read(WAREHOUSE, "dim_product").filter("product_id = '3X3'").orderBy("product_key")
+    assert [r[0] for r in names.select("product_name").collect()] == ["Pump", "Bike", "Floor pump"]
