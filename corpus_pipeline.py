@@ -55,8 +55,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files and return each document's place, length and checksum in them."""
-    return token_checksums(write_token_files(docs, tokenizer_json(), scratch_path(spark, "tokens")))
+    """Write the token files and return each document's place, length and checksum in them.
+
+    Documents keep the order of ``docs``, which is read from files: that of training.
+    """
+    return token_checksums(write_token_files(docs, tokenizer_json(), scratch_path(spark, "tokens"),
+                                             order_by=["_metadata.file_name", "_metadata.row_index"]))
 
 
 STAGES = [

@@ -1,6 +1,7 @@
 """Token ids of a corpus in Parquet files made for selective reading.
 
-Files follow each other in ascending order of document id.  Each holds the
+Files follow each other in ascending order of document id, or of the columns
+that the caller names, such as a place in a training order.  Each holds the
 columns ``doc_id``, ``start`` (ids before the document in its file), ``part``
 (the file's number) and ``ids`` (a list of 32-bit integers, dictionary or delta
 encoded).  Row groups are small and have page indexes, so a reader that wants
@@ -16,7 +17,7 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -44,24 +45,29 @@ _FILE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("part", pa.in
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0,
                       encoding: str = "dictionary", id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """Encode every text, end it with ``end_id`` and write all in ascending order of id.
+                      text_col: str = "text", order_by: Sequence[str] = ()) -> DataFrame:
+    """Encode every text, end it with ``end_id`` and write all in ascending order.
+
+    The order is that of the columns ``order_by``, by default of the id.
 
     ``tokenizer`` is the JSON text of a tokenizer of the `tokenizers` library.
     ``folder`` is any address that both Spark and pyarrow can open.  Returns
     the manifest: ``part``, ``path``, ``documents``, ``tokens`` and ``start``
     (ids in all files before).
 
-    Null and empty texts have the end id alone.  Rows without an id come
-    first; rows that share an id follow each other.  Other columns are ignored.
+    Null and empty texts have the end id alone.  In the order of ids, rows
+    without one come first and rows that share one follow each other.  Other
+    columns are ignored.
     """
     if encoding not in ("dictionary", "delta"):
         raise ValueError("encoding is 'dictionary' or 'delta'")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.col(text_col).cast("string").alias("text"))
+                        F.col(text_col).cast("string").alias("text"),
+                        *[F.col(c).alias(f"order{k}") for k, c in enumerate(order_by)])
+    order = [f"order{k}" for k in range(len(order_by))] or ["doc_id"]
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ordered = texts.repartitionByRange(int(size // FILE_BYTES) + 1, "doc_id") \
-        .sortWithinPartitions("doc_id", "text")
+    ordered = texts.repartitionByRange(int(size // FILE_BYTES) + 1, *order) \
+        .sortWithinPartitions(*dict.fromkeys([*order, "doc_id", "text"])).select("doc_id", "text")
     manifest = stored(ordered.mapInArrow(
         lambda batches: _write(batches, tokenizer, folder.rstrip("/"), end_id, encoding),
         "part int, path string, documents long, tokens long"), "manifest")

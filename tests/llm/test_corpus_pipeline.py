@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline as P
@@ -29,6 +30,10 @@ def test_stages(spark, tmp_path):
             assert after.join(labels.filter("quality = 0"), "doc_id").count() < 0.1 * labels.filter("quality = 0").count()
         if k == 1:
             assert after.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").count() == 0
+        if k == 4:
+            mixed = [i for file in sorted((tmp_path / "3").glob("part-*"))
+                     for i in pq.ParquetFile(file).read(["doc_id"])["doc_id"].to_pylist()]
+            assert [r.doc_id for r in after.orderBy("start").collect()] == mixed != sorted(mixed)
         counts.append(after.count())
         docs = after if k < len(P.STAGES) - 1 else docs
     assert counts[0] > counts[1] > counts[2] > 0 and counts[4] == counts[3]

@@ -41,6 +41,16 @@ def test_round_trip(spark, tmp_path, monkeypatch, encoding):
     assert wanted in used["ids.list.element"].encodings and used["doc_id"].has_offset_index
 
 
+def test_order_of_other_columns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "FILE_BYTES", 500)
+    rows = [(k % 7, f"text {k}", (k * 37) % 100 // 10, (k * 37) % 10) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, day int, place int")
+    manifest = write_token_files(docs, tokenizer_json(), str(tmp_path), order_by=["day", "place"])
+    assert manifest.count() > 1
+    got = [r.doc_id for r in token_checksums(manifest).orderBy("start").collect()]
+    assert got == [r[0] for r in sorted(rows, key=lambda r: r[2:])]
+
+
 def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     manifest = write_token_files(docs, tokenizer_json(), str(tmp_path))
