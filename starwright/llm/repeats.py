@@ -61,9 +61,12 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 5,
     def seeds(table: pa.Table) -> pa.Table:
         found = []
         for _, _, words in _sorted_slices(table):
-            _, anchors = _anchored(words, window, anchor)
+            at, anchors = _anchored(words, window, anchor)
             if len(anchors):
-                found.append(anchors[np.flatnonzero(np.diff(anchors, prepend=~anchors[:1]))])
+                # Neighbours with one anchor count once, but never across two texts.
+                begins = np.diff(anchors, prepend=~anchors[:1]) != 0
+                begins |= np.diff(words.text_of[at], prepend=-1) != 0
+                found.append(anchors[begins])
         keys = np.concatenate(found) if found else np.empty(0, np.uint64)
         return _send(table, keys, np.zeros(len(keys), np.int64), chunks, repeats_within=True)
 

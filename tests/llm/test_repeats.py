@@ -42,5 +42,11 @@ def test_equals_plain_search(spark, monkeypatch):
         assert spans == {(*w[:4], frozenset(w[4])) for w in want}
 
 
+def test_neighbouring_texts_with_one_anchor(spark):
+    passage = " ".join(f"w{k}" for k in range(13))
+    docs = spark.createDataFrame([(1, passage), (2, passage)], "doc_id long, text string")
+    assert sorted((r.doc_id, r.n_removed) for r in remove_repeats(docs).collect()) == [(1, 0), (2, 13)]
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
