@@ -168,18 +168,18 @@ def _with_leaves(batch: pa.RecordBatch, leaves: list) -> pa.RecordBatch:
 def _nearest(own: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` nearest in one slice of a leaf, itself left out."""
     found = [np.empty((3, 0))]
-    vectors, ids = _matrix(own["vector"]), own["vec_id"].to_numpy()
+    own = own.sort_by("vec_id")
+    vectors = _matrix(own["vector"])
+    # Rows that repeat an id are one neighbour, so that they don't crowd out others.
+    ids, begins = np.unique(own["vec_id"].to_numpy(), return_index=True)
     asked, places, scores = [], [], []
     if len(ids):
         for query, vector in zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"])):
-            distance = np.sqrt(np.square(vectors - vector).sum(axis=1))
+            distance = np.minimum.reduceat(np.sqrt(np.square(vectors - vector).sum(axis=1)), begins)
             others = np.flatnonzero(ids != query)
             if len(others) > k:  # keep all that tie with the last
                 others = others[distance[others] <= np.partition(distance[others], k - 1)[k - 1]]
-            best = others[np.lexsort((ids[others], distance[others]))]
-            # Rows that repeat an id may not crowd out others.
-            _, once = np.unique(ids[best], return_index=True)
-            best = best[np.sort(once)][:k]
+            best = others[np.lexsort((ids[others], distance[others]))][:k]
             asked.append(np.full(len(best), query))
             places.append(ids[best])
             scores.append(distance[best])

@@ -42,6 +42,14 @@ def test_exact_when_all_leaves_are_seen(spark, monkeypatch):
     assert nearest_neighbours(table.filter("vec_id > 899"), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_crowd_out_nobody(spark):
+    rng = np.random.default_rng(2)
+    rows = [(k, rng.normal(size=4).tolist()) for k in range(20)]
+    table = spark.createDataFrame(rows + rows + rows[3:4] * 10, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, F.col("vec_id") < 5).collect()
+    assert sorted(map(tuple, got)) == plain(rows, lambda i: i < 5, 10)
+
+
 def test_recall(spark):
     table = spark.read.parquet(f"{LARGE}/embeddings.parquet").filter("embedding IS NOT NULL")
     rows = [(r.vec_id, r.embedding) for r in table.collect()]
