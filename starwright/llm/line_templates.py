@@ -1,11 +1,11 @@
 """Removal of lines that follow a template recurring across documents.
 
 Lines are parsed as logs are, with a tree of fixed depth: the first level is the
-number of words, the next ones are the leading words, with words that hold
-digits read as a variable.  Within a leaf, a word that recurs at its place is
-part of a template; any other is a variable field.  So "Posted by Ann on 3 May"
-and "Posted by Bob on 9 June" follow one template.  Lines whose template occurs
-in many documents are dropped.
+number of words, the next ones are the leading words.  Words that hold digits
+are read as a variable there.
+
+Within a leaf, a word that recurs at its place is part of a template; any other
+is a variable field.  Lines whose template occurs in many documents are dropped.
 
 All counts are grouped sums over documents, so no leaf, however common, is
 gathered anywhere, and the outcome doesn't depend on the order of lines.
@@ -13,30 +13,28 @@ gathered anywhere, and the outcome doesn't depend on the order of lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from .components import stored
 from .words import SPACED, mix, split_words, text_slices
 
 #: Leading words that lead to a leaf.
 DEPTH = 3
-VARIABLE = "<*>"
+#: Stands for a leading word that is a variable.
+VARIABLE = 1
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 4, min_fixed: float = 0.5,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop lines whose template occurs in at least ``min_docs`` documents.
 
-    Lines with fewer than ``min_words`` words say too little to be judged and
-    stay, as do lines of which less than ``min_fixed`` is fixed by the
-    template.  Returns one row per input row: ``doc_id``, ``n_lines``,
+    Lines of which less than ``min_fixed`` is fixed by the template stay.
+    Lines with fewer than ``min_words`` words must be fixed as a whole.  Returns one row per input row: ``doc_id``, ``n_lines``,
     ``n_dropped`` and ``kept_text`` (the other lines, as they were).
 
     A null text has no lines and stays null.  Rows that repeat an id and a
@@ -44,23 +42,23 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 4
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")) \
         .withColumn("key", F.xxhash64("doc_id", "text"))
-    filed = texts.withColumn("leaves", _leaves(min_words)("text"))
-    lines = filed.select("key", F.explode(F.array_distinct("leaves")).alias("leaf")).filter("leaf <> 0")
-    busy = stored(_documents(lines, "leaf").filter(F.col("n") >= min_docs).select("leaf"), "leaves")
-    placed = filed.select("key", F.posexplode(F.arrays_zip(F.split("text", "\n").alias("content"), "leaves"))
-                          .alias("line", "at")).select("key", "line", "at.content", F.col("at.leaves").alias("leaf"))
-    known = stored(placed.filter("leaf <> 0").join(busy, "leaf").withColumn(
+    filed = _filed(texts, min_docs)
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    known = stored(lines.join(filed, ["key", "line"]).withColumn(
         "words", F.split(F.trim(F.regexp_replace("content", r"[\x09-\x0D]", " ")), " +")).drop("content"), "lines")
-    places = known.select("key", "line", "leaf", F.posexplode("words").alias("place", "word"))
-    recurring = stored(_documents(places, "leaf", "place", "word").filter(F.col("n") >= min_docs).drop("n"), "words")
-    fixed = places.join(recurring, ["leaf", "place", "word"]).groupBy("key", "line", "leaf") \
-        .agg(F.array_sort(F.collect_set(F.struct("place", "word"))).alias("fixed"))
+    places = known.select("key", "line", "leaf", F.size("words").alias("n_words"),
+                          F.posexplode("words").alias("place", "word"))
+    recurring = stored(_documents(places, "leaf", "place", "word").filter(F.col("n") >= min_docs), "words")
+    fixed = places.join(recurring, ["leaf", "place", "word"]).groupBy("key", "line", "n_words").agg(
+        F.array_sort(F.collect_set(F.struct((-F.col("n")).alias("order"),
+                                            F.xxhash64("leaf", "place", "word").alias("word")))).alias("fixed"))
+    least = F.when(F.col("n_words") < min_words, F.col("n_words")).otherwise(F.ceil(min_fixed * F.col("n_words")))
     parsed = stored(
-        known.select("key", "line", F.size("words").alias("n_words"))
-        .join(fixed, ["key", "line"]).filter(F.size("fixed") >= min_fixed * F.col("n_words"))
-        .select("key", "line", F.xxhash64("leaf", "fixed").alias("template")), "parsed")
-    templates = stored(_documents(parsed, "template").filter(F.col("n") >= min_docs).select("template"), "templates")
-    dropped = stored(parsed.join(templates, "template").groupBy("key")
+        fixed.filter(F.size("fixed") >= least)
+        .select("key", "line", F.explode(_templates("fixed.order", "fixed.word", least.cast("long"))).alias("one"))
+        .select("key", "line", "one.*"), "parsed")
+    templates = stored(_documents(parsed, "template").filter(F.col("n") >= min_docs), "templates")
+    dropped = stored(parsed.join(templates, "template").filter("n >= needed").groupBy("key")
                      .agg(F.collect_set("line").alias("gone")), "dropped")
 
     content = F.split("text", "\n")
@@ -75,34 +73,63 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 4
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("kept_text"))
 
 
-def _leaves(min_words: int) -> Callable[[str], Column]:
-    """A function that files each line of a text: by its number of words and its leading words.
+def _filed(texts: DataFrame, min_docs: int) -> DataFrame:
+    """The leaf of each line, for leaves that at least ``min_docs`` documents reach: ``key``, ``line``, ``leaf``."""
+    words = [f"word{place}" for place in range(DEPTH)]
+    lines = texts.select("key", F.posexplode(_paths("text")).alias("line", "path")) \
+        .select("key", "line", F.col("path")[0].alias("leaf"),
+                *[F.col("path")[k + 1].alias(word) for k, word in enumerate(words)]).filter("leaf > 0")
+    lines = stored(lines.select("key", "line", F.xxhash64("leaf", *words).alias("leaf")).distinct(), "filed")
+    busy = stored(_documents(lines, "leaf").filter(F.col("n") >= min_docs).select("leaf"), "leaves")
+    return lines.join(busy, "leaf")
 
-    Lines with fewer than ``min_words`` words are filed under 0.
-    """
-    @F.arrow_udf(ArrayType(LongType()))
-    def leaves(texts: pa.Array) -> pa.Array:
-        parts = [_filed(part, min_words) for _, part in text_slices(texts)]
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int64())), *parts])
 
-    return leaves
+@F.arrow_udf(ArrayType(ArrayType(LongType())))
+def _paths(texts: pa.Array) -> pa.Array:
+    """For each line of a text its number of words and its leading words, hashed; 0 where it has no more."""
+    kind = pa.list_(pa.list_(pa.int64()))
+    return pa.concat_arrays([pa.array([], kind), *[_leading(part).cast(kind) for _, part in text_slices(texts)]])
 
 
-def _filed(texts: pa.Array, min_words: int) -> pa.Array:
+def _leading(texts: pa.Array) -> pa.Array:
     words = split_words(texts, SPACED)
     breaks = np.append(0, np.cumsum(words.data == 10))
     digits = np.append(0, np.cumsum((words.data >= 48) & (words.data <= 57)))
-    named = np.where(digits[words.end] > digits[words.start], np.uint64(1), words.hash)
+    named = np.where(digits[words.end] > digits[words.start], VARIABLE, words.hash.view(np.int64))
     size = np.bincount(breaks[words.start], minlength=breaks[-1])
     first = np.cumsum(size) - size
-    leaf = size.astype(np.uint64)
+    path = np.zeros((len(size), DEPTH + 1), np.int64)
+    path[:, 0] = size
     for place in range(DEPTH):
         has = np.flatnonzero(size > place)
-        leaf[has] = mix(leaf[has] * np.uint64(31) + named[first[has] + place])
-    leaf[size < min_words] = 0
+        path[has, place + 1] = named[first[has] + place]
     ends = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64) + 1))
     # A null text becomes one empty line here; it has none once it is split.
-    return pa.ListArray.from_arrays(pa.array(breaks[ends], pa.int32()), pa.array(leaf.view(np.int64)))
+    lines = pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1) * (DEPTH + 1), pa.int32()), pa.array(path.ravel()))
+    return pa.ListArray.from_arrays(pa.array(breaks[ends], pa.int32()), lines)
+
+
+@F.arrow_udf(ArrayType(StructType([StructField("template", LongType()), StructField("needed", LongType())])))
+def _templates(order: pa.Array, words: pa.Array, least: pa.Array) -> pa.Array:
+    """The sets of at least ``least`` most common words of each line, and in how many documents each has to occur.
+
+    Words come with the negative number of their documents, in ascending order.
+    """
+    sizes = order.value_lengths().to_numpy().astype(np.int64)
+    ends = np.cumsum(sizes)
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    n = -order.flatten().to_numpy()
+    total = np.append(np.uint64(0), np.cumsum(mix(words.flatten().to_numpy().view(np.uint64))))
+    begin = (ends - sizes)[line]
+    count = np.arange(1, len(n) + 1) - begin
+    last = count == sizes[line]
+    whole = last
+    taken = np.flatnonzero(whole & (count >= least.to_numpy()[line]))
+    template = mix(total[taken + 1] - total[begin[taken]]).view(np.int64)
+    needed = np.where(last[taken], 0, (n[taken] + 1) // 2)
+    cuts = np.searchsorted(line[taken], np.arange(len(sizes) + 1))
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(
+        [pa.array(template, pa.int64()), pa.array(needed, pa.int64())], ["template", "needed"]))
 
 
 def _documents(rows: DataFrame, *what: str) -> DataFrame:

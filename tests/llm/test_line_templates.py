@@ -13,26 +13,33 @@ from .odd_texts import made_up_texts
 
 def plain(rows, min_docs, min_words=4, min_fixed=0.5):
     known = []
-    for d, (i, text) in enumerate(rows):
+    for i, text in rows:
         for at, line in enumerate((text or "").split("\n")):
             w = [x for x in re.split(r"[\x09-\x0D ]+", line) if x]
-            if len(w) >= min_words:
-                known.append((rows.index((i, text)), at, w, (len(w), *("<*>" if re.search("[0-9]", x) else x for x in w[:3]))))
-    count = lambda pairs: {k: len(v) for k, v in pairs.items()}
+            if w:
+                known.append((rows.index((i, text)), at, w, (len(w),)))
     leaves, words, templates = defaultdict(set), defaultdict(set), defaultdict(set)
+    for place in range(3):
+        children = defaultdict(set)
+        named = [leaf + ("<*>" if re.search("[0-9]", "".join(w[place:place + 1])) else "".join(w[place:place + 1]),)
+                 for _, _, w, leaf in known]
+        for (d, *_), child in zip(known, named):
+            children[child].add(d)
+        known = [(d, at, w, child)
+                 for (d, at, w, leaf), child in zip(known, named)]
     for d, _, w, leaf in known:
         leaves[leaf].add(d)
-    known = [x for x in known if len(leaves[x[3]]) >= min_docs]
-    for d, _, w, leaf in known:
         for p, x in enumerate(w):
             words[leaf, p, x].add(d)
     parsed = []
     for d, at, w, leaf in known:
-        fixed = tuple((p, x) for p, x in enumerate(w) if len(words[leaf, p, x]) >= min_docs)
-        if len(fixed) >= min_fixed * len(w):
-            templates[leaf, fixed].add(d)
-            parsed.append((d, at, (leaf, fixed)))
-    gone = {(d, at) for d, at, t in parsed if len(templates[t]) >= min_docs}
+        n = {(p, x): len(words[leaf, p, x]) for p, x in enumerate(w) if len(words[leaf, p, x]) >= min_docs}
+        for least in [min_docs] if len(leaves[leaf]) >= min_docs else ():
+            fixed = tuple(k for k in n if n[k] >= least)
+            if len(fixed) >= (len(w) if len(w) < min_words else min_fixed * len(w)):
+                templates[leaf, fixed].add(d)
+                parsed.append((d, at, (leaf, fixed), max(min_docs, 0)))
+    gone = {(d, at) for d, at, t, needed in parsed if len(templates[t]) >= needed}
     for i, text in rows:
         d = rows.index((i, text))
         lines = text.split("\n") if text is not None else []
@@ -55,3 +62,13 @@ def test_equals_plain_tree(spark):
         assert sorted(got, key=str) == sorted(plain(rows, min_docs), key=str)
         assert sum(r[2] for r in got) >= 80
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def dropped(spark, lines, **options):
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    return sum(r.n_dropped for r in drop_recurring_lines(docs, **options).collect())
+
+
+def test_short_lines_recur_as_a_whole(spark):
+    lines = ["All rights reserved."] * 10 + ["Home"] * 10 + [f"All rights {c}" for c in "abcdefghijkl"]
+    assert dropped(spark, lines) == 20
