@@ -4,8 +4,12 @@ Lines are parsed as logs are, with a tree of fixed depth: the first level is the
 number of words, the next ones are the leading words.  Words that hold digits
 are read as a variable there.
 
-Within a leaf, a word that recurs at its place is part of a template; any other
-is a variable field.  Lines whose template occurs in many documents are dropped.
+Within a leaf, the words of a line are ordered by how many documents hold them
+at their place.  The fixed words of a template are in all its documents, so
+they come before the values of its variable fields, however many documents
+there are.  Therefore each set of the most common words of a line is tried as
+its template.  So "Posted by Ann on 3 May" and "Posted by Bob on 9 June" follow
+one template.  Lines whose template occurs in many documents are dropped.
 
 All counts are grouped sums over documents, so no leaf, however common, is
 gathered anywhere, and the outcome doesn't depend on the order of lines.
@@ -34,7 +38,10 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10, min_words: int = 4
     """Drop lines whose template occurs in at least ``min_docs`` documents.
 
     Lines of which less than ``min_fixed`` is fixed by the template stay.
-    Lines with fewer than ``min_words`` words must be fixed as a whole.  Returns one row per input row: ``doc_id``, ``n_lines``,
+    Lines with fewer than ``min_words`` words must be fixed as a whole.  A
+    template that leaves out recurring words of a line also has to occur in
+    half of the documents that hold its rarest word: else its words only
+    happen to meet.  Returns one row per input row: ``doc_id``, ``n_lines``,
     ``n_dropped`` and ``kept_text`` (the other lines, as they were).
 
     A null text has no lines and stays null.  Rows that repeat an id and a
@@ -123,7 +130,8 @@ def _templates(order: pa.Array, words: pa.Array, least: pa.Array) -> pa.Array:
     begin = (ends - sizes)[line]
     count = np.arange(1, len(n) + 1) - begin
     last = count == sizes[line]
-    whole = last
+    # Words that equally many documents hold enter together.
+    whole = last | (np.append(n[1:], 0) != n)
     taken = np.flatnonzero(whole & (count >= least.to_numpy()[line]))
     template = mix(total[taken + 1] - total[begin[taken]]).view(np.int64)
     needed = np.where(last[taken], 0, (n[taken] + 1) // 2)

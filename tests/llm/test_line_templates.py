@@ -34,11 +34,11 @@ def plain(rows, min_docs, min_words=4, min_fixed=0.5):
     parsed = []
     for d, at, w, leaf in known:
         n = {(p, x): len(words[leaf, p, x]) for p, x in enumerate(w) if len(words[leaf, p, x]) >= min_docs}
-        for least in [min_docs] if len(leaves[leaf]) >= min_docs else ():
+        for least in set(n.values()) if len(leaves[leaf]) >= min_docs else ():
             fixed = tuple(k for k in n if n[k] >= least)
             if len(fixed) >= (len(w) if len(w) < min_words else min_fixed * len(w)):
                 templates[leaf, fixed].add(d)
-                parsed.append((d, at, (leaf, fixed), max(min_docs, 0)))
+                parsed.append((d, at, (leaf, fixed), max(min_docs, least / 2 if len(fixed) < len(n) else 0)))
     gone = {(d, at) for d, at, t, needed in parsed if len(templates[t]) >= needed}
     for i, text in rows:
         d = rows.index((i, text))
@@ -72,3 +72,12 @@ def dropped(spark, lines, **options):
 def test_short_lines_recur_as_a_whole(spark):
     lines = ["All rights reserved."] * 10 + ["Home"] * 10 + [f"All rights {c}" for c in "abcdefghijkl"]
     assert dropped(spark, lines) == 20
+
+
+def test_one_template_in_any_number_of_documents(spark):
+    rng = random.Random(3)
+    months = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
+              "October", "November", "December"]
+    for n in (100, 1000, 2000, 10_000):
+        lines = [f"Posted on {rng.randrange(1, 32)} {rng.choice(months)} by the editorial staff" for _ in range(n)]
+        assert dropped(spark, lines) == n
