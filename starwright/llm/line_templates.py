@@ -1,8 +1,8 @@
 """Removal of lines that follow a template recurring across documents.
 
 Lines are parsed as logs are, with a tree of fixed depth: the first level is the
-number of words, the next ones are the leading words.  Words that hold digits
-are read as a variable there.
+number of words, the next ones are the leading words.  Words that hold digits,
+or that few documents hold below their parent, are read as a variable there.
 
 Within a leaf, the words of a line are ordered by how many documents hold them
 at their place.  The fixed words of a template are in all its documents, so
@@ -86,7 +86,13 @@ def _filed(texts: DataFrame, min_docs: int) -> DataFrame:
     lines = texts.select("key", F.posexplode(_paths("text")).alias("line", "path")) \
         .select("key", "line", F.col("path")[0].alias("leaf"),
                 *[F.col("path")[k + 1].alias(word) for k, word in enumerate(words)]).filter("leaf > 0")
-    lines = stored(lines.select("key", "line", F.xxhash64("leaf", *words).alias("leaf")).distinct(), "filed")
+    for place, word in enumerate(words):
+        lines = stored(lines.withColumn("child", F.xxhash64("leaf", word)).drop(word), "nodes")
+        common = stored(_documents(lines, "child").filter(F.col("n") >= min_docs)
+                        .select(F.col("child").alias("common")), "common")
+        lines = lines.join(common, F.col("child") == F.col("common"), "left").select(
+            "key", "line", F.coalesce("common", F.xxhash64("leaf", F.lit(VARIABLE))).alias("leaf"), *words[place + 1:])
+    lines = stored(lines.distinct(), "filed")
     busy = stored(_documents(lines, "leaf").filter(F.col("n") >= min_docs).select("leaf"), "leaves")
     return lines.join(busy, "leaf")
 

@@ -25,7 +25,7 @@ def plain(rows, min_docs, min_words=4, min_fixed=0.5):
                  for _, _, w, leaf in known]
         for (d, *_), child in zip(known, named):
             children[child].add(d)
-        known = [(d, at, w, child)
+        known = [(d, at, w, child if len(children[child]) >= min_docs else leaf + ("<*>",))
                  for (d, at, w, leaf), child in zip(known, named)]
     for d, _, w, leaf in known:
         leaves[leaf].add(d)
@@ -81,3 +81,9 @@ def test_one_template_in_any_number_of_documents(spark):
     for n in (100, 1000, 2000, 10_000):
         lines = [f"Posted on {rng.randrange(1, 32)} {rng.choice(months)} by the editorial staff" for _ in range(n)]
         assert dropped(spark, lines) == n
+
+
+def test_names_among_the_leading_words(spark):
+    names = ["Ann", "Bob", "Cleo", "Dan", "Eve", "Finn", "Gus", "Hal", "Ida", "Jo"]
+    lines = [f"Posted by {name} on {day} {month}" for name in names for day, month in ((3, "May"), (9, "June"), (12, "July"))]
+    assert dropped(spark, lines) == 30
