@@ -32,21 +32,36 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.withColumn("statistics", text_statistics("text")).filter(score >= LEAST_QUALITY).drop("statistics")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, a key for each row by its place in the files that ``docs`` is read from.
+
+    Ids may be missing or shared, and then say nothing about a single row.
+    """
+    return docs.withColumn("row_key", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Documents without an id belong to no group and stay.
+    Documents without an id stay only where their group has none with one.
+    Texts without words are copies only if they share an id.
     """
-    kept = near_copies(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = docs.filter("doc_id IS NOT NULL").join(stored(kept, "kept"), F.col("doc_id") == F.col("kept_id"), "left_semi")
-    return named.dropDuplicates(["doc_id", "text"]).unionByName(docs.filter("doc_id IS NULL"))
+    rows = with_row_key(docs)
+    copies = near_copies(rows, id_col="row_key").withColumnRenamed("doc_id", "row_key")
+    named = rows.select("row_key", "doc_id", F.xxhash64("text").alias("text_key"))
+    group = F.when((F.col("n_shingles") == 0) & F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text_key")) \
+        .otherwise(F.col("component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "row_key"))
+    kept = named.join(copies, "row_key").groupBy(group.alias("group")).agg(first.alias("first")).select("first.row_key")
+    return rows.join(stored(kept, "kept"), "row_key", "left_semi").select(*docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter one."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = find_overlap(docs, benchmark).filter(F.size("hits") > 0).select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(stored(hit, "overlap"), F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    rows = with_row_key(docs)
+    hit = find_overlap(rows, benchmark, id_col="row_key").filter(F.size("hits") > 0).select(F.col("doc_id").alias("row_key"))
+    return rows.join(stored(hit, "overlap"), "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,6 +39,21 @@ def test_stages(spark, tmp_path):
     assert counts[0] > counts[1] > counts[2] > 0 and counts[4] == counts[3]
 
 
+def test_rows_without_an_id_of_their_own(spark, tmp_path):
+    item = spark.read.parquet(f"{SMALL}/benchmark.parquet").filter("size(split(text, ' ')) > 12").first().text
+    clean = [" ".join(f"{name}{k}" for k in range(30)) for name in "abcd"]
+    # Made-up rows: missing and shared ids, copies among them, and two texts with a benchmark item.
+    rows = [(None, clean[0]), (None, clean[0]), (None, clean[1]), (5, clean[1]), (7, clean[2]), (7, clean[3]),
+            (None, f"x {item}"), (7, f"y {item} z"), (9, ""), (9, ""), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "all"))
+    docs = spark.read.parquet(str(tmp_path / "all"))
+    left = P.remove_benchmark(spark, docs, SMALL).collect()
+    assert sorted(map(tuple, left), key=str) == sorted(rows[:6] + rows[8:], key=str)
+    spark.createDataFrame(left, docs.schema).write.parquet(str(tmp_path / "left"))
+    once = P.keep_one_of_each(spark, spark.read.parquet(str(tmp_path / "left")), SMALL).collect()
+    assert sorted(map(tuple, once), key=str) == sorted([rows[0], *rows[3:6], rows[8], rows[10]], key=str)
+
+
 def test_run(spark):
     out = P.run(spark, SMALL)
     last = out.orderBy(F.desc("start")).first()
