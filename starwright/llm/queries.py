@@ -9,8 +9,9 @@ to keep and easy to compare between runs.
 from __future__ import annotations
 
 import os
+import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.session import scratch_path
@@ -20,10 +21,13 @@ from .benchmark_overlap import find_overlap
 from .components import stored
 from .curriculum import schedule_documents
 from .line_templates import drop_recurring_lines
+from .merkle import folded_root, merkle_manifest, row_digest
 from .near_copies import near_copies
 from .neighbours import nearest_neighbours
+from .personal_data import find_personal_data
 from .quality import fit_rules, text_statistics
 from .repeats import remove_repeats
+from .resampling import resample
 from .token_files import token_checksums, write_token_files
 
 
@@ -97,3 +101,33 @@ def recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without lines of templates seen in ten documents or more."""
     return drop_recurring_lines(_table(spark, folder, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """A draw of 5% of the documents of 20 words or more, by likeness to the benchmark's texts."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and place of e-mail and network addresses, card and phone numbers and more in every document."""
+    plain = ["email", "ip", "card", "phone"]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return find_personal_data(_table(spark, folder, "documents")).select(
+        "doc_id", *[F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in plain],
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"].isin(plain))), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle proof of every document, tried on a copy in which every third text has lost its capitals."""
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    text = F.when(altered, F.translate("text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+    copy = row_digest("doc_id", "source", "lang", "n_chars", text)
+    manifest = merkle_manifest(_table(spark, folder, "documents"), carry={"copied_leaf": copy})
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return manifest.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                           folded_root("copied_leaf", "proof").alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
