@@ -2,10 +2,11 @@
 
     python -m starwright daily_store_snapshot <source folder> <output folder>
 
-Two jobs keep a warehouse in a folder of its own instead, from night to night:
+Some jobs keep a warehouse in a folder of its own instead, from night to night:
 
     python -m starwright create_warehouse <source folder> <warehouse folder>
-    python -m starwright load_night <source folder> <warehouse folder>
+    python -m starwright load_night <source folder> <warehouse folder> [--changes] [--late-days 60]
+    python -m starwright drop_history <source folder> <warehouse folder> [--years 5]
 
 The session takes its settings (master, ``spark.checkpoint.dir``, memory)
 from ``spark-submit`` or the environment, plus the recommended settings of
@@ -34,7 +35,8 @@ def job_names() -> list[str]:
                   and _asks_only_for_source(fn))
 
 
-WAREHOUSE_JOBS = ("create_warehouse", "load_night")
+#: Jobs on a lasting warehouse, and the options each takes.
+WAREHOUSE_JOBS = {"create_warehouse": (), "load_night": ("changes", "late_days"), "drop_history": ("years",)}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -43,11 +45,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", help="folder holding <table>.parquet for every source table")
     parser.add_argument("output", help="folder to write the result to (must not exist), "
                                        "or that of the warehouse")
+    parser.add_argument("--changes", action="store_true", help="load_night: open versions of changed members first")
+    parser.add_argument("--late-days", type=int, help="load_night: how far back late lines are looked for")
+    parser.add_argument("--years", type=int, default=5, help="drop_history: years of facts to keep")
     args = parser.parse_args(argv)
     spark = build_session()
     job = getattr(jobs, args.job)
     if args.job in WAREHOUSE_JOBS:
-        job(spark, args.source_dir, args.output)
+        job(spark, args.source_dir, args.output, **{name: getattr(args, name) for name in WAREHOUSE_JOBS[args.job]})
     else:
         job(spark, args.source_dir).write.parquet(args.output)
 

@@ -446,6 +446,13 @@ def default_times(source: Source) -> tuple[dt.datetime, dt.datetime]:
     return previous, I.latest_row_time(source)
 
 
+def latest_arrival(source: Source) -> dt.datetime:
+    """When the latest header or line was recorded."""
+    stamps = reduce(DataFrame.unionByName, [source.table(t).select("entered_at") for t in ARRIVING_TABLES])
+    micros = stamps.agg(F.max(F.unix_micros("entered_at"))).first()[0]
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def _loaded(spark: SparkSession, source_dir: str):
     source = _source(spark, source_dir)
     previous, run_at = default_times(source)
@@ -487,9 +494,7 @@ def late_refresh_since(spark: SparkSession, source_dir: str, most_missed: float
     at most ``most_missed`` of all late rows.
     """
     source = _source(spark, source_dir)
-    stamps = reduce(DataFrame.unionByName, [source.table(t).select("entered_at") for t in ARRIVING_TABLES])
-    micros = stamps.agg(F.max(F.unix_micros("entered_at"))).first()[0]
-    run_at = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+    run_at = latest_arrival(source)
     wh = W.Warehouse.create(spark)
     I.initial_load(source, wh, run_at - dt.timedelta(days=90))
     I.daily_refresh(source, wh, run_at)
@@ -507,10 +512,76 @@ def create_warehouse(spark: SparkSession, source_dir: str, root: str) -> DataFra
     return I.initial_load(_source(spark, source_dir), W.Warehouse.create(spark, root))
 
 
-def load_night(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
-    """Reopen the warehouse in the folder ``root``, finish its last load and run the next night."""
+def load_night(spark: SparkSession, source_dir: str, root: str, changes: bool = False,
+               late_days: int | None = None) -> DataFrame:
+    """Reopen the warehouse in the folder ``root``, finish its last load and run the next night.
+
+    ``changes`` lets changes of the master tables open new versions of products
+    and customers first.  The late load looks back ``late_days`` days, or over
+    all history.
+    """
     source = _source(spark, source_dir)
-    return I.load_night(source, W.Warehouse.open(spark, root), I.latest_row_time(source))
+    run_at = I.latest_row_time(source)
+    since = None if late_days is None else run_at.date() - dt.timedelta(days=late_days)
+    return I.load_night(source, W.Warehouse.open(spark, root), run_at, changes, since)
+
+
+def drop_history(spark: SparkSession, source_dir: str, root: str, years: int = 5) -> DataFrame:
+    """Drop facts older than ``years`` before the latest row from the warehouse in the folder ``root``."""
+    today = latest_arrival(_source(spark, source_dir)).date()
+    return I.retention_reload(W.Warehouse.open(spark, root), years_before(today, years))
+
+
+def years_before(day: dt.date, years: int) -> dt.date:
+    """The same day ``years`` earlier; 28 February for a 29 February that year lacks."""
+    try:
+        return day.replace(year=day.year - years)
+    except ValueError:
+        return day.replace(year=day.year - years, day=28)
+
+
+def retention_nightly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A warehouse of 90 days ago loses facts older than five years and then takes a night's load."""
+    source, root = _source(spark, source_dir), scratch_path(spark, "warehouse")
+    run_at = latest_arrival(source)
+    I.initial_load(source, W.Warehouse.create(spark, root), run_at - dt.timedelta(days=90))
+    drop_history(spark, source_dir, root)
+    return I.load_night(source, W.Warehouse.open(spark, root), run_at)
+
+
+def warehouse_nights(spark: SparkSession, source_dir: str, nights: int = 3) -> DataFrame:
+    """The last ``nights`` nights of the change feed on one lasting warehouse, product and customer changes included."""
+    source, root = _source(spark, source_dir), scratch_path(spark, "warehouse")
+    last = latest_change_day_end(source)
+    I.initial_load(source, W.Warehouse.create(spark, root), last - dt.timedelta(days=nights))
+    for back in reversed(range(nights)):
+        wh = W.Warehouse.open(spark, root)
+        fact = I.load_night(source, wh, last - dt.timedelta(days=back), changes=True)
+    K.require_empty(I.reconcile_layers(wh).filter("difference <> 0"), "equal layers")
+    return fact
+
+
+def _night_after_90_days(spark: SparkSession, source_dir: str) -> tuple[Source, W.Warehouse, dt.datetime, DataFrame]:
+    """A warehouse loaded 90 days before the latest row, and its snapshot as first reported."""
+    source, wh = _source(spark, source_dir), W.Warehouse.create(spark)
+    run_at = latest_arrival(source)
+    I.initial_load(source, wh, run_at - dt.timedelta(days=90))
+    return source, wh, run_at, wh.read(W.WAREHOUSE, I.SNAPSHOT)
+
+
+def month_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months in which the fact, after a nightly load without a late one, differs from the source; they are reloaded."""
+    source, wh, run_at, _ = _night_after_90_days(spark, source_dir)
+    I.daily_refresh(source, wh, run_at)
+    return I.repair_months(source, wh, run_at)
+
+
+def restated_store_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store-days reported 90 days ago whose figures the loads since have changed."""
+    source, wh, run_at, reported = _night_after_90_days(spark, source_dir)
+    I.daily_refresh(source, wh, run_at)
+    I.late_refresh(source, wh, run_at)
+    return I.restated_days(reported, I.publish_marts(wh), I.warehouse_star(wh), (run_at - dt.timedelta(days=90)).date())
 
 
 def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -106,6 +106,21 @@ def fact(p: str, dims_of: str, rows: str, header_filter: str = "TRUE") -> str:
   FROM {p}_grouped WHERE abs(rev_amount) < 10000000)"""
 
 
+def extended(dim: str, key: str, natural: str, order: str) -> str:
+    """The dimension of P with the members entered since, their keys after its highest."""
+    return f"""
+x_{dim} AS (
+  SELECT * FROM p_{dim} UNION ALL
+  SELECT (SELECT max({key}) FROM p_{dim}) + row_number() OVER (ORDER BY {order}), * EXCLUDE ({key})
+  FROM e_{dim} WHERE ({natural}) NOT IN (SELECT ({natural}) FROM p_{dim}))"""
+
+
+def lacking(rows: str, known: str) -> str:
+    return f"""SELECT n.* FROM {rows} n ANTI JOIN {known} k
+    ON k.transaction_id = n.transaction_id AND k.revenue_type = n.revenue_type
+       AND k.product_key = n.product_key"""
+
+
 FACT_COLS = "transaction_id, revenue_type, product_key, cust_key, store_key, calendar_key, rev_amount"
 
 #: The initial load at P, then the nightly load at E: the staged rows each adds.
@@ -295,3 +310,47 @@ SELECT {_START} + (s.calendar_key - 1) AS since_date,
        coalesce((SELECT sum(rev_amount) FROM added_late l WHERE l.calendar_key < s.calendar_key),
                 0)::DECIMAL(19,2) AS missed_amount
 FROM (SELECT DISTINCT calendar_key FROM added_late) s"""
+
+#: A load 90 days before the latest row (P) and one at that row (B), facts kept from five years before B.
+_QUARTER_TIMES = """
+t0 AS (
+  SELECT max(s) AS b_ts FROM (
+    SELECT entered_at AS s FROM sales_transactions UNION ALL SELECT entered_at FROM sold_lines UNION ALL
+    SELECT entered_at FROM rental_transactions UNION ALL SELECT entered_at FROM rented_lines)),
+t AS (
+  SELECT b_ts, b_ts - INTERVAL 90 DAY AS p_ts, (b_ts - INTERVAL 90 DAY)::DATE AS p_day,
+         (b_ts::DATE - INTERVAL 5 YEAR)::DATE AS since FROM t0)"""
+_P, _B = "(SELECT p_ts FROM t)", "(SELECT b_ts FROM t)"
+
+RETENTION_NIGHTLY_SQL = f"""
+WITH {_QUARTER_TIMES},
+{dims("p", _P)},
+{dims("e", _B)},
+{extended("dim_customer", "cust_key", "customer_id", "customer_id")},
+{extended("dim_store", "store_key", "store_id", "store_id")},
+{extended("dim_product", "product_key", "product_id, product_type",
+          "CASE product_type WHEN 'SalesProduct' THEN 0 ELSE 1 END, product_id")},
+{fact("init", "p", _P)},
+{fact("last", "x", _B)}
+SELECT * FROM (
+  SELECT {FACT_COLS}, {_P} AS extraction_ts, TRUE AS loaded FROM init_fact
+  UNION ALL SELECT {FACT_COLS}, {_B}, TRUE FROM ({lacking("last_fact", "init_fact")}))
+WHERE {_START} + calendar_key - 1 >= (SELECT since FROM t)"""
+
+MONTH_REPAIR_SQL = f"""
+WITH {_QUARTER_TIMES},
+{dims("p", _P)},
+{fact("init", "p", _P)},
+{fact("night", "p", _B, "h.tdate > (SELECT p_day FROM t)")},
+{fact("expected", "p", _B)},
+loaded AS (SELECT * FROM init_fact UNION ALL {lacking("night_fact", "init_fact")}),
+both_sides AS (
+  SELECT {_START} + coalesce(l.calendar_key, e.calendar_key) - 1 AS day, l.rev_amount AS ours, e.rev_amount AS theirs
+  FROM loaded l FULL JOIN expected_fact e USING (transaction_id, revenue_type, product_key))
+SELECT year(day)::INTEGER AS calendar_year, month(day)::INTEGER AS calendar_month,
+       count(ours) AS loaded_rows, count(theirs) AS expected_rows,
+       count(*) FILTER (ours IS NULL) AS missing_rows, count(*) FILTER (theirs IS NULL) AS extra_rows,
+       count(*) FILTER (ours <> theirs) AS changed_rows,
+       coalesce(sum(theirs), 0) - coalesce(sum(ours), 0) AS amount_difference,
+       count(*) FILTER (ours IS DISTINCT FROM theirs) > 0 AS reloaded
+FROM both_sides GROUP BY 1, 2"""

@@ -20,6 +20,7 @@ most one row per day.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,7 @@ from ..operators.joins import broadcast_if_bounded
 from ..operators.keys import assign_keys, highest_key
 from ..sources import Source, ts_literal
 from . import dimensions as D
+from .facts import Star
 
 #: Attributes a change may set, per entity, with the kind of value each takes.
 CHANGEABLE = {
@@ -293,6 +295,20 @@ def scd2_customers(source: Source, dim_customer: DataFrame, run_at: dt.datetime)
                        D.CUSTOMER_COLUMNS)
 
 
+def repriced(star: Star, source: Source) -> Star:
+    """The star with every product version at the prices and rates that ``source`` gives now."""
+    none = F.lit(None).cast("decimal(7,2)")
+    prices = source.products.select(
+        F.col("productid").alias("product_id"), F.lit(C.SALES_PRODUCT).alias("product_type"),
+        F.col("productprice").alias("sales_product_price"), none.alias("rental_product_price_daily"),
+        none.alias("rental_product_price_weekly")).unionByName(source.rental_products.select(
+            F.col("productid").alias("product_id"), F.lit(C.RENTAL_PRODUCT).alias("product_type"),
+            none.alias("sales_product_price"), F.col("productpricedaily").alias("rental_product_price_daily"),
+            F.col("productpriceweekly").alias("rental_product_price_weekly")))
+    versions = star.product.drop(*[c for c in prices.columns if "price" in c])
+    return replace(star, product=versions.join(prices, ["product_id", "product_type"]))
+
+
 def scd2_detect(source: Source, dim_product: DataFrame,
                 as_of: dt.datetime | None = None) -> DataFrame:
     """Sales products whose current version differs from the source, with the changed columns."""

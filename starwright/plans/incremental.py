@@ -4,9 +4,10 @@ Every load stages its rows first (stamped with the extraction time, not yet
 loaded), checks them, publishes only rows whose key the warehouse lacks and
 then acknowledges the run.  A retry at any point adds nothing twice.
 
-The published fact is partitioned by month of its business date.  A night's
-rows cover a handful of months, so the anti-join that keeps publishing
-idempotent reads only those partitions of the fact, not all of history.
+The staged and the published fact and both marts are divided by month of the
+business date.  A night's rows cover a handful of months, so publishing them,
+bringing the marts up to date and correcting a day read and write only those
+months, not all of history.
 """
 
 from __future__ import annotations
@@ -26,10 +27,12 @@ from ..sources import Source, source_as_of, ts_literal
 from . import checks as K
 from . import dimensions as D
 from . import facts as R
+from . import history as H
 from . import marts as M
 from .warehouse import STAGING, WAREHOUSE, Warehouse
 
 FACT = "fact"
+SNAPSHOT = "daily_store_snapshot"
 AUDIT_COLUMNS = ["extraction_ts", "loaded"]
 STAGED_FACT_COLUMNS = R.FACT_COLUMNS + AUDIT_COLUMNS
 DIMENSIONS = {"dim_customer": ("cust_key", D.CUSTOMER_COLUMNS),
@@ -38,6 +41,9 @@ DIMENSIONS = {"dim_customer": ("cust_key", D.CUSTOMER_COLUMNS),
               "dim_category": ("category_key", D.CATEGORY_COLUMNS),
               "dim_calendar": ("calendar_key", D.CALENDAR_COLUMNS)}
 
+#: What identifies a member over all its versions.
+MEMBERS = {"dim_product": ["product_id", "product_type"], "dim_customer": ["customer_id"]}
+
 
 def fact_month(calendar_key: str = "calendar_key") -> F.Column:
     """Partition value of a fact row: year * 100 + month of its business date."""
@@ -45,6 +51,11 @@ def fact_month(calendar_key: str = "calendar_key") -> F.Column:
     return (F.year(day) * 100 + F.month(day)).cast("int")
 
 
+def month_of(day: dt.date) -> int:
+    """:func:`fact_month` of a date."""
+    return day.year * 100 + day.month
+
+
 # ------------------------------------------------------------ times
 
 def latest_row_time(source: Source) -> dt.datetime:
@@ -69,8 +80,13 @@ def warehouse_star(wh: Warehouse) -> R.Star:
                   calendar=wh.read(WAREHOUSE, "dim_calendar"))
 
 
-def warehouse_fact(wh: Warehouse) -> DataFrame:
-    return wh.read(WAREHOUSE, FACT).select(*R.FACT_COLUMNS)
+def warehouse_fact(wh: Warehouse, months: list[int] | None = None) -> DataFrame:
+    return wh.read(WAREHOUSE, FACT, months).select(*R.FACT_COLUMNS)
+
+
+def by_month(rows: DataFrame) -> DataFrame:
+    """Rows with their month, whole months per task where they are small, several tasks where not."""
+    return rows.withColumn("month", fact_month()).hint("rebalance", F.col("month"))
 
 
 def staged_fact(wh: Warehouse) -> DataFrame:
@@ -89,27 +105,37 @@ def check_fact_keys(rows: DataFrame, star: R.Star) -> None:
 
 
 def publish_mart(wh: Warehouse, name: str, rows: DataFrame, key: list[str],
-                 parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Replace a warehouse mart once its written rows pass the key and foreign-key checks."""
+                 parents: dict[str, tuple[DataFrame, str]], months: list[int] | None = None) -> DataFrame:
+    """Replace a warehouse mart, or some months of it, once its written rows pass the key checks."""
     def check(written: DataFrame) -> None:
         K.require_empty(K.check_primary_key(written, key), f"{name} primary key")
         K.require_empty(K.check_foreign_keys(written, parents), f"{name} foreign keys")
 
-    return wh.replace(WAREHOUSE, name, rows, check)
+    if months is None:
+        return wh.replace(WAREHOUSE, name, rows, check)
+    return wh.replace_months(WAREHOUSE, name, by_month(rows), months, check)
 
 
 def publish_marts(wh: Warehouse) -> DataFrame:
-    """Recompute the category aggregate and the daily snapshot from the published fact."""
-    star, fact = warehouse_star(wh), warehouse_fact(wh)
-    publish_mart(wh, "category_aggregate", M.category_aggregate(fact, star),
-                 M.CATEGORY_AGGREGATE_KEY,
-                 {"cust_key": (star.customer, "cust_key"), "store_key": (star.store, "store_key"),
-                  "calendar_key": (star.calendar, "calendar_key"),
-                  "category_key": (star.category, "category_key")})
-    return publish_mart(wh, "daily_store_snapshot", M.daily_store_snapshot(fact, star),
-                        M.SNAPSHOT_KEY,
-                        {"store_key": (star.store, "store_key"),
-                         "calendar_key": (star.calendar, "calendar_key")})
+    """Bring the category aggregate and the daily snapshot up to date; return the snapshot.
+
+    Only months whose facts were added to, corrected or dropped since are read
+    and computed again.  Other months would come out the same: a fact row's
+    member versions keep the values that marts use.
+    """
+    star = warehouse_star(wh)
+    parents = {"store_key": (star.store, "store_key"), "calendar_key": (star.calendar, "calendar_key")}
+    marts = [("category_aggregate", M.category_aggregate, M.CATEGORY_AGGREGATE_KEY,
+              parents | {"cust_key": (star.customer, "cust_key"), "category_key": (star.category, "category_key")}),
+             (SNAPSHOT, M.daily_store_snapshot, M.SNAPSHOT_KEY, parents)]
+
+    def refresh(name: str, compute: Callable, key: list[str], needed: dict) -> None:
+        months = wh.outdated_months(name, FACT)
+        if months or not wh.has(WAREHOUSE, name):
+            publish_mart(wh, name, compute(warehouse_fact(wh, months), star), key, needed, months)
+
+    in_parallel(*[lambda mart=mart: refresh(*mart) for mart in marts])
+    return wh.read(WAREHOUSE, SNAPSHOT)
 
 
 # ------------------------------------------------------------ fact publishing
@@ -123,15 +149,11 @@ def publish_unloaded(wh: Warehouse, run_at: dt.datetime | None = None) -> DataFr
     """
     runs = wh.unacknowledged_runs(FACT)
     if runs:
-        unloaded = (wh.read(STAGING, FACT).filter(F.col("run_id").isin(runs))
-                    .select(*R.FACT_COLUMNS).withColumn("month", fact_month()))
+        months = [r[0] for r in wh.runs(FACT).filter(F.col("run_id").isin(runs)).select("month").distinct().collect()]
+        unloaded = wh.read(STAGING, FACT, months).filter(F.col("run_id").isin(runs)).select(*R.FACT_COLUMNS)
         if wh.has(WAREHOUSE, FACT):
-            months = [r[0] for r in unloaded.select("month").distinct().collect()]
-            present = (wh.read(WAREHOUSE, FACT).filter(F.col("month").isin(months))
-                       .select(*R.FACT_KEY))
-            unloaded = unloaded.join(present, R.FACT_KEY, "left_anti")
-        # Whole months per task where they are small, several tasks where not.
-        wh.append(WAREHOUSE, FACT, unloaded.hint("rebalance", F.col("month")), partition_by=("month",))
+            unloaded = unloaded.join(warehouse_fact(wh, months).select(*R.FACT_KEY), R.FACT_KEY, "left_anti")
+        wh.append(WAREHOUSE, FACT, by_month(unloaded), partition_by=("month",))
         wh.acknowledge(FACT, runs, run_at)
     return warehouse_fact(wh)
 
@@ -173,7 +195,7 @@ def stage_fact_rows(wh: Warehouse, rows: DataFrame, extraction_ts: dt.datetime)
     # Computed once: the checks and the staging write both read the checkpoint.
     # Sorted by date inside each file, so later date-bounded comparisons skip
     # most row groups of the staged fact by their min/max statistics.
-    rows = rows.sortWithinPartitions("calendar_key").checkpoint(eager=True)
+    rows = by_month(rows).sortWithinPartitions("month", "calendar_key").checkpoint(eager=True)
     check_fact_keys(rows, warehouse_star(wh))
     run_id = wh.stage(FACT, rows, extraction_ts)
     return wh.read(STAGING, FACT).filter(F.col("run_id") == run_id)
@@ -265,7 +287,7 @@ def stage_daily_refresh(source: Source, wh: Warehouse, run_at: dt.datetime,
     """
     cutoff = extraction_cutoff(wh)
     rows = fact_rows_of(source_as_of(source, run_at), warehouse_star(wh), after=cutoff,
-                        point_in_time=point_in_time)
+                        since=retained_since(wh), point_in_time=point_in_time)
     return stage_fact_rows(wh, missing_rows(wh, rows, known_from_key=_day_key(cutoff, 1)), run_at)
 
 
@@ -290,9 +312,10 @@ def late_refresh(source: Source, wh: Warehouse, run_at: dt.datetime,
 
 
 def late_rows(source: Source, wh: Warehouse, run_at: dt.datetime, since: dt.date | None = None,
-              point_in_time: bool = False) -> DataFrame:
-    """The rows that :func:`late_refresh` would load."""
-    rows = fact_rows_of(source_as_of(source, run_at), warehouse_star(wh), since=since,
+              point_in_time: bool = False, star: R.Star | None = None) -> DataFrame:
+    """The rows that :func:`late_refresh` would load, resolved against ``star`` or the published dimensions."""
+    since = retained_since(wh, since)
+    rows = fact_rows_of(source_as_of(source, run_at), star or warehouse_star(wh), since=since,
                         point_in_time=point_in_time)
     return missing_rows(wh, rows, known_from_key=_day_key(since, 0),
                         absent_on=["transaction_id", "revenue_type", "product_id", "product_type"])
@@ -321,12 +344,18 @@ def late_load_bounds(late: DataFrame, fact: DataFrame) -> DataFrame:
         "found").filter(F.col("found").isNotNull()).drop("found")
 
 
-def load_night(source: Source, wh: Warehouse, run_at: dt.datetime) -> DataFrame:
+def load_night(source: Source, wh: Warehouse, run_at: dt.datetime, changes: bool = False,
+               since: dt.date | None = None) -> DataFrame:
     """One night on an existing warehouse: finish what an earlier run left, then load what is new.
 
     Staged members and fact rows that a stopped run never published come
     first, then new members, the night's and late facts, and the marts.
-    Repeating it adds nothing.  Returns the whole staged fact.
+    ``since`` keeps the late load from comparing transactions dated before it.
+    Repeating a night adds nothing.  Returns the whole staged fact.
+
+    With ``changes``, the changes of the master tables open new versions of
+    products and customers before any fact is loaded.  Fact rows then take the
+    versions valid on their date, and the prices and rates known by ``run_at``.
     """
     for name in DIMENSIONS:
         publish_members(wh, name)
@@ -334,17 +363,33 @@ def load_night(source: Source, wh: Warehouse, run_at: dt.datetime) -> DataFrame:
     new_products(source, wh, run_at)
     new_stores(source, wh, run_at)
     new_customers(source, wh, run_at)
-    daily_refresh(source, wh, run_at)
-    late_refresh(source, wh, run_at)
+    if changes:
+        in_parallel(lambda: open_versions(source, wh, "dim_product", H.scd2_products, run_at),
+                    lambda: open_versions(source, wh, "dim_customer", H.scd2_customers, run_at))
+        star = H.repriced(warehouse_star(wh), H.source_as_changed(source, run_at))
+        stage_fact_rows(wh, late_rows(source, wh, run_at, since, point_in_time=True, star=star), run_at)
+        publish_unloaded(wh, run_at)
+    else:
+        daily_refresh(source, wh, run_at)
+        late_refresh(source, wh, run_at, since)
     publish_marts(wh)
     return staged_fact(wh)
 
 
+def open_versions(source: Source, wh: Warehouse, name: str, apply: Callable, run_at: dt.datetime) -> DataFrame:
+    """Give a dimension the versions that the changes up to ``run_at`` open, each member keeping one current."""
+    return upsert_dimension(wh, name, apply(source, wh.read(WAREHOUSE, name), run_at), run_at, member=MEMBERS[name])
+
+
 def _day_key(day: dt.date | None, offset: int) -> int | None:
     """Calendar key of ``day`` plus ``offset`` days (None stays None)."""
     return None if day is None else (day - C.CALENDAR_START).days + 1 + offset
 
 
+def _date_of(calendar_key: int) -> dt.date:
+    return C.CALENDAR_START + dt.timedelta(days=calendar_key - 1)
+
+
 def _staged_run(wh: Warehouse, run_rows: DataFrame) -> DataFrame:
     """The staged rows of the run behind ``run_rows``, with their flag."""
     return (wh.staged(FACT).join(run_rows.select("run_id").distinct(), "run_id", "left_semi")
@@ -354,31 +399,118 @@ def _staged_run(wh: Warehouse, run_rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ corrections
 
 def rollback_day(wh: Warehouse, calendar_key: int) -> DataFrame:
-    """Remove one day's staged fact rows so the day can be loaded again."""
-    rows = wh.read(STAGING, FACT)
-    wh.restage(FACT, rows.filter(F.col("calendar_key") != calendar_key))
+    """Remove one day's staged fact rows so the day can be loaded again; only its month is rewritten."""
+    month = month_of(_date_of(calendar_key))
+    rows = wh.read(STAGING, FACT, [month]).filter(F.col("calendar_key") != calendar_key)
+    wh.restage_months(FACT, by_month(rows), [month])
     return staged_fact(wh)
 
 
 def rewind_extraction(wh: Warehouse, calendar_key: int, days: int = 2) -> DataFrame:
-    """Move the extraction stamps of one day's staged rows back by ``days`` days."""
-    rows = wh.read(STAGING, FACT)
+    """Move the extraction stamps of one day's staged rows back by ``days`` days; only its month is rewritten."""
+    month = month_of(_date_of(calendar_key))
     shifted = F.when(F.col("calendar_key") == calendar_key,
                      F.timestamp_add("DAY", F.lit(-days), F.col("extraction_ts"))
                      ).otherwise(F.col("extraction_ts"))
-    wh.restage(FACT, rows.withColumn("extraction_ts", shifted))
+    rows = wh.read(STAGING, FACT, [month]).withColumn("extraction_ts", shifted)
+    wh.restage_months(FACT, by_month(rows), [month])
     return staged_fact(wh)
 
 
 def retention_reload(wh: Warehouse, since: dt.date) -> DataFrame:
-    """Rebuild the warehouse fact from rows dated on or after ``since``; recompute the marts."""
-    kept = warehouse_fact(wh).filter(C.calendar_date("calendar_key") >= F.lit(since))
-    wh.replace(WAREHOUSE, FACT, kept.withColumn("month", fact_month())
-               .hint("rebalance", F.col("month")))
+    """Drop all facts dated before ``since``, staged and published, and bring the marts up to date.
+
+    Later loads leave out transactions dated before ``since``, so dropped rows
+    stay away.  Of the remaining months only the first is rewritten, the others
+    stay as they are.
+    """
+    first = month_of(since)
+    recent = F.col("calendar_key") >= _day_key(since, 0)
+    wh.replace(WAREHOUSE, "retention", wh.spark.createDataFrame([(since,)], "since date"))
+    wh.restage_months(FACT, by_month(wh.read(STAGING, FACT, [first]).filter(recent)),
+                      [m for m in wh.months(STAGING, FACT) if m <= first])
+    wh.replace_months(WAREHOUSE, FACT, by_month(warehouse_fact(wh, [first]).filter(recent)),
+                      [m for m in wh.months(WAREHOUSE, FACT) if m <= first])
     publish_marts(wh)
     return warehouse_fact(wh)
 
 
+def retained_since(wh: Warehouse, since: dt.date | None = None) -> dt.date | None:
+    """The date from which loads take transactions: that of the retention, or ``since`` if it is later."""
+    kept = wh.read(WAREHOUSE, "retention").first()[0] if wh.has(WAREHOUSE, "retention") else None
+    return max((day for day in (kept, since) if day is not None), default=None)
+
+
+def compare_months(loaded: DataFrame, expected: DataFrame) -> DataFrame:
+    """Rows of two facts, month by month: how many each holds, and how many only one does or values differently.
+
+    Each side is first summed up by month, with an order-independent
+    fingerprint of its rows.  Only months whose fingerprints differ are
+    compared row by row.
+    """
+    def prints(fact: DataFrame, side: str) -> DataFrame:
+        rows = F.xxhash64(*[F.col(c) for c in R.FACT_KEY], "rev_amount")
+        return fact.groupBy(fact_month().alias("month")).agg(
+            F.count("*").alias(f"{side}_rows"), F.sum("rev_amount").alias(f"{side}_amount"),
+            F.struct(F.count("*"), F.bit_xor(rows), F.sum(rows.cast("decimal(20,0)"))).alias(f"{side}_print"))
+
+    none = F.lit(0).cast("long")
+    months = prints(loaded, "loaded").join(prints(expected, "expected"), "month", "full").checkpoint(eager=True)
+    # At most one value per month of the calendar.
+    unequal = [r.month for r in months.filter(~F.col("loaded_print").eqNullSafe(F.col("expected_print"))).collect()]
+    ours, theirs = (fact.filter(fact_month().isin(unequal)).select(
+        *R.FACT_KEY, fact_month().alias("month"), F.col("rev_amount").alias(side))
+        for fact, side in ((loaded, "ours"), (expected, "theirs")))
+    differences = ours.join(theirs, [*R.FACT_KEY, "month"], "full").groupBy("month").agg(
+        F.count_if(F.col("ours").isNull()).alias("missing_rows"), F.count_if(F.col("theirs").isNull()).alias("extra_rows"),
+        F.count_if(F.col("ours") != F.col("theirs")).alias("changed_rows"))
+    counts = ["loaded_rows", "expected_rows", "missing_rows", "extra_rows", "changed_rows"]
+    return months.join(differences, "month", "left").select(
+        F.floor(F.col("month") / 100).cast("int").alias("calendar_year"),
+        (F.col("month") % 100).cast("int").alias("calendar_month"),
+        *[F.coalesce(c, none).alias(c) for c in counts],
+        (F.coalesce("expected_amount", none) - F.coalesce("loaded_amount", none)).cast(C.TOTAL_AMOUNT)
+        .alias("amount_difference")) \
+        .withColumn("reloaded", F.col("missing_rows") + F.col("extra_rows") + F.col("changed_rows") > 0)
+
+
+def repair_months(source: Source, wh: Warehouse, run_at: dt.datetime) -> DataFrame:
+    """Make the fact what the source as of ``run_at`` says, reloading only the months that differ.
+
+    Rows that were right keep their extraction time; others are staged anew.
+    Returns the comparison by month (:func:`compare_months`) made before.
+    """
+    expected = by_month(fact_rows_of(source_as_of(source, run_at), warehouse_star(wh), since=retained_since(wh)))
+    expected = wh.replace(STAGING, "expected_fact", expected.drop("month"))
+    report = wh.replace(STAGING, "month_repair", compare_months(warehouse_fact(wh), expected))
+    months = [r.calendar_year * 100 + r.calendar_month for r in report.filter("reloaded").collect()]
+    if months:
+        right = expected.filter(fact_month().isin(months))
+        staged = wh.read(STAGING, FACT, months)
+        kept = staged.join(right.select(*R.FACT_COLUMNS), R.FACT_COLUMNS, "left_semi")
+        wh.restage_months(FACT, by_month(kept), months)
+        stage_fact_rows(wh, right.join(wh.read(STAGING, FACT, months), R.FACT_KEY, "left_anti"), run_at)
+        wh.replace_months(WAREHOUSE, FACT, by_month(right), months)
+        publish_unloaded(wh, run_at)
+        publish_marts(wh)
+    return report
+
+
+def restated_days(old: DataFrame, new: DataFrame, star: R.Star, until: dt.date) -> DataFrame:
+    """Store-days up to ``until`` whose snapshot figures in ``new`` differ from those in ``old``."""
+    figures = M.SNAPSHOT_COLUMNS[2:]
+    before = old.select(*M.SNAPSHOT_KEY, F.struct(*figures).alias("before"))
+    changed = F.array_compact(F.array(*[
+        F.when(F.col("before").isNull() | ~F.col(f).eqNullSafe(F.col("before")[f]), F.lit(f)) for f in figures]))
+    stores = broadcast_if_bounded(star.store, "store_key", "store_id")
+    return (new.filter(F.col("calendar_key") <= _day_key(until, 0)).join(before, M.SNAPSHOT_KEY, "left")
+            .withColumn("changed_figures", changed).filter(F.size("changed_figures") > 0).join(stores, "store_key")
+            .select("store_id", C.calendar_date("calendar_key").alias("full_date"),
+                    F.col("before.total_amount").alias("old_amount"), F.col("total_amount").alias("new_amount"),
+                    F.col("before.total_transactions").alias("old_transactions"),
+                    F.col("total_transactions").alias("new_transactions"), "changed_figures"))
+
+
 # ------------------------------------------------------------ new members
 
 def publish_members(wh: Warehouse, name: str) -> None:
@@ -443,22 +575,28 @@ def upsert_dimension(wh: Warehouse, name: str, rows: DataFrame, run_at: dt.datet
                      member: list[str] | None = None) -> DataFrame:
     """Replace a dimension by key: rows of ``rows`` win, other rows stay (REPLACE INTO).
 
+    Nothing is written if the dimension already holds all of them.
     With ``member`` (the natural key of a versioned dimension) each member
     must keep exactly one current version.  Fact keys must still resolve.
     """
     key, columns = DIMENSIONS[name]
     current = wh.read(WAREHOUSE, name)
-    merged = current.join(rows.select(key), key, "left_anti").unionByName(rows.select(*columns))
-    K.require_empty(K.check_primary_key(merged, [key]), f"{name} primary key")
-    if member:
-        currents = merged.groupBy(*member).agg(
-            F.count_if(F.col("current_status") == C.CURRENT).alias("current_versions"))
-        K.require_empty(currents.filter(F.col("current_versions") != 1),
-                        f"{name} one current version per member")
-    if wh.has(WAREHOUSE, FACT):
-        K.require_empty(K.check_foreign_keys(warehouse_fact(wh), {key: (merged, key)})
-                        if key in R.FACT_COLUMNS else merged.limit(0), f"fact keys in {name}")
-    published = wh.replace(WAREHOUSE, name, merged)
+    changed = rows.select(*columns).exceptAll(current.select(*columns)).checkpoint(eager=True)
+    if changed.isEmpty():
+        return current
+    merged = current.join(changed.select(key), key, "left_anti").unionByName(changed)
+
+    def check(written: DataFrame) -> None:
+        K.require_empty(K.check_primary_key(written, [key]), f"{name} primary key")
+        if member:
+            currents = written.groupBy(*member).agg(
+                F.count_if(F.col("current_status") == C.CURRENT).alias("current_versions"))
+            K.require_empty(currents.filter(F.col("current_versions") != 1),
+                            f"{name} one current version per member")
+        # Staged facts were checked against the present keys, so none of these may be lost.
+        K.require_empty(current.select(key).join(written, key, "left_anti"), f"fact keys in {name}")
+
+    published = wh.replace(WAREHOUSE, name, merged, check)
     run_id = f"replace-{int(run_at.timestamp())}"
     wh.restage(name, published.withColumns({"extraction_ts": ts_literal(run_at),
                                             "run_id": F.lit(run_id)}))
