@@ -87,3 +87,11 @@ def test_names_among_the_leading_words(spark):
     names = ["Ann", "Bob", "Cleo", "Dan", "Eve", "Finn", "Gus", "Hal", "Ida", "Jo"]
     lines = [f"Posted by {name} on {day} {month}" for name in names for day, month in ((3, "May"), (9, "June"), (12, "July"))]
     assert dropped(spark, lines) == 30
+
+
+def test_a_very_long_document(spark):
+    rows = [(k, "All rights reserved.") for k in range(10)]
+    rows.append((99, "\n".join(["All rights reserved.", "kept"] * 200_000)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    long = drop_recurring_lines(docs).filter("doc_id = 99").first()
+    assert (long.n_lines, long.n_dropped, long.kept_text) == (400_000, 200_000, "\n".join(["kept"] * 200_000))
