@@ -10,12 +10,14 @@ folder of the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions import columns as C
+from .operators.keys import highest_key
 from .plans import approx as A
 from .plans import checks as K
 from .plans import dimensions as D
@@ -265,6 +267,11 @@ def late_line_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return K.late_line_profile(_source(spark, source_dir))
 
 
+def misspelt_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer names that differ by one or two letters: candidates for misspelt duplicates."""
+    return K.misspelt_customer_names(_source(spark, source_dir))
+
+
 def customer_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose names match once case, accents and blanks are ignored."""
     return K.customer_name_collisions(_source(spark, source_dir))
@@ -446,9 +453,12 @@ def default_times(source: Source) -> tuple[dt.datetime, dt.datetime]:
     return previous, I.latest_row_time(source)
 
 
-def latest_arrival(source: Source) -> dt.datetime:
+HEADER_TABLES = ("sales_transactions", "rental_transactions")
+
+
+def latest_arrival(source: Source, tables: Iterable[str] = ARRIVING_TABLES) -> dt.datetime:
     """When the latest header or line was recorded."""
-    stamps = reduce(DataFrame.unionByName, [source.table(t).select("entered_at") for t in ARRIVING_TABLES])
+    stamps = reduce(DataFrame.unionByName, [source.table(t).select("entered_at") for t in tables])
     micros = stamps.agg(F.max(F.unix_micros("entered_at"))).first()[0]
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
@@ -584,6 +594,16 @@ def restated_store_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.restated_days(reported, I.publish_marts(wh), I.warehouse_star(wh), (run_at - dt.timedelta(days=90)).date())
 
 
+def erase_inactive_customers(spark: SparkSession, source_dir: str, years: int = 3) -> DataFrame:
+    """The customer history without names and exact ZIPs of customers inactive for ``years`` before the latest header."""
+    source, wh = _source(spark, source_dir), W.Warehouse.create(spark)
+    latest = latest_arrival(source, HEADER_TABLES)
+    history = H.scd2_customers_history(source, D.dim_customer(source))
+    wh.stage("dim_customer", wh.replace(W.WAREHOUSE, "dim_customer", history), latest)
+    since = dt.datetime.combine(years_before(latest.date(), years), latest.timetz())
+    return I.erase_customers(wh, H.inactive_customers(source, since), latest)
+
+
 def refresh_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Snapshot recomputed after the nightly and late loads."""
     source, wh, _, run_at = _loaded(spark, source_dir)
@@ -705,6 +725,14 @@ def approx_line_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataF
     return A.approx_line_revenue_quantiles(fact, star)
 
 
+def approx_store_period(spark: SparkSession, source_dir: str, days: int = 365) -> DataFrame:
+    """Customers and typical row revenue per store over the last ``days`` days with revenue, from daily summaries."""
+    star, fact = _star_and_fact(spark, source_dir)
+    summaries = A.add_store_days(W.Warehouse.create(spark), fact)
+    last = highest_key(summaries, "calendar_key")
+    return A.approx_store_period(summaries, star.store, last - days + 1, last)
+
+
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on at least one percent of sold line rows, in one pass."""
     return A.approx_top_products(_source(spark, source_dir).sold_lines)

@@ -19,11 +19,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import columns as C
+from ..operators.joins import broadcast_if_bounded
+from ..operators.keys import highest_key
 from .facts import Star
 from .reports import with_month, with_product, with_store
+from .warehouse import WAREHOUSE, Warehouse
 
 #: log2 of the HLL sketch's register count: relative error about 1.04 / 2**(14 / 2).
 HLL_LG_K = 14
+#: Size of the stored quantile sketches: rank error about 0.4%.
+KLL_K = 800
+STORE_DAYS = "store_days"
 #: Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 #: Counters kept per partition by the heavy-hitter summary, at least.
@@ -58,6 +65,33 @@ def approx_line_revenue_quantiles(fact: DataFrame, star: Star) -> DataFrame:
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
+def add_store_days(wh: Warehouse, fact: DataFrame) -> DataFrame:
+    """Store a summary of each store and day later than those already summed up; return all of them.
+
+    A summary holds the exact number and sum of the rows, and mergeable
+    sketches of their customers and amounts.
+    """
+    last = highest_key(wh.read(WAREHOUSE, STORE_DAYS), "calendar_key") if wh.has(WAREHOUSE, STORE_DAYS) else 0
+    days = fact.filter(F.col("calendar_key") > last).groupBy("store_key", "calendar_key").agg(
+        F.count("*").alias("fact_rows"), F.sum("rev_amount").cast(C.TOTAL_AMOUNT).alias("revenue"),
+        F.hll_sketch_agg("cust_key", HLL_LG_K).alias("customers"),
+        F.kll_sketch_agg_double(F.col("rev_amount").cast("double"), KLL_K).alias("amounts"))
+    wh.append(WAREHOUSE, STORE_DAYS, days)
+    return wh.read(WAREHOUSE, STORE_DAYS)
+
+
+def approx_store_period(days: DataFrame, stores: DataFrame, first: int, last: int) -> DataFrame:
+    """Per store, customers and typical row revenue over the calendar keys ``first`` to ``last``, from stored summaries."""
+    merged = days.filter(F.col("calendar_key").between(first, last)).groupBy("store_key").agg(
+        F.sum("fact_rows").alias("fact_rows"), F.sum("revenue").cast(C.TOTAL_AMOUNT).alias("revenue"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        F.kll_merge_agg_double("amounts", KLL_K).alias("amounts"))
+    quantiles = [F.kll_sketch_get_quantile_double("amounts", F.lit(rank)).cast(C.FACT_AMOUNT).alias(name)
+                 for name, rank in (("p50", 0.5), ("p90", 0.9))]
+    return merged.join(broadcast_if_bounded(stores, "store_key", "store_id"), "store_key").select(
+        "store_id", "fact_rows", "revenue", "approx_customers", *quantiles)
+
+
 def _misra_gries(counters: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary: dict[str, int] = {}

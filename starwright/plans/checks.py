@@ -190,6 +190,35 @@ def customer_name_collisions(source: Source) -> DataFrame:
             .filter(F.col("customers") >= 2))
 
 
+def misspelt_customer_names(source: Source) -> DataFrame:
+    """Pairs of name keys that one or two inserted, deleted or replaced characters turn into each other.
+
+    Two such keys become equal once at most two characters are deleted from
+    each.  So keys meet on what deletions leave of them: an equijoin whose size
+    follows the number of names, where only near-equal names share a value.
+    """
+    names = (source.customers.filter(F.col("customername").isNotNull())
+             .groupBy(C.name_key("customername").alias("name_key")).agg(F.count(F.lit(1)).alias("customers"))
+             .checkpoint(eager=True))
+
+    def shorter(texts: F.Column) -> F.Column:
+        """The texts, and each with any one character left out."""
+        def cut(text: F.Column) -> F.Column:
+            places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+            return F.transform(places, lambda at: F.concat(F.substring(text, 1, at - 1),
+                                                           F.substring(text, at + 1, F.length(text))))
+        return F.array_distinct(F.concat(texts, F.flatten(F.transform(texts, cut))))
+
+    left = names.select("name_key", F.explode(shorter(shorter(F.array("name_key")))).alias("rest")) \
+        .select("name_key", F.xxhash64("rest").alias("rest"))
+    a, b = (left.withColumnRenamed("name_key", f"name_key_{side}") for side in "ab")
+    pairs = (a.join(b, "rest").filter("name_key_a < name_key_b").select("name_key_a", "name_key_b").distinct()
+             .withColumn("distance", F.levenshtein("name_key_a", "name_key_b", 2)).filter("distance > 0"))
+    for side in "ab":
+        pairs = pairs.join(names.toDF(f"name_key_{side}", f"customers_{side}"), f"name_key_{side}")
+    return pairs.select("name_key_a", "name_key_b", "distance", "customers_a", "customers_b")
+
+
 # ------------------------------------------------------------ fact checks
 
 def missing_transactions(source: Source, fact: DataFrame) -> DataFrame:

@@ -944,3 +944,15 @@ counted AS (
 SELECT * FROM counted
 WHERE customer_matches <> 1 OR product_matches <> 1 OR store_matches <> 1
    OR calendar_matches <> 1"""
+
+ERASE_INACTIVE_CUSTOMERS_SQL = f"""
+WITH headers AS (
+  SELECT customerid, entered_at FROM sales_transactions UNION ALL SELECT customerid, entered_at FROM rental_transactions),
+x AS (SELECT max(entered_at) - INTERVAL 3 YEAR AS since FROM headers),
+inactive AS (
+  SELECT customerid FROM customers WHERE created_at < (SELECT since FROM x) AND customerid NOT IN (
+    SELECT customerid FROM headers WHERE entered_at >= (SELECT since FROM x) AND customerid IS NOT NULL))
+SELECT cust_key, customer_id, CASE WHEN customerid IS NULL THEN customer_name END AS customer_name,
+       CASE WHEN customerid IS NULL THEN customer_zip ELSE left(customer_zip, 2) END AS customer_zip,
+       dv_from, dv_until, current_status
+FROM ({SCD2_CUSTOMERS_HISTORY_SQL}) h LEFT JOIN inactive ON customer_id = customerid"""

@@ -295,6 +295,15 @@ def scd2_customers(source: Source, dim_customer: DataFrame, run_at: dt.datetime)
                        D.CUSTOMER_COLUMNS)
 
 
+def inactive_customers(source: Source, since: dt.datetime) -> DataFrame:
+    """Customers entered before ``since`` without a sale or rental recorded from then on: ``customer_id``."""
+    recent = [t.filter(F.col("entered_at") >= ts_literal(since)).select("customerid")
+              for t in (source.sales_transactions, source.rental_transactions)]
+    return (source.customers.filter(F.col("created_at") < ts_literal(since))
+            .join(recent[0].unionByName(recent[1]).distinct(), "customerid", "left_anti")
+            .select(F.col("customerid").alias("customer_id")))
+
+
 def repriced(star: Star, source: Source) -> Star:
     """The star with every product version at the prices and rates that ``source`` gives now."""
     none = F.lit(None).cast("decimal(7,2)")

@@ -33,6 +33,7 @@ from .warehouse import STAGING, WAREHOUSE, Warehouse
 
 FACT = "fact"
 SNAPSHOT = "daily_store_snapshot"
+ERASED = "erased_customers"
 AUDIT_COLUMNS = ["extraction_ts", "loaded"]
 STAGED_FACT_COLUMNS = R.FACT_COLUMNS + AUDIT_COLUMNS
 DIMENSIONS = {"dim_customer": ("cust_key", D.CUSTOMER_COLUMNS),
@@ -377,7 +378,13 @@ def load_night(source: Source, wh: Warehouse, run_at: dt.datetime, changes: bool
 
 
 def open_versions(source: Source, wh: Warehouse, name: str, apply: Callable, run_at: dt.datetime) -> DataFrame:
-    """Give a dimension the versions that the changes up to ``run_at`` open, each member keeping one current."""
+    """Give a dimension the versions that the changes up to ``run_at`` open, each member keeping one current.
+
+    Customers whose data was erased get no new version.
+    """
+    if wh.has(WAREHOUSE, ERASED):
+        source = source.with_tables(customers=source.customers.join(
+            wh.read(WAREHOUSE, ERASED), F.col("customerid") == F.col("customer_id"), "left_anti"))
     return upsert_dimension(wh, name, apply(source, wh.read(WAREHOUSE, name), run_at), run_at, member=MEMBERS[name])
 
 
@@ -441,6 +448,21 @@ def retained_since(wh: Warehouse, since: dt.date | None = None) -> dt.date | Non
     return max((day for day in (kept, since) if day is not None), default=None)
 
 
+def erase_customers(wh: Warehouse, customers: DataFrame, run_at: dt.datetime) -> DataFrame:
+    """Take name and exact ZIP out of every version of the given customers (column ``customer_id``).
+
+    The first two characters of a ZIP stay, as local revenue compares these.
+    Who was erased is recorded first, so no later run restores anything.  The
+    folders of earlier versions of the dimension are no longer read, but still
+    hold the data until whoever owns the storage removes them.
+    """
+    known = wh.read(WAREHOUSE, ERASED) if wh.has(WAREHOUSE, ERASED) else customers.limit(0)
+    wh.append(WAREHOUSE, ERASED, customers.select("customer_id").distinct().join(known, "customer_id", "left_anti"))
+    erased = wh.read(WAREHOUSE, "dim_customer").join(wh.read(WAREHOUSE, ERASED), "customer_id", "left_semi")
+    return upsert_dimension(wh, "dim_customer", erased.withColumns({
+        "customer_name": F.lit(None).cast("string"), "customer_zip": F.substring("customer_zip", 1, 2)}), run_at)
+
+
 def compare_months(loaded: DataFrame, expected: DataFrame) -> DataFrame:
     """Rows of two facts, month by month: how many each holds, and how many only one does or values differently.
 

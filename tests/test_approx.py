@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from starwright import jobs
 from starwright.plans import approx as A
+from starwright.plans import facts as R
 from starwright.plans import marts as M
+from starwright.plans.warehouse import WAREHOUSE, Warehouse
+from starwright.sources import read_source
 
 from .conftest import ODD, SMALL
 
@@ -71,3 +75,31 @@ def test_distinct_customers_within_error(spark):
     err = F.abs(F.col("approx_customers") - F.col("exact")) / F.col("exact")
     assert both.filter(err > 0.15).count() == 0
     assert both.filter(err <= 0.05).count() >= 0.95 * both.count()
+
+
+def test_any_period_from_stored_days(spark):
+    source = read_source(spark, SMALL)
+    star = R.build_star(source)
+    fact = R.revenue_fact(source, star).persist()
+    last = fact.agg(F.max("calendar_key")).first()[0]
+    wh = Warehouse.create(spark)
+    A.add_store_days(wh, fact.filter(F.col("calendar_key") < last - 30))
+    first_files = set(wh.read(WAREHOUSE, A.STORE_DAYS).inputFiles())
+    days = A.add_store_days(wh, fact)
+    assert first_files < set(days.inputFiles())
+    assert days.count() == fact.select("store_key", "calendar_key").distinct().count()
+    for start, end in ((1, last), (last - 60, last - 20), (last - 400, last)):
+        rows = defaultdict(list)
+        for store, customer, amount in fact.filter(F.col("calendar_key").between(start, end)) \
+                .join(star.store, "store_key").select("store_id", "cust_key", "rev_amount").collect():
+            rows[store].append((customer, amount))
+        got = A.approx_store_period(days, star.store, start, end).collect()
+        assert sorted(r.store_id for r in got) == sorted(rows)
+        for r in got:
+            amounts, n = sorted(a for _, a in rows[r.store_id]), len(rows[r.store_id])
+            customers = len({c for c, _ in rows[r.store_id]})
+            assert (r.fact_rows, r.revenue) == (n, sum(amounts))
+            assert abs(r.approx_customers - customers) <= 0.05 * customers
+            for value, rank in ((r.p50, 0.5), (r.p90, 0.9)):
+                low, high = bisect_left(amounts, value) + 1, bisect_right(amounts, value)
+                assert low <= high and low - 1 - 0.01 * n <= rank * n <= high + 1 + 0.01 * n

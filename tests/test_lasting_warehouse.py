@@ -124,3 +124,22 @@ def test_repair_reloads_months_that_differ(spark, wh):
     assert rows(I.warehouse_fact(wh)) == rows(R.revenue_fact(source, I.warehouse_star(wh)))
     assert_marts_are_current(wh)
     assert I.load_night(source, wh, NEXT_NIGHT).count() == 8
+
+
+def test_erased_customers_stay_erased(spark, wh):
+    gone = spark.createDataFrame([("1-2-333",)], "customer_id string")
+    reported = rows(wh.read(WAREHOUSE, "daily_store_snapshot"))
+    I.erase_customers(wh, gone, LOADED_AT)
+    where = wh.tables["warehouse.dim_customer"].path
+    I.erase_customers(wh, gone, LOADED_AT)
+    assert wh.tables["warehouse.dim_customer"].path == where
+    noon = dt.datetime(2025, 3, 30, 12, tzinfo=dt.timezone.utc)
+    source = shop(spark, **RECENT, member_changes=[
+        (1, "customer", "1-2-333", "customername", "Benno", noon), (2, "customer", "3-4-555", "customername", "Cyd", noon)])
+    I.load_night(source, Warehouse.open(spark, wh.root), NEXT_NIGHT, changes=True)
+    wh = Warehouse.open(spark, wh.root)
+    for members in (wh.read(WAREHOUSE, "dim_customer"), wh.read(STAGING, "dim_customer")):
+        assert sorted((r.customer_id, r.customer_name or "", r.customer_zip) for r in members.collect()) == [
+            ("0-1-222", "Ana", "55499"), ("1-2-333", "", "60"), ("3-4-555", "Cy", "60611"), ("3-4-555", "Cyd", "60611")]
+    assert_marts_are_current(wh)
+    assert rows(wh.read(WAREHOUSE, "daily_store_snapshot")) == reported

@@ -6,6 +6,7 @@ import pytest
 
 from starwright import jobs
 from starwright.plans import duckdb_loads as L
+from starwright.plans import duckdb_sql as Q
 
 from .compare import assert_same_rows
 from .conftest import SMALL
@@ -18,6 +19,9 @@ CASES = {
     "rollback_day": L.ROLLBACK_DAY_SQL,
     "rewind_extraction": L.REWIND_EXTRACTION_SQL,
     "retention_reload": L.RETENTION_RELOAD_SQL,
+    "retention_nightly": L.RETENTION_NIGHTLY_SQL,
+    "month_repair": L.MONTH_REPAIR_SQL,
+    "erase_inactive_customers": Q.ERASE_INACTIVE_CUSTOMERS_SQL,
     "new_customers": L.NEW_CUSTOMERS_SQL,
     "new_stores": L.NEW_STORES_SQL,
     "new_products": L.NEW_PRODUCTS_SQL,
