@@ -35,6 +35,8 @@ from .components import stored
 
 #: Unpacked bytes after which a frame is closed, and packed bytes after which a file is.
 FRAME_BYTES, FILE_BYTES = 256 << 10, 512 << 20
+#: Bytes of records that one task reads back, about.
+READ_BYTES = 16 << 20
 
 # Numbers of the Zstandard seekable format: skippable frame that holds the table, end mark.
 _TABLE_MAGIC, _END_MAGIC = 0x184D2A5E, 0x8F92EAB1
@@ -75,7 +77,9 @@ def read_records(index: DataFrame) -> DataFrame:
     ``payload`` (null for revisits; digest and size are those of the page).
     Raises if a payload does not match its digest.
     """
-    return index.repartition("path", F.floor(F.col("frame") / 64)) \
+    # The index is tiny beside the archives, so its own size says nothing about the work.
+    tasks = int((index.agg(F.sum("length")).first()[0] or 0) // READ_BYTES) + 1
+    return index.repartition(tasks, "path", F.floor(F.col("frame") / 8)) \
         .sortWithinPartitions("path", "frame").mapInArrow(_read, _RECORD)
 
 

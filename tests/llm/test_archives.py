@@ -6,6 +6,7 @@ import base64
 import hashlib
 
 import zstandard
+from pyspark.sql import functions as F
 
 from starwright.llm import archives as module
 from starwright.llm.archives import read_records, write_archives
@@ -43,3 +44,12 @@ def test_round_trip(spark, tmp_path, monkeypatch):
 def test_empty_table(spark, tmp_path):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_records(write_archives(none, str(tmp_path))).count() == 0
+
+
+def test_tasks_follow_the_size_of_the_archives(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(module, "READ_BYTES", 1 << 20)
+    pages = spark.range(0, 4000, numPartitions=2).select(
+        F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.sha2(F.col("id").cast("string"), 256), 40).alias("html"))
+    read = read_records(write_archives(pages, str(tmp_path)))
+    sizes = [r[0] for r in read.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 4000 and len(sizes) > 2 and max(sizes) < 2000
