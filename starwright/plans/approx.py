@@ -16,12 +16,13 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..operators.joins import broadcast_if_bounded
 from ..operators.keys import highest_key
+from ..session import scratch_path
 from .facts import Star
 from .reports import with_month, with_product, with_store
 from .warehouse import WAREHOUSE, Warehouse
@@ -127,13 +128,11 @@ def approx_top_products(sold_lines: DataFrame, share: float = 0.01,
     summaries = sold_lines.select("product_id" if "product_id" in sold_lines.columns
                                   else F.col("productid").alias("product_id")).mapInPandas(
         _misra_gries(counters), "product_id string, count long, rows long")
-    merged = summaries.groupBy("product_id").agg(F.sum("count").alias("est_rows"),
-                                                 F.sum("rows").alias("rows"))
-    # The merged summaries hold at most ``counters`` rows per input partition,
-    # so totalling them in one window stays small and keeps the single pass.
-    n = F.sum("rows").over(Window.partitionBy())
-    threshold = (F.lit(share) - F.lit(1.0 / (counters + 1))) * n
-    return (merged.withColumn("__threshold", threshold)
-            .filter(F.col("product_id").isNotNull() & (F.col("est_rows") > 0)
-                    & (F.col("est_rows") >= F.col("__threshold")))
-            .select("product_id", "est_rows"))
+    # Written once, so that the total doesn't take a second pass over the lines.
+    path = scratch_path(sold_lines.sparkSession, "summaries")
+    summaries.write.parquet(path)
+    summaries = sold_lines.sparkSession.read.schema(summaries.schema).parquet(path)
+    n = summaries.agg(F.sum("rows")).first()[0] or 0
+    return (summaries.filter("product_id IS NOT NULL")
+            .groupBy("product_id").agg(F.sum("count").alias("est_rows"))
+            .filter((F.col("est_rows") > 0) & (F.col("est_rows") >= (share - 1.0 / (counters + 1)) * n)))

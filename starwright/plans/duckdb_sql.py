@@ -552,7 +552,11 @@ attrs(entity, attribute, kind) AS (VALUES
   ('rental_product', 'productpricedaily', 'price'),
   ('rental_product', 'productpriceweekly', 'price'),
   ('customer', 'customername', 'text'), ('customer', 'customerzip', 'text'),
-  ('store', 'storezip', 'text'), ('store', 'regionid', 'region')),
+  ('store', 'storezip', 'text'), ('store', 'regionid', 'region'),
+  ('product', 'productid', 'text'), ('product', 'created_at', 'text'),
+  ('rental_product', 'productid', 'text'), ('rental_product', 'created_at', 'text'),
+  ('customer', 'customerid', 'text'), ('customer', 'created_at', 'text'),
+  ('store', 'storeid', 'text'), ('store', 'created_at', 'text')),
 members AS (
   SELECT 'product' AS entity, productid AS member_id FROM products
   UNION ALL SELECT 'rental_product', productid FROM rental_products

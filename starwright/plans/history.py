@@ -33,7 +33,8 @@ from ..sources import Source, ts_literal
 from . import dimensions as D
 from .facts import Star
 
-#: Attributes a change may set, per entity, with the kind of value each takes.
+#: Attributes that history follows, per entity, with the kind of value each takes.
+#: A change may also set any other column of the entity's table; its value is kept as text.
 CHANGEABLE = {
     "product": {"productname": "text", "productprice": "price", "vendorid": "vendor",
                 "categoryid": "category"},
@@ -70,8 +71,8 @@ def validate_member_changes(source: Source, as_of: dt.datetime | None = None) ->
         changes = changes.filter(F.col("changed_at") <= ts_literal(as_of))
     spark = source.spark
     kinds = spark.createDataFrame(
-        [(entity, attr, kind) for entity, attrs in CHANGEABLE.items()
-         for attr, kind in attrs.items()], "entity string, attribute string, kind string")
+        [(entity, column, CHANGEABLE[entity].get(column, "text")) for entity, (table, _) in ENTITY_TABLE.items()
+         for column in source.table(table).columns], "entity string, attribute string, kind string")
     members = reduce(DataFrame.unionByName, [
         source.table(table).select(F.lit(entity).alias("entity"),
                                    F.col(id_col).alias("member_id"))

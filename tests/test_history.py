@@ -85,3 +85,15 @@ def test_single_runs_match_one_replayed_day(spark, folder):
     got = H.scd2_products(source, dim, run_at)
     want = B.products_history(folder, dim.toPandas(), days=[latest])
     assert _spark_rows(got, D.PRODUCT_COLUMNS) == _rows(want.astype(object), D.PRODUCT_COLUMNS)
+
+
+def test_any_column_of_the_table_may_change(spark):
+    source = read_source(spark, TINY)
+    store = source.stores.first().storeid
+    # Made-up changes: a column that no history follows, and one of another table.
+    feed = spark.createDataFrame([(1, "store", store, "created_at", " 2020-05-01"), (2, "store", store, "customerzip", "1")],
+                                 "change_id long, entity string, member_id string, attribute string, new_value string") \
+        .selectExpr("*", "TIMESTAMP '2021-01-01' AS changed_at")
+    source = source.with_tables(member_changes=feed)
+    assert [(r.attribute, r.value) for r in H.apply_member_changes(source).collect()] == [("created_at", " 2020-05-01")]
+    assert [r.reason for r in H.member_change_quarantine(source).collect()] == ["unknown_attribute"]
