@@ -162,8 +162,9 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, bands: int) ->
             least = _minima(own, factor, shift)
             banded = (least.reshape(bands, ROWS).astype(np.uint64) * weights).sum(axis=1, dtype=np.uint64)
             keys.append(mix(banded ^ number).view(np.int64))
-            low = np.pad(least, (0, pad))
-            packs.append(b"".join(np.packbits((low >> np.uint32(b)) & np.uint32(1) != 0).tobytes()
+            # The low bits of a minimum follow from those of the shingle; mixed, they follow from all its bits.
+            low = np.pad(mix(least.astype(np.uint64)), (0, pad))
+            packs.append(b"".join(np.packbits((low >> np.uint64(b)) & np.uint64(1) != 0).tobytes()
                                   for b in range(BITS)))
         yield pa.record_batch({
             "doc_id": batch["doc_id"], "text_key": batch["text_key"],

@@ -54,6 +54,18 @@ def test_rows_without_an_id_of_their_own(spark, tmp_path):
     assert sorted(map(tuple, once), key=str) == sorted([rows[0], *rows[3:6], rows[8], rows[10]], key=str)
 
 
+def test_extra_columns_stay(spark, tmp_path):
+    first = spark.read.parquet(f"{SMALL}/documents.parquet")
+    extra = ["statistics", "row_key", "due", "Whole_Row", "label", "carried"]
+    docs = first.select("*", *[F.concat(F.lit(name), F.col("doc_id")).alias(name) for name in extra])
+    for k, (_, stage) in enumerate(P.STAGES[:-1]):
+        docs.write.parquet(str(tmp_path / str(k)))
+        docs = stage(spark, spark.read.parquet(str(tmp_path / str(k))), SMALL)
+    same = [F.col(name) == F.concat(F.lit(name), F.col("doc_id")) for name in extra]
+    assert docs.columns == [*first.columns, *extra]
+    assert docs.count() == docs.filter(F.forall(F.array(*same), lambda x: x)).count() > 0
+
+
 def test_run(spark):
     out = P.run(spark, SMALL)
     last = out.orderBy(F.desc("start")).first()

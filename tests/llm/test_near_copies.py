@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from starwright.llm import near_copies as module
 from starwright.llm.components import connected_components
 from starwright.llm.near_copies import near_copies
@@ -70,3 +73,17 @@ def test_components_of_a_long_chain_and_a_star(spark):
 
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_unrelated_small_sets_agree_by_chance_only():
+    texts = pa.record_batch({"doc_id": pa.array(range(60)), "text_key": pa.array(range(60)),
+                             "text": pa.array([f"only{k} shingle{k}" for k in range(60)])})
+    bands = 75
+    packs = next(module._signatures(iter([texts]), 5, bands))["signature"].to_pylist()
+    bits = np.array([np.frombuffer(p, np.uint8) for p in packs]).reshape(60, module.BITS, -1)
+    count = bands * module.ROWS
+    equal = []
+    for k in range(59):
+        differ = np.unpackbits(np.bitwise_or.reduce(bits[k] ^ bits[k + 1], axis=0))[:count]
+        equal.append(1 - differ.mean())
+    assert max(abs(e - 0.5 ** module.BITS) for e in equal) < 0.1
