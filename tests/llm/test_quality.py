@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -44,3 +45,32 @@ def test_labels_of_one_kind_or_none(spark):
     for label, score in ((F.lit(1), 1.0), (F.lit(0), 0.0), (F.lit(None).cast("int"), 0.5)):
         rules = fit_rules(docs.withColumn("label", label))
         assert [r[0] for r in docs.select(rules.score()).collect()] == pytest.approx([score] * 3, abs=1e-3)
+
+
+def test_compiled_rules_equal_rules_applied_one_by_one(spark):
+    labels = spark.read.parquet(f"{SMALL}/labels.parquet").selectExpr("doc_id", "quality AS label")
+    odd = spark.createDataFrame([(None, None), (10**7, ""), (10**7 + 1, "x " * 50_000)], "doc_id long, text string")
+    docs = spark.read.parquet(f"{SMALL}/documents.parquet").select("doc_id", "text").unionByName(odd)
+    measured = docs.select("doc_id", text_statistics("text").alias("statistics"))
+    model = fit_rules(measured.join(labels, "doc_id"))
+    rows = measured.select("statistics", model.score().alias("score")).collect()
+
+    def plain(values, rules):
+        total = model.intercept
+        for rule, weight in rules:
+            if all(values[name] <= bound if upper else values[name] > bound for name, upper, bound in rule.bounds):
+                total += weight
+        return 1 / (1 + math.exp(-total))
+
+    assert len(model.rules) > 3
+    assert all(abs(r.score - plain(r.statistics, model.rules)) < 1e-9 for r in rows)
+    # Every rule counts: without it, some score is another.
+    for k in range(len(model.rules)):
+        others = model.rules[:k] + model.rules[k + 1:]
+        assert any(abs(r.score - plain(r.statistics, others)) > 1e-9 for r in rows)
+
+
+def test_no_documents(spark):
+    docs = spark.createDataFrame([], "text string").select(text_statistics("text").alias("statistics"))
+    rules = fit_rules(docs.withColumn("label", F.lit(1)))
+    assert docs.select(rules.score()).count() == 0
