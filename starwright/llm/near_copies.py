@@ -3,23 +3,25 @@
 1. Each document's set of word shingles gets ``bands * rows`` minima.  The rows
    of a band make one key; of every minimum only the low ``BITS`` bits are
    kept, packed into a short signature.
-2. Documents with equal sets become one vertex.  Vertices that share a band
-   key are candidates; they gather around the smallest of their key, so a key
-   with n vertices gives n - 1 links, not n * n.
-3. Inside each connected group of candidates, the signatures are compared by
-   counting equal bits, corrected for the bits that agree by chance.  Pairs
-   that come near the threshold are confirmed on their full sets, unless both
-   are known to be connected already.
+2. Documents with equal sets become one vertex.  The signatures of vertices that
+   share a band key are compared by counting equal bits, corrected for the bits
+   that agree by chance.  Pairs that come near the threshold are candidates.  So
+   texts that only happen to share a band key don't join groups of candidates,
+   however large the corpus.
+3. Inside each connected group of candidates, pairs are confirmed on their full
+   sets, again if their signatures come near the threshold.
 4. The confirmed links make the final components.
 
-Groups with many different texts are cut into slices, and every two slices
-meet in a task of their own, which bounds the memory of a task.
+Neither comparison looks at pairs that are known to be connected already, so a
+group of n copies gives about n links, not n * n.  Keys and groups with many
+members are cut into slices, and every two slices meet on their own, which bounds
+the memory of a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,8 @@ MISS = 1e-5
 SLACK = 5.0
 #: A slice of a candidate group has about so many texts and shingles at most.
 SLICE_TEXTS, SLICE_SHINGLES = 500, 500_000
+#: A slice of a band key has about so many signatures at most.
+SLICE_SIGNATURES = 5000
 
 
 def band_count(similarity: float) -> int:
@@ -76,11 +80,7 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80,
                      F.struct("doc_id", "text_key")).alias("one"))
         .select("set_key", "one.*"), "vertices")
 
-    keyed = vertices.select("set_key", F.explode("bands").alias("band"))
-    hubs = stored(keyed.groupBy("band").agg(F.min("set_key").alias("hub"), F.count("*").alias("n"))
-                  .filter("n > 1").drop("n"), "hubs")
-    candidates = connected_components(
-        keyed.join(hubs, "band").select(F.col("set_key").alias("a"), F.col("hub").alias("b")))
+    candidates = connected_components(_candidates(vertices, percent, bands))
     links = _confirmed(texts, vertices, candidates, shingle, percent, bands)
     linked = connected_components(links)
 
@@ -95,6 +95,27 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80,
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
+def _candidates(vertices: DataFrame, percent: int, bands: int) -> DataFrame:
+    """Links between vertices that share a band key and have similar signatures, enough to connect them."""
+    keyed = vertices.select("set_key", F.explode("bands").alias("band"))
+    shared = stored(keyed.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select(
+        "band", F.ceil(F.col("n") / SLICE_SIGNATURES).cast("int").alias("slices")), "shared")
+    # Signatures are sent to shared keys only, each slice of a crowded key on its own.
+    met = stored(keyed.join(shared, "band").groupBy("set_key").agg(
+        F.collect_list(F.struct("band", "slices")).alias("met")), "met")
+    own = F.pmod(F.xxhash64("set_key"), F.col("slices")).cast("int")
+    # Two slices that meet are compared within themselves as well.
+    others = F.when(F.col("slices") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("slices") - 1), F.col("slice")))
+    return vertices.select("set_key", "signature").join(met, "set_key") \
+        .select("set_key", "signature", F.inline("met")) \
+        .withColumn("slice", own).withColumn("other", F.explode(others)) \
+        .groupBy("band", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high")) \
+        .agg(F.collect_list("set_key").alias("keys"), F.collect_list("signature").alias("signatures")) \
+        .select("keys", "signatures") \
+        .mapInArrow(lambda batches: _alike(batches, percent, bands * ROWS), "a long, b long")
+
+
 def _confirmed(texts: DataFrame, vertices: DataFrame, candidates: DataFrame, shingle: int,
                percent: int, bands: int) -> DataFrame:
     """Links between vertices of one candidate group, enough of them to connect what is similar."""
@@ -176,6 +197,58 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int, bands: int) ->
             "signature": pa.array(packs, pa.binary())})
 
 
+def _near(one: np.ndarray, others: np.ndarray, percent: int, count: int) -> np.ndarray:
+    """Which signatures agree about as often as those of texts at the threshold, or more often."""
+    similarity, chance = percent / 100, 0.5 ** BITS
+    agreed = similarity + (1 - similarity) * chance
+    slack = SLACK * math.sqrt(agreed * (1 - agreed) / count) / (1 - chance)
+    differ = np.bitwise_or.reduce(others ^ one, axis=1)
+    equal = 1 - np.bitwise_count(differ).sum(axis=1) / count
+    return (equal - chance) / (1 - chance) >= similarity - slack
+
+
+def _connect(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect similar ones of ``n`` members.
+
+    ``similar`` gets a member and later ones not yet connected with it, and
+    returns those of them that are similar.
+    """
+    component, found = np.arange(n), []
+    for row in range(n - 1):
+        later = np.flatnonzero(component[row + 1:] != component[row]) + row + 1
+        near = similar(row, later) if len(later) else later
+        if len(near):
+            joined, example = np.unique(component[near], return_index=True)
+            found += [(row, near[e]) for e in example]
+            component[np.isin(component, joined)] = component[row]
+    return found
+
+
+def _alike(batches: Iterator[pa.RecordBatch], percent: int, count: int) -> Iterator[pa.RecordBatch]:
+    """Links that connect the similar signatures of each row's list."""
+    for batch in batches:
+        keys = batch["keys"].flatten().to_numpy()
+        signatures = np.frombuffer(b"".join(batch["signatures"].flatten().to_pylist()), np.uint64) \
+            .reshape(len(keys), BITS, -1)
+        sizes = batch["keys"].value_lengths().to_numpy().astype(np.int64)
+        begins = np.cumsum(sizes) - sizes
+        first = np.repeat(begins, sizes)
+        # Mostly all are similar to the first of their list, or there are only two.
+        near = _near(signatures[first], signatures, percent, count)
+        open_lists = np.flatnonzero((np.add.reduceat(near.astype(np.int64), begins) < sizes) & (sizes > 2)) \
+            if len(sizes) else sizes
+        near[first == np.arange(len(keys))] = False
+        a, b = [keys[first[near]]], [keys[near]]
+        for at in open_lists:
+            some = slice(begins[at], begins[at] + sizes[at])
+            own = signatures[some]
+            found = _connect(len(own), lambda row, later: later[_near(own[row], own[later], percent, count)])
+            pairs = keys[some][np.array(found, np.int64).reshape(-1, 2)]
+            a.append(pairs[:, 0])
+            b.append(pairs[:, 1])
+        yield pa.record_batch([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+
 def _links(table: pa.Table, shingle: int, percent: int, count: int) -> pa.Table:
     """Confirmed links that connect the similar texts of one slice, or across two."""
     keys = table["set_key"].to_numpy()
@@ -191,30 +264,20 @@ def _links(table: pa.Table, shingle: int, percent: int, count: int) -> pa.Table:
     sizes = np.array([len(s) for s in sets])
     begins = np.append(0, np.cumsum(sizes))
     vocabulary, terms = np.unique(np.concatenate(sets), return_inverse=True)
-    similarity, chance = percent / 100, 0.5 ** BITS
-    agreed = similarity + (1 - similarity) * chance
-    slack = SLACK * math.sqrt(agreed * (1 - agreed) / count) / (1 - chance)
-    component, found = np.arange(len(keys)), []
-    for row in range(len(keys) - 1):
-        later = np.flatnonzero(component[row + 1:] != component[row]) + row + 1
+
+    def similar(row: int, later: np.ndarray) -> np.ndarray:
         if across:
             later = later[side[later] != side[row]]
+        later = later[_near(signatures[row], signatures[later], percent, count)]
         if not len(later):
-            continue
-        differ = np.bitwise_or.reduce(signatures[later] ^ signatures[row], axis=1)
-        equal = 1 - np.bitwise_count(differ).sum(axis=1) / count
-        later = later[(equal - chance) / (1 - chance) >= similarity - slack]
-        if not len(later):
-            continue
+            return later
         member = np.zeros(len(vocabulary), bool)
         member[terms[begins[row]:begins[row + 1]]] = True
         lengths = sizes[later]
         cuts = np.append(0, np.cumsum(lengths))
         at = np.arange(cuts[-1]) + np.repeat(begins[later] - cuts[:-1], lengths)
         common = np.add.reduceat(member[terms[at]].astype(np.int64), cuts[:-1])
-        near = later[100 * common >= percent * (lengths + sizes[row] - common)]
-        joined, example = np.unique(component[near], return_index=True)
-        found += [(keys[row], keys[near[e]]) for e in example]
-        component[np.isin(component, joined)] = component[row]
-    pairs = np.array(found, np.int64).reshape(-1, 2)
+        return later[100 * common >= percent * (lengths + sizes[row] - common)]
+
+    pairs = keys[np.array(_connect(len(keys), similar), np.int64).reshape(-1, 2)]
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})

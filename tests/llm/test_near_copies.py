@@ -60,10 +60,29 @@ def test_equals_all_pairs(spark, monkeypatch):
                                  "doc_id long, text string, root int, set_key string")
     for shingle, percent, slice_texts in ((3, 85, 1500), (5, 80, 40)):
         monkeypatch.setattr(module, "SLICE_TEXTS", slice_texts)
+        monkeypatch.setattr(module, "SLICE_SIGNATURES", slice_texts)
         got = near_copies(docs, shingle, percent).collect()
         assert sorted(tuple(r) for r in got) == plain(rows, shingle, percent)
 
 
+def test_texts_that_only_share_a_key_are_no_candidates(spark):
+    """A chain of texts, each similar to the next by half, and one pair of near copies."""
+    words = [f"w{k}" for k in range(70 * 60 + 240)]
+    rows = [(k, " ".join(words[70 * k:70 * k + 240])) for k in range(60)]
+    rows.append((99, rows[7][1] + " more"))
+    texts = pa.record_batch({"doc_id": pa.array([i for i, _ in rows]), "text_key": pa.array([i for i, _ in rows]),
+                             "text": pa.array([t for _, t in rows])})
+    bands = module.band_count(0.8)
+    signed = next(module._signatures(iter([texts]), 5, bands))
+    keys = signed["bands"].to_pylist()
+    assert sum(bool(set(a) & set(b)) for a, b in zip(keys[:59], keys[1:60])) > 10
+    vertices = spark.createDataFrame(
+        list(zip(signed["doc_id"].to_pylist(), keys, signed["signature"].to_pylist())),
+        "set_key long, bands array<long>, signature binary")
+    links = {tuple(sorted(r)) for r in module._candidates(vertices, 80, bands).filter("a <> b").collect()}
+    assert links == {(7, 99)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(100, 130)] + [(5, k) for k in range(200, 230)] + [(7, 7)]
     got = {r.vertex: r.root for r in connected_components(
