@@ -38,3 +38,10 @@ def test_equals_all_pairs(spark):
     expected = sorted((a, b, d, keys[a], keys[b]) for a in keys for b in keys if a < b and (d := distance(a, b)) <= 2)
     assert sorted(map(tuple, K.misspelt_customer_names(source).collect())) == expected
     assert len(expected) > 100
+
+
+def test_what_names_leave_is_not_broadcast(spark):
+    # Names made up for this test.
+    source = shop(spark, customers=[("c1", "Karen", "55401"), ("c2", "Karin", "55401")])
+    plan = K.misspelt_customer_names(source)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [rest#" in plan and "BroadcastHashJoin [rest#" not in plan
