@@ -30,3 +30,15 @@ def test_matches_interval_join(spark):
     assert got == want == [(1, 1), (2, 2), (3, 3), (4, 3), (5, 4), (6, 6)]
     empty = lines.filter("line < 0")
     assert join_point_in_time(empty, versions, ["member"], "day").count() == 0
+
+
+def test_many_version_months_are_not_broadcast(spark):
+    # Made-up members with two versions each, which together take more months than a broadcast may have rows.
+    versions = spark.range(2000).selectExpr("id AS member", "explode(array(1, 2)) AS version").selectExpr(
+        "member", "version", "IF(version = 1, DATE'2013-01-01', DATE'2016-01-01') AS dv_from",
+        "IF(version = 1, DATE'2015-12-31', DATE'2040-01-01') AS dv_until")
+    lines = spark.range(2000).selectExpr("id AS member", "date_add(DATE'2014-01-01', CAST(id AS int)) AS day")
+    joined = join_point_in_time(lines, versions, ["member"], "day", broadcast=True)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [__line_bucket#" in plan and "BroadcastHashJoin [__line_bucket#" not in plan
+    assert joined.count() == 2000
