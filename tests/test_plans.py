@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from starwright.plans import checks as K
 from starwright.plans import facts as R
 from starwright.plans import incremental as I
 from starwright.plans import marts as M
@@ -54,3 +55,12 @@ def test_lines_shuffle_once(spark):
     by_transaction = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "tid#" in line]
     # One for the lines, one for the headers; repeats, join and grouping need no other.
     assert len(by_transaction) == 2, plan
+
+
+def test_quarantine_shuffles_lines_once(spark):
+    source = read_source(spark, SMALL)
+    plan = _plan(K.quarantine_lines(source, R.build_star(source)))
+    by_transaction = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "tid#" in line]
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "noofitems#" in line]
+    # One for the lines, one for the headers at most.
+    assert len(by_transaction) <= 2 and len(scans) == 1, plan
