@@ -42,6 +42,9 @@ DIMENSIONS = {"dim_customer": ("cust_key", D.CUSTOMER_COLUMNS),
               "dim_category": ("category_key", D.CATEGORY_COLUMNS),
               "dim_calendar": ("calendar_key", D.CALENDAR_COLUMNS)}
 
+#: Tasks, and so files, that one month of a large mart is divided into at most.
+MONTH_SLICES = 8
+
 #: What identifies a member over all its versions.
 MEMBERS = {"dim_product": ["product_id", "product_type"], "dim_customer": ["customer_id"]}
 
@@ -98,7 +101,7 @@ def staged_fact(wh: Warehouse) -> DataFrame:
 
 def check_fact_keys(rows: DataFrame, star: R.Star) -> None:
     """Primary key unique and every foreign key present in its dimension, or raise."""
-    K.require_empty(K.check_primary_key(rows, R.FACT_KEY), "fact primary key")
+    K.require_unique(rows, R.FACT_KEY, "fact primary key")
     orphans = K.check_foreign_keys(rows, {
         "product_key": (star.product, "product_key"), "cust_key": (star.customer, "cust_key"),
         "store_key": (star.store, "store_key"), "calendar_key": (star.calendar, "calendar_key")})
@@ -109,12 +112,23 @@ def publish_mart(wh: Warehouse, name: str, rows: DataFrame, key: list[str],
                  parents: dict[str, tuple[DataFrame, str]], months: list[int] | None = None) -> DataFrame:
     """Replace a warehouse mart, or some months of it, once its written rows pass the key checks."""
     def check(written: DataFrame) -> None:
-        K.require_empty(K.check_primary_key(written, key), f"{name} primary key")
+        K.require_unique(written, key, f"{name} primary key")
         K.require_empty(K.check_foreign_keys(written, parents), f"{name} foreign keys")
 
     if months is None:
         return wh.replace(WAREHOUSE, name, rows, check)
-    return wh.replace_months(WAREHOUSE, name, by_month(rows), months, check)
+    return wh.replace_months(WAREHOUSE, name, rows if "month" in rows.columns else by_month(rows), months, check)
+
+
+def monthly_category_aggregate(fact: DataFrame, star: R.Star) -> DataFrame:
+    """The category aggregate with its month.
+
+    It has almost as many rows as the fact, so both the grouping and the
+    division by month use one shuffle, into :data:`MONTH_SLICES` sets of days a month.
+    """
+    placed = fact.withColumns({"month": fact_month(), "slice": F.col("calendar_key") % MONTH_SLICES})
+    return (M.category_aggregate(placed.repartition("month", "slice"), star, ("month", "slice"))
+            .select(*M.CATEGORY_AGGREGATE_KEY, "total_amount", "month"))
 
 
 def publish_marts(wh: Warehouse) -> DataFrame:
@@ -126,7 +140,7 @@ def publish_marts(wh: Warehouse) -> DataFrame:
     """
     star = warehouse_star(wh)
     parents = {"store_key": (star.store, "store_key"), "calendar_key": (star.calendar, "calendar_key")}
-    marts = [("category_aggregate", M.category_aggregate, M.CATEGORY_AGGREGATE_KEY,
+    marts = [("category_aggregate", monthly_category_aggregate, M.CATEGORY_AGGREGATE_KEY,
               parents | {"cust_key": (star.customer, "cust_key"), "category_key": (star.category, "category_key")}),
              (SNAPSHOT, M.daily_store_snapshot, M.SNAPSHOT_KEY, parents)]
 
@@ -152,9 +166,12 @@ def publish_unloaded(wh: Warehouse, run_at: dt.datetime | None = None) -> DataFr
     if runs:
         months = [r[0] for r in wh.runs(FACT).filter(F.col("run_id").isin(runs)).select("month").distinct().collect()]
         unloaded = wh.read(STAGING, FACT, months).filter(F.col("run_id").isin(runs)).select(*R.FACT_COLUMNS)
-        if wh.has(WAREHOUSE, FACT):
-            unloaded = unloaded.join(warehouse_fact(wh, months).select(*R.FACT_KEY), R.FACT_KEY, "left_anti")
-        wh.append(WAREHOUSE, FACT, by_month(unloaded), partition_by=("month",))
+        if set(months) & set(wh.months(WAREHOUSE, FACT)):
+            unloaded = by_month(unloaded.join(warehouse_fact(wh, months).select(*R.FACT_KEY), R.FACT_KEY, "left_anti"))
+        else:
+            # Staged files hold a month each already.
+            unloaded = unloaded.withColumn("month", fact_month())
+        wh.append(WAREHOUSE, FACT, unloaded, partition_by=("month",))
         wh.acknowledge(FACT, runs, run_at)
     return warehouse_fact(wh)
 
@@ -192,13 +209,11 @@ def missing_rows(wh: Warehouse, rows: DataFrame, absent_on: list[str] | None = N
 
 
 def stage_fact_rows(wh: Warehouse, rows: DataFrame, extraction_ts: dt.datetime) -> DataFrame:
-    """Check fact rows and stage them as one run; return them as staged."""
-    # Computed once: the checks and the staging write both read the checkpoint.
+    """Stage fact rows as one run, which counts once its written rows pass the key checks; return them as staged."""
     # Sorted by date inside each file, so later date-bounded comparisons skip
     # most row groups of the staged fact by their min/max statistics.
-    rows = by_month(rows).sortWithinPartitions("month", "calendar_key").checkpoint(eager=True)
-    check_fact_keys(rows, warehouse_star(wh))
-    run_id = wh.stage(FACT, rows, extraction_ts)
+    rows = by_month(rows).sortWithinPartitions("month", "calendar_key")
+    run_id = wh.stage(FACT, rows, extraction_ts, lambda written: check_fact_keys(written, warehouse_star(wh)))
     return wh.read(STAGING, FACT).filter(F.col("run_id") == run_id)
 
 

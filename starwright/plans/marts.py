@@ -48,11 +48,14 @@ def with_local_flag(fact: DataFrame, star: Star, prefix: int = DEFAULT_PREFIX) -
             .withColumn("is_local", C.prefix_match("store_zip", "customer_zip", prefix)))
 
 
-def category_aggregate(fact: DataFrame, star: Star) -> DataFrame:
-    """Revenue by customer, day, store and category; sales and rentals together."""
+def category_aggregate(fact: DataFrame, star: Star, along: tuple[str, ...] = ()) -> DataFrame:
+    """Revenue by customer, day, store and category; sales and rentals together.
+
+    Columns ``along`` of the fact that follow from its day are kept.
+    """
     categories = broadcast_if_bounded(star.category, "category_id", "category_key")
     return (with_category(fact, star).join(categories, "category_id", "inner")
-            .groupBy(*CATEGORY_AGGREGATE_KEY).agg(total("rev_amount").alias("total_amount")))
+            .groupBy(*CATEGORY_AGGREGATE_KEY, *along).agg(total("rev_amount").alias("total_amount")))
 
 
 def average(amount_sum: F.Column, rows: F.Column) -> F.Column:

@@ -218,11 +218,13 @@ class Warehouse:
 
     # ------------------------------------------------------------ staged rows and acknowledgements
 
-    def stage(self, table: str, rows: DataFrame, extraction_ts: dt.datetime) -> str:
+    def stage(self, table: str, rows: DataFrame, extraction_ts: dt.datetime,
+              check: Callable[[DataFrame], None] | None = None) -> str:
         """Append ``rows`` to a staged table as one new run stamped ``extraction_ts``.
 
         The run is also recorded, with its row count and latest stamp, in a
         small run table, so questions about runs never scan the staged rows.
+        ``check`` runs on the written rows before that; if it raises, they never count.
         """
         run_id = f"{int(extraction_ts.timestamp() * 1_000_000)}-{uuid.uuid4().hex[:8]}"
         stamped = rows.withColumns({"extraction_ts": ts_literal(extraction_ts),
@@ -230,6 +232,8 @@ class Warehouse:
         self.append(STAGING, table, stamped,
                     partition_by=("run_id", "month") if "month" in rows.columns else ("run_id",))
         written = self._files(self.tables[self._name(STAGING, table)]).filter(F.col("run_id") == run_id)
+        if check is not None:
+            check(written)
         self.append(STAGING, f"{table}__runs", _summary(written))
         return run_id
 

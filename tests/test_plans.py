@@ -64,3 +64,10 @@ def test_quarantine_shuffles_lines_once(spark):
     scans = [line for line in plan.splitlines() if "FileScan" in line and "noofitems#" in line]
     # One for the lines, one for the headers at most.
     assert len(by_transaction) <= 2 and len(scans) == 1, plan
+
+
+def test_monthly_aggregate_shuffles_once(spark):
+    source = read_source(spark, SMALL)
+    star = R.build_star(source)
+    plan = _plan(I.monthly_category_aggregate(R.revenue_fact(source, star), star))
+    assert plan.count("Exchange hashpartitioning(month#") == 1 and "Exchange hashpartitioning(cust_key#" not in plan, plan

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright import jobs
+from starwright.plans import checks as K
 from starwright.plans import history as H
 from starwright.plans import incremental as I
 from starwright.plans.warehouse import STAGING, WAREHOUSE, Warehouse
@@ -84,3 +85,16 @@ def test_malformed_prices_are_set_aside(spark):
     aside = H.member_change_quarantine(changed).filter(F.col("change_id") >= 10**9).collect()
     assert sorted(r.new_value for r in aside) == ["", "1" * 22, "n/a"]
     assert H.apply_member_changes(changed).filter(F.col("change_id") == 10**9 + 3).first().value == "12.50"
+
+
+def test_rows_that_fail_their_check_never_count(spark):
+    wh = Warehouse.create(spark)
+    stamp = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    repeated = spark.range(3).unionByName(spark.range(1))
+    with pytest.raises(ValueError, match="key failed"):
+        wh.stage("t", repeated, stamp, lambda rows: K.require_unique(rows, ["id"], "key"))
+    assert wh.read(STAGING, "t").count() == 0 and wh.unacknowledged_runs("t") == []
+    with pytest.raises(ValueError, match="key failed"):
+        K.require_unique(spark.range(1).selectExpr("id", "CAST(NULL AS int) AS other"), ["id", "other"], "key")
+    wh.stage("t", spark.range(3), stamp, lambda rows: K.require_unique(rows, ["id"], "key"))
+    assert wh.read(STAGING, "t").count() == 3
