@@ -6,6 +6,7 @@ import datetime as dt
 
 from starwright.plans import checks as K
 from starwright.plans import facts as R
+from starwright.plans import history as H
 from starwright.plans import incremental as I
 from starwright.plans import marts as M
 from starwright.plans import reports as P
@@ -44,6 +45,8 @@ def test_extraction_cutoff_reaches_header_scans(spark):
 
 
 def test_lines_shuffle_once(spark):
+    # Results that are still cached would show their own plans.
+    spark.catalog.clearCache()
     source = read_source(spark, SMALL)
     star = R.build_star(source)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -71,3 +74,9 @@ def test_monthly_aggregate_shuffles_once(spark):
     star = R.build_star(source)
     plan = _plan(I.monthly_category_aggregate(R.revenue_fact(source, star), star))
     assert plan.count("Exchange hashpartitioning(month#") == 1 and "Exchange hashpartitioning(cust_key#" not in plan, plan
+
+
+def test_members_of_changes_are_not_broadcast(spark):
+    plan = _plan(H.customer_states(read_source(spark, SMALL)))
+    joins = [line for line in plan.splitlines() if "Join [" in line and "member_id#" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins), plan
