@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from starwright import jobs
 from starwright.plans import checks as K
 from starwright.plans import facts as R
 from starwright.plans import history as H
@@ -80,3 +81,9 @@ def test_members_of_changes_are_not_broadcast(spark):
     plan = _plan(H.customer_states(read_source(spark, SMALL)))
     joins = [line for line in plan.splitlines() if "Join [" in line and "member_id#" in line]
     assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins), plan
+
+
+def test_versioned_star_leaves_its_lineage_behind(spark):
+    source = read_source(spark, SMALL)
+    plan = _plan(R.revenue_fact(source, jobs.history_star(source), point_in_time=True))
+    assert "member_changes" not in plan and "changed_at" not in plan, plan
