@@ -31,6 +31,8 @@ FACT_COLUMNS = ["transaction_id", "revenue_type", "product_key", "cust_key", "st
 FACT_KEY = ["transaction_id", "revenue_type", "product_key"]
 SALES_KIND = "sales"
 RENTAL_KIND = "rental"
+#: Lines for one task.  It holds them several times, to drop repeats, to sort and to group them.
+LINES_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,19 @@ def build_star(source: Source) -> Star:
 
 # ---------------------------------------------------------------- lines
 
+def dealt_by_transaction(lines: DataFrame) -> DataFrame:
+    """Lines dealt by transaction, to more tasks the more lines there are.
+
+    Few lines are left to adaptive execution.  It judges many by their packed
+    size alone, and puts more of them in a task than fit its memory.
+    """
+    spark = lines.sparkSession
+    tasks = lines.count() // LINES_PER_TASK + 1
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return lines.repartition("kind", "tid")
+    return lines.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), "kind", "tid")
+
+
 def line_rows(source: Source) -> DataFrame:
     """Distinct sold and rented lines in one shape, before pricing.
 
@@ -81,15 +96,16 @@ def line_rows(source: Source) -> DataFrame:
     """
     sold = source.sold_lines.select(
         F.lit(SALES_KIND).alias("kind"), "tid", F.col("productid").alias("product_id"),
-        F.lit(C.SALES).alias("revenue_type"), F.col("noofitems").alias("quantity"), "entered_at")
-    daily = F.col("rentaltype") == "D"
+        F.lit(None).cast("boolean").alias("daily"), F.col("noofitems").alias("quantity"), "entered_at")
     rented = (source.rented_lines.filter(F.col("rentaltype").isin("D", "W"))
               .select(F.lit(RENTAL_KIND).alias("kind"), "tid", F.col("productid").alias("product_id"),
-                      F.when(daily, C.RENTAL_DAILY).otherwise(C.RENTAL_WEEKLY).alias("revenue_type"),
-                      F.col("duration").alias("quantity"), "entered_at"))
-    return (sold.unionByName(rented).repartition("kind", "tid").dropDuplicates().drop("entered_at")
-            .withColumn("product_type", F.when(F.col("kind") == SALES_KIND, C.SALES_PRODUCT)
-                        .otherwise(C.RENTAL_PRODUCT)))
+                      (F.col("rentaltype") == "D").alias("daily"), F.col("duration").alias("quantity"), "entered_at"))
+    is_sale = F.col("kind") == SALES_KIND
+    return (dealt_by_transaction(sold.unionByName(rented)).dropDuplicates()
+            .select("kind", "tid", "product_id",
+                    F.when(is_sale, C.SALES).when(F.col("daily"), C.RENTAL_DAILY).otherwise(C.RENTAL_WEEKLY)
+                    .alias("revenue_type"),
+                    "quantity", F.when(is_sale, C.SALES_PRODUCT).otherwise(C.RENTAL_PRODUCT).alias("product_type")))
 
 
 def headers(source: Source) -> DataFrame:

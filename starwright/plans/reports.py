@@ -179,8 +179,9 @@ def revenue_rollup(fact: DataFrame, star: Star) -> DataFrame:
 
 def vendor_revenue(fact: DataFrame, star: Star) -> DataFrame:
     """Revenue and distinct products sold per vendor and year."""
-    rows = with_month(with_product(fact, star, "vendor_id", "vendor_name", "product_id",
-                                   "product_type"))
+    # Summed by key first, so that few rows and no names reach the shuffle.
+    yearly = with_month(fact).groupBy("product_key", "calendar_year").agg(F.sum("rev_amount").alias("rev_amount"))
+    rows = with_product(yearly, star, "vendor_id", "vendor_name", "product_id", "product_type")
     return (rows.groupBy("vendor_id", "vendor_name", "calendar_year")
             .agg(total("rev_amount").alias("revenue"),
                  F.count_distinct("product_id", "product_type").alias("products")))

@@ -61,6 +61,17 @@ def test_lines_shuffle_once(spark):
     assert len(by_transaction) == 2, plan
 
 
+def test_many_lines_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(R, "LINES_PER_TASK", 1000)
+    source = read_source(spark, SMALL)
+    lines = source.sold_lines.count() + source.rented_lines.filter("rentaltype IN ('D', 'W')").count()
+    spark.catalog.clearCache()
+    plan = _plan(R.revenue_fact(source, R.build_star(source)))
+    by_transaction = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "tid#" in line]
+    # The headers follow the lines.
+    assert len(by_transaction) <= 2 and any(f", {lines // 1000 + 1})" in line for line in by_transaction), plan
+
+
 def test_quarantine_shuffles_lines_once(spark):
     source = read_source(spark, SMALL)
     plan = _plan(K.quarantine_lines(source, R.build_star(source)))
