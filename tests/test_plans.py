@@ -72,6 +72,13 @@ def test_many_lines_go_to_more_tasks(spark, monkeypatch):
     assert len(by_transaction) <= 2 and any(f", {lines // 1000 + 1})" in line for line in by_transaction), plan
 
 
+def test_snapshot_shuffles_once(spark):
+    source = read_source(spark, SMALL)
+    star = R.build_star(source)
+    plan = _plan(M.daily_store_snapshot(spark.createDataFrame([], R.revenue_fact(source, star).schema), star))
+    assert plan.count("Exchange hashpartitioning(store_key#") == 1, plan
+
+
 def test_quarantine_shuffles_lines_once(spark):
     source = read_source(spark, SMALL)
     plan = _plan(K.quarantine_lines(source, R.build_star(source)))
