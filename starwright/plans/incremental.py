@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from ..operators.joins import broadcast_if_bounded
+from ..operators.joins import broadcast_if_bounded, is_bounded
 from ..operators.keys import assign_keys, highest_key
 from ..sources import Source, source_as_of, ts_literal
 from . import checks as K
@@ -290,9 +290,18 @@ def fact_rows_of(source: Source, star: R.Star, after: dt.date | None = None,
         cond = cond & (F.col("tdate") >= F.lit(since))
     limited = source.with_tables(sales_transactions=source.sales_transactions.filter(cond),
                                  rental_transactions=source.rental_transactions.filter(cond))
+    if after is not None:
+        limited = limited.with_tables(sold_lines=_lines_of(limited.sold_lines, limited.sales_transactions),
+                                      rented_lines=_lines_of(limited.rented_lines, limited.rental_transactions))
     return R.revenue_fact(limited, star, point_in_time)
 
 
+def _lines_of(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """The lines of a few nights' transactions, so that no others are dealt; all lines if there are many headers."""
+    tids = heads.select("tid")
+    return lines.join(F.broadcast(tids), "tid", "left_semi") if is_bounded(tids) else lines
+
+
 def stage_daily_refresh(source: Source, wh: Warehouse, run_at: dt.datetime,
                         point_in_time: bool = False) -> DataFrame:
     """Stage, unloaded, the fact rows of transactions dated after the extraction cutoff.

@@ -45,6 +45,13 @@ def test_extraction_cutoff_reaches_header_scans(spark):
     assert plan.count("GreaterThan(tdate,2025-03-01)") >= 2
 
 
+def test_night_deals_only_its_own_lines(spark):
+    source = read_source(spark, SMALL)
+    plan = _plan(I.fact_rows_of(source, R.build_star(source), after=dt.date(2025, 3, 1)))
+    # Lines are picked by their headers below the shuffle, once for sales and once for rentals.
+    assert plan.count("LeftSemi, BuildRight") == 2 and plan.index("REPARTITION_BY_COL") < plan.index("LeftSemi"), plan
+
+
 def test_lines_shuffle_once(spark):
     # Results that are still cached would show their own plans.
     spark.catalog.clearCache()
