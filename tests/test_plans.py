@@ -108,6 +108,13 @@ def test_members_of_changes_are_not_broadcast(spark):
     assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins), plan
 
 
+def test_replay_broadcasts_no_members(spark):
+    source = read_source(spark, SMALL)
+    plan = _plan(H.scd2_customers(source, R.build_star(source).customer, dt.datetime(2025, 3, 1)))
+    assert "SortMergeJoin [customer_id#" in plan and "__base_customer_name" in plan, plan
+    assert not [x for x in plan.splitlines() if "BroadcastHashJoin [customer_id#" in x and "Inner" in x], plan
+
+
 def test_versioned_star_leaves_its_lineage_behind(spark):
     source = read_source(spark, SMALL)
     plan = _plan(R.revenue_fact(source, jobs.history_star(source), point_in_time=True))
