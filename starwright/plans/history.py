@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..operators.joins import broadcast_if_bounded
 from ..operators.keys import assign_keys, highest_key
+from ..session import checkpoint_root
 from ..sources import Source, ts_literal
 from . import dimensions as D
 from .facts import Star
@@ -69,10 +70,9 @@ def validate_member_changes(source: Source, as_of: dt.datetime | None = None) ->
     changes = source.member_changes.dropDuplicates(["change_id"])
     if as_of is not None:
         changes = changes.filter(F.col("changed_at") <= ts_literal(as_of))
-    spark = source.spark
-    kinds = spark.createDataFrame(
-        [(entity, column, CHANGEABLE[entity].get(column, "text")) for entity, (table, _) in ENTITY_TABLE.items()
-         for column in source.table(table).columns], "entity string, attribute string, kind string")
+    kinds = F.create_map(*[F.lit(text) for entity, (table, _) in ENTITY_TABLE.items()
+                           for column in source.table(table).columns
+                           for text in (f"{entity}.{column}", CHANGEABLE[entity].get(column, "text"))])
     members = reduce(DataFrame.unionByName, [
         source.table(table).select(F.lit(entity).alias("entity"),
                                    F.col(id_col).alias("member_id"))
@@ -93,7 +93,7 @@ def validate_member_changes(source: Source, as_of: dt.datetime | None = None) ->
     price_value = trimmed.try_cast("decimal(20,2)").try_cast("decimal(7,2)").cast("string")
 
     # The members are far more than their packed files suggest to Spark, so they are not to be broadcast.
-    checked = (changes.join(broadcast_if_bounded(kinds), ["entity", "attribute"], "left")
+    checked = (changes.withColumn("kind", kinds[F.concat("entity", F.lit("."), "attribute")])
                .join(members.hint("merge"), ["entity", "member_id"], "left")
                .join(broadcast_if_bounded(references),
                      (F.col("kind") == F.col("ref_kind"))
@@ -219,6 +219,10 @@ def scd2_replay(dim: DataFrame, states: DataFrame, id_cols: list[str], tracked:
     opens; the last stays open until 2040-01-01.  Members without states, and
     states of members absent from the dimension, change nothing.
     """
+    # New versions are counted, numbered and looked up.  Each time, the feed would be checked again,
+    # with tables broadcast that take tens of MB each on the Spark driver, however small they are.
+    checkpoint_root(dim.sparkSession)
+    states = states.checkpoint()
     current = dim.filter(F.col("current_status") == C.CURRENT)
     base = current.select(*id_cols, *[F.col(t).alias(f"__base_{t}") for t in tracked])
     member = Window.partitionBy(*id_cols).orderBy("day")

@@ -119,3 +119,11 @@ def test_versioned_star_leaves_its_lineage_behind(spark):
     source = read_source(spark, SMALL)
     plan = _plan(R.revenue_fact(source, jobs.history_star(source), point_in_time=True))
     assert "member_changes" not in plan and "changed_at" not in plan, plan
+
+
+def test_replay_checks_the_feed_once(spark):
+    source = read_source(spark, SMALL)
+    star = R.build_star(source)
+    for history in (H.scd2_products_history(source, star.product), H.scd2_customers_history(source, star.customer)):
+        plan = _plan(history)
+        assert "change_id" not in plan, plan
