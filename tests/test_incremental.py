@@ -138,3 +138,21 @@ def test_late_refresh_since_bounds_both_sides(spark, source, times):
 def test_nightly_run_leaves_layers_equal(spark):
     layers = {r.table_name: r.difference for r in jobs.nightly_refresh(spark, TINY).collect()}
     assert layers == {"fact": 0, "product": 0, "customer": 0, "store": 0, "calendar": 0}
+
+
+def test_staged_facts_are_copied_a_few_months_at_a_time(spark, monkeypatch):
+    assert I.month_groups({202501: 4, 202412: 3, 202502: 9, 202503: 1}, 7) == [[202412, 202501], [202502], [202503]]
+    monkeypatch.setattr(I, "COPIED_PER_TASK", 100)
+    copies = []
+    append = Warehouse.append
+
+    def counted(self, layer, table, rows, partition_by=()):
+        copies.append((layer, table))
+        append(self, layer, table, rows, partition_by)
+
+    monkeypatch.setattr(Warehouse, "append", counted)
+    wh = Warehouse.create(spark)
+    staged = I.initial_load(read_source(spark, TINY), wh).select(*R.FACT_COLUMNS)
+    published = I.warehouse_fact(wh)
+    assert copies.count((WAREHOUSE, I.FACT)) > 1
+    assert published.count() == staged.count() > 0 and published.exceptAll(staged).isEmpty()
