@@ -79,6 +79,20 @@ def test_many_lines_go_to_more_tasks(spark, monkeypatch):
     assert len(by_transaction) <= 2 and any(f", {lines // 1000 + 1})" in line for line in by_transaction), plan
 
 
+def test_many_fact_rows_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(R, "LINES_PER_TASK", 1000)
+    source = read_source(spark, SMALL)
+    star = R.build_star(source)
+    fact = spark.createDataFrame([], R.revenue_fact(source, star).schema)
+    for mart, key in ((I.monthly_category_aggregate, "month"), (M.daily_store_snapshot, "store_key")):
+        plan = _plan(mart(fact, star, count=77_000))
+        assert [x for x in plan.splitlines() if f"hashpartitioning({key}#" in x and ", 78), REPARTITION_BY_NUM" in x], plan
+    lines = source.sold_lines.count() + source.rented_lines.count()
+    plan = _plan(jobs.category_aggregate(spark, SMALL))
+    dealt = [x for x in plan.splitlines() if "hashpartitioning(cust_key#" in x]
+    assert len(dealt) == 1 and f", {lines // 1000 + 1}), REPARTITION_BY_NUM" in dealt[0], plan
+
+
 def test_snapshot_shuffles_once(spark):
     source = read_source(spark, SMALL)
     star = R.build_star(source)
