@@ -126,3 +126,13 @@ def test_product_history_stream(spark, split):
     expected = H.scd2_products_history(source, start)
     assert _rows(SH.current_dimension(spark, root), D.PRODUCT_COLUMNS) == _rows(
         expected, D.PRODUCT_COLUMNS)
+
+
+def test_only_late_lines_are_kept_to_tell_repeats(spark):
+    def steps(rows):
+        plan = rows._jdf.queryExecution().analyzed().toString().splitlines()
+        return [word for line in plan for word in ("Deduplicate", "Join", "Filter (lag_days") if word in line]
+
+    # From the last step to the first: repeats are dropped from what the filter leaves.
+    assert steps(ST.matched_lines(spark, ODD)) == ["Join"]
+    assert steps(ST.late_lines(spark, ODD)) == ["Deduplicate", "Filter (lag_days", "Join"]
